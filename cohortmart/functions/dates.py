@@ -30,4 +30,4 @@ def month_end(d) -> Column:
 def strict_date(text) -> Column:
     """Parse a ``yyyy-MM-dd`` string; anything else, or an impossible date, is NULL."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
