@@ -78,6 +78,8 @@ def spread(records: DataFrame) -> DataFrame:
     hash-spread by their id first. Large inputs already scan as many tasks
     and are left as they are (no shuffle).
     """
+    if records.isStreaming:
+        return records
     cores = records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() >= cores:
         return records

@@ -166,3 +166,20 @@ REPORT_RECORDS = T.StructType([
     _f("pos", T.IntegerType()),
     _f("record", T.StringType()),
 ])
+
+# Arrival position of the row currently stored for each performance key,
+# kept by the streaming upsert so that a record applied later but delivered
+# earlier never overwrites a later delivery.
+PERFORMANCE_ARRIVALS = TableSpec(
+    name="fact_campaign_performance_arrivals",
+    schema=T.StructType([
+        _f("campaign_id", T.LongType()),
+        _f("execution_date", T.DateType()),
+        _f("requested_at", T.TimestampType()),
+        _f("pos", T.IntegerType()),
+        _f("response_id", T.LongType()),
+    ]),
+    natural_key=("campaign_id", "execution_date"),
+    partition_by_month=True,
+)
+SPECS[PERFORMANCE_ARRIVALS.name] = PERFORMANCE_ARRIVALS
