@@ -9,6 +9,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.dates import month_start
@@ -177,7 +178,7 @@ def processing_freshness(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normal_name(names: pd.Series) -> pd.Series:
     """Outer white space removed, then Unicode case folding (inner spaces and accents kept)."""
     return names.map(lambda s: None if s is None else s.strip().casefold())
