@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_start
 from ..functions.money import double_ratio, effective_spend, exact_ratio
 from ..schemas import LIFEDAYS
+from . import duck_sql
 from .kpi_report import cohort_totals_wide, performance_totals
 
 
@@ -385,3 +386,175 @@ def monthly_spend_change(perf: DataFrame) -> DataFrame:
         (F.col("spend") - F.col("prev_spend")).cast("decimal(38,6)").alias("spend_change"),
         "cpi", "prev_cpi",
     )
+
+
+# Independent DuckDB statements of these analyses (test oracles).
+_E = duck_sql.eff()
+_MONTH = "CAST(date_trunc('month', execution_date) AS DATE)"
+_KEYED = "campaign_id IS NOT NULL AND execution_date IS NOT NULL"
+
+DAILY_CAMPAIGN_KPIS_SQL = f"""
+WITH r7 AS (SELECT campaign_id, execution_date, SUM(revenue) AS rev FROM fact_campaign_metrics
+            WHERE lifeday = 7 AND {_KEYED} GROUP BY ALL),
+p AS (SELECT campaign_id, execution_date, {_E} AS e, impressions, clicks, registrations
+      FROM fact_campaign_performance WHERE {_KEYED})
+SELECT p.campaign_id, p.execution_date, p.e AS effective_spend,
+  CASE WHEN impressions <> 0 THEN clicks / impressions END AS ctr_calc,
+  CASE WHEN clicks <> 0 THEN registrations / clicks END AS cr_calc,
+  {duck_sql.ratio('p.e', 'registrations', 4)} AS cpi, {duck_sql.ratio('r7.rev', 'p.e', 4)} AS roas_d7
+FROM p LEFT JOIN r7 USING (campaign_id, execution_date)
+"""
+
+CAMPAIGN_PERIOD_SUMMARY_SQL = f"""
+WITH p AS (SELECT campaign_id, SUM({_E}) AS s, CAST(SUM(impressions) AS BIGINT) AS impressions,
+             CAST(SUM(clicks) AS BIGINT) AS clicks, CAST(SUM(registrations) AS BIGINT) AS registrations
+           FROM fact_campaign_performance WHERE execution_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-31'
+           GROUP BY ALL),
+c AS (SELECT campaign_id, CAST(SUM(payers) AS BIGINT) AS payers_d14, SUM(revenue) AS rev
+      FROM fact_campaign_metrics WHERE lifeday = 14 AND campaign_id IS NOT NULL
+        AND execution_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-31' GROUP BY ALL)
+SELECT campaigns.campaign_name, {duck_sql.ratio('p.s', '1', 2)} AS spend, impressions, clicks, registrations,
+       payers_d14, {duck_sql.ratio('c.rev', '1', 2)} AS revenue_d14
+FROM p LEFT JOIN c USING (campaign_id) LEFT JOIN campaigns USING (campaign_id)
+"""
+
+COHORT_PAYBACK_SQL = f"""
+WITH p AS (SELECT campaign_id, {_MONTH} AS month, SUM({_E}) AS s FROM fact_campaign_performance
+           WHERE {_KEYED} GROUP BY ALL),
+c AS (SELECT campaign_id, {_MONTH} AS month,
+        SUM(revenue) FILTER (WHERE lifeday = 1) AS r1, SUM(revenue) FILTER (WHERE lifeday = 3) AS r3,
+        SUM(revenue) FILTER (WHERE lifeday = 7) AS r7, SUM(revenue) FILTER (WHERE lifeday = 14) AS r14
+      FROM fact_campaign_metrics WHERE campaign_id IS NOT NULL GROUP BY ALL)
+SELECT campaign_id, month, s AS total_spend,
+  CAST(CASE WHEN s IS NULL OR s = 0 THEN NULL WHEN r1 >= s THEN 1 WHEN r3 >= s THEN 3
+            WHEN r7 >= s THEN 7 WHEN r14 >= s THEN 14 END AS SMALLINT) AS payback_lifeday,
+  {duck_sql.ratio('r14', 's', 4)} AS roas_d14
+FROM p LEFT JOIN c USING (campaign_id, month)
+"""
+
+CAMPAIGN_LIFETIME_SUMMARY_SQL = f"""
+WITH p AS (SELECT campaign_id, MIN(execution_date) AS first_date, MAX(execution_date) AS last_date,
+             COUNT(DISTINCT execution_date) AS active_days, SUM({_E}) AS total_spend,
+             CAST(SUM(registrations) AS BIGINT) AS registrations
+           FROM fact_campaign_performance WHERE execution_date IS NOT NULL GROUP BY ALL),
+c AS (SELECT campaign_id, CAST(SUM(payers) AS BIGINT) AS payers_d14, SUM(revenue) AS revenue_d14
+      FROM fact_campaign_metrics WHERE lifeday = 14 GROUP BY ALL)
+SELECT campaign_id, campaign_name, first_date, last_date, COALESCE(active_days, 0) AS active_days,
+       total_spend, registrations, payers_d14, revenue_d14,
+       {duck_sql.ratio('revenue_d14', 'total_spend', 4)} AS roas_d14
+FROM campaigns LEFT JOIN p USING (campaign_id) LEFT JOIN c USING (campaign_id)
+"""
+
+CAMPAIGN_VS_AD_RECONCILIATION_SQL = f"""
+WITH c AS (SELECT campaign_id, execution_date, SUM({_E}) AS cs, CAST(SUM(registrations) AS BIGINT) AS cr
+           FROM fact_campaign_performance WHERE {_KEYED} GROUP BY ALL),
+a AS (SELECT campaign_id, execution_date, SUM({_E}) AS ads, CAST(SUM(registrations) AS BIGINT) AS ar,
+        COUNT(*) AS n FROM fact_campaign_ad_performance WHERE {_KEYED} GROUP BY ALL)
+SELECT campaign_id, execution_date, cs AS campaign_spend, ads AS ads_spend, cs - ads AS spend_gap,
+       cr AS campaign_registrations, ar AS ads_registrations, COALESCE(n, 0) AS ad_rows
+FROM c FULL OUTER JOIN a USING (campaign_id, execution_date)
+"""
+
+TOP_CAMPAIGNS_BY_SPEND_SQL = f"""
+WITH s AS (SELECT {_MONTH} AS month, campaign_id, SUM({_E}) AS spend FROM fact_campaign_performance
+           WHERE {_KEYED} GROUP BY ALL HAVING SUM({_E}) IS NOT NULL),
+r AS (SELECT *, RANK() OVER (PARTITION BY month ORDER BY spend DESC) AS spend_rank,
+        SUM(spend) OVER (PARTITION BY month) AS total FROM s)
+SELECT month, spend_rank, campaign_id, campaign_name, spend, {duck_sql.ratio('spend', 'total', 4)} AS share
+FROM r LEFT JOIN campaigns USING (campaign_id) WHERE spend_rank <= 10
+"""
+
+TOP_ADS_BY_ROAS_SQL = f"""
+WITH s AS (SELECT campaign_id, ad_id, SUM({_E}) AS spend FROM fact_campaign_ad_performance
+           WHERE campaign_id IS NOT NULL AND ad_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT campaign_id, ad_id, SUM(revenue) AS revenue_d7 FROM fact_campaign_ad_metrics
+      WHERE campaign_id IS NOT NULL AND ad_id IS NOT NULL AND lifeday = 7 GROUP BY ALL),
+j AS (SELECT *, {duck_sql.ratio('revenue_d7', 'spend', 4)} AS roas_d7 FROM s JOIN r USING (campaign_id, ad_id)
+      WHERE spend >= 100 AND revenue_d7 IS NOT NULL),
+k AS (SELECT *, RANK() OVER (PARTITION BY campaign_id ORDER BY roas_d7 DESC) AS roas_rank FROM j)
+SELECT campaign_id, roas_rank, ad_id, ad_name, spend, revenue_d7, roas_d7
+FROM k LEFT JOIN ads USING (ad_id) WHERE roas_rank <= 5
+"""
+
+SPEND_RUNNING_TOTAL_SQL = f"""
+SELECT campaign_id, execution_date,
+  CAST(DENSE_RANK() OVER (PARTITION BY campaign_id ORDER BY execution_date) AS INTEGER) AS day_number,
+  SUM({_E}) OVER w AS cum_spend, CAST(SUM(registrations) OVER w AS BIGINT) AS cum_registrations
+FROM fact_campaign_performance WHERE {_KEYED}
+WINDOW w AS (PARTITION BY campaign_id ORDER BY execution_date RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+SPEND_ROLLING_7D_SQL = f"""
+WITH w AS (
+  SELECT campaign_id, execution_date, SUM({_E}) OVER w AS spend_7d,
+    CAST(SUM(registrations) OVER w AS BIGINT) AS registrations_7d, CAST(COUNT(*) OVER w AS INTEGER) AS days_7d
+  FROM fact_campaign_performance WHERE {_KEYED}
+  WINDOW w AS (PARTITION BY campaign_id ORDER BY execution_date
+               RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))
+SELECT *, {duck_sql.ratio('spend_7d', '7', 6)} AS avg_spend_7d FROM w
+"""
+
+CAMPAIGN_DAY_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT campaign_id, execution_date FROM fact_campaign_performance WHERE {_KEYED}),
+n AS (SELECT *, LEAD(execution_date) OVER (PARTITION BY campaign_id ORDER BY execution_date) AS nxt FROM d)
+SELECT campaign_id, CAST(execution_date + 1 AS DATE) AS gap_from, CAST(nxt - 1 AS DATE) AS gap_to,
+       CAST(nxt - execution_date - 1 AS INTEGER) AS missing_days
+FROM n WHERE nxt - execution_date > 1
+"""
+
+COHORT_COVERAGE_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT campaign_id, execution_date FROM fact_campaign_performance WHERE {_KEYED}),
+c AS (SELECT campaign_id, execution_date, LIST(DISTINCT lifeday) AS present FROM fact_campaign_metrics
+      WHERE lifeday IS NOT NULL AND campaign_id IS NOT NULL GROUP BY ALL),
+m AS (SELECT d.campaign_id, d.execution_date,
+        list_filter([1, 3, 7, 14]::SMALLINT[], lambda x: NOT list_contains(COALESCE(c.present, []), x)) AS missing
+      FROM d LEFT JOIN c USING (campaign_id, execution_date))
+SELECT * FROM m WHERE len(missing) > 0
+"""
+
+ACTIVE_CAMPAIGNS_DAILY_SQL = f"""
+WITH c AS (SELECT execution_date, COUNT(DISTINCT campaign_id) FILTER (WHERE {_E} > 0) AS ac,
+             SUM({_E}) AS spend, CAST(SUM(registrations) AS BIGINT) AS registrations
+           FROM fact_campaign_performance WHERE execution_date IS NOT NULL GROUP BY ALL),
+a AS (SELECT execution_date, COUNT(DISTINCT ad_id) FILTER (WHERE {_E} > 0) AS aa
+      FROM fact_campaign_ad_performance WHERE execution_date IS NOT NULL GROUP BY ALL)
+SELECT execution_date, COALESCE(ac, 0) AS active_campaigns, COALESCE(aa, 0) AS active_ads, spend, registrations
+FROM c FULL OUTER JOIN a USING (execution_date)
+"""
+
+SPEND_SHARE_PARETO_SQL = f"""
+WITH s AS (SELECT {_MONTH} AS month, campaign_id, SUM({_E}) AS spend FROM fact_campaign_performance
+           WHERE {_KEYED} GROUP BY ALL HAVING SUM({_E}) > 0),
+r AS (SELECT *, ROW_NUMBER() OVER w AS pos, SUM(spend) OVER w AS run,
+        SUM(spend) OVER (PARTITION BY month) AS total
+      FROM s WINDOW w AS (PARTITION BY month ORDER BY spend DESC, campaign_id ASC
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT month, CAST(pos AS INTEGER) AS spend_position, campaign_id, spend,
+       CAST(run AS DOUBLE) / CAST(total AS DOUBLE) AS cum_share
+FROM r WHERE run - spend < 0.8 * total
+"""
+
+AD_REUSE_ACROSS_CAMPAIGNS_SQL = f"""
+WITH a AS (SELECT ad_id, list_sort(LIST(DISTINCT campaign_id) FILTER (WHERE campaign_id IS NOT NULL)) AS ids,
+             SUM({_E}) AS spend FROM fact_campaign_ad_performance WHERE ad_id IS NOT NULL GROUP BY ALL)
+SELECT ad_id, ad_name, CAST(len(ids) AS INTEGER) AS campaigns, ids AS campaign_ids, spend
+FROM a LEFT JOIN ads USING (ad_id) WHERE len(ids) >= 2
+"""
+
+RETENTION_CURVE_BY_MONTH_SQL = f"""
+WITH l AS (SELECT {_MONTH} AS month, lifeday, CAST(SUM(players) AS BIGINT) AS players,
+             CAST(SUM(payers) AS BIGINT) AS payers, SUM(revenue) AS revenue
+           FROM fact_campaign_metrics WHERE lifeday IN (1, 3, 7, 14) AND execution_date IS NOT NULL GROUP BY ALL),
+d AS (SELECT month, players AS p1 FROM l WHERE lifeday = 1)
+SELECT l.month, lifeday, players, payers, revenue, {duck_sql.ratio('players', 'd.p1', 4)} AS retention
+FROM l LEFT JOIN d USING (month)
+"""
+
+MONTHLY_SPEND_CHANGE_SQL = f"""
+WITH s AS (SELECT campaign_id, {_MONTH} AS month, SUM({_E}) AS spend, SUM(registrations) AS r
+           FROM fact_campaign_performance WHERE {_KEYED} GROUP BY ALL),
+k AS (SELECT *, {duck_sql.ratio('spend', 'r', 4)} AS cpi FROM s)
+SELECT a.campaign_id, a.month, a.spend, b.spend AS prev_spend, a.spend - b.spend AS spend_change,
+       a.cpi, b.cpi AS prev_cpi
+FROM k a LEFT JOIN k b ON a.campaign_id = b.campaign_id AND a.month = CAST(b.month + INTERVAL 1 MONTH AS DATE)
+"""

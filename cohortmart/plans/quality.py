@@ -205,3 +205,71 @@ def name_variant_groups(tables: dict[str, DataFrame]) -> DataFrame:
     return groups(tables["campaigns"], "campaign", "campaign_id", "campaign_name").unionByName(
         groups(tables["ads"], "ad", "ad_id", "ad_name")
     )
+
+
+# Independent DuckDB statements of these checks (test oracles).
+def _each_fact(template) -> str:
+    return "\nUNION ALL\n".join(template(s) for s in schemas.FACTS)
+
+
+def _key_text(spec) -> str:
+    parts = [f"strftime({k}, '%Y-%m-%d')" if k == "execution_date" else f"CAST({k} AS VARCHAR)"
+             for k in spec.natural_key]
+    return " || '|' || ".join(parts)
+
+
+FACT_UNIQUE_KEY_CHECK_SQL = _each_fact(lambda s: f"""
+SELECT '{s.name}' AS table_name, {_key_text(s)} AS key_value, COUNT(*) AS row_count, list_sort(LIST(id)) AS ids
+FROM {s.name} WHERE {' AND '.join(f'{k} IS NOT NULL' for k in s.natural_key)}
+GROUP BY {', '.join(s.natural_key)} HAVING COUNT(*) >= 2""")
+
+FACT_FOREIGN_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s.name}' AS table_name, id, '{col}' AS column_name, {col} AS missing_id FROM {s.name}
+WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {dim_id} FROM {dim})"""
+    for s in schemas.FACTS for col, dim, dim_id in s.foreign_keys
+)
+
+FACT_CONSTRAINT_CHECK_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{s.name}' AS table_name, id AS row_id, 'lifeday' AS rule, 'lifeday' AS column_name FROM {s.name} "
+     f"WHERE lifeday IS NOT NULL AND lifeday NOT IN (1, 3, 7, 14)" for s in schemas.FACTS if "lifeday" in s.columns]
+    + [f"SELECT '{s.name}', id, 'required', '{c}' FROM {s.name} WHERE {c} IS NULL"
+       for s in schemas.FACTS for c in ("id", "processing_timestamp")]
+    + [f"SELECT '{s.name}', id, 'negative', '{c}' FROM {s.name} WHERE {c} < 0"
+       for s in schemas.FACTS for c in s.non_negative]
+    + [f"SELECT '{d.name}', {d.row_id}, 'required', '{d.natural_key[0]}' FROM {d.name} "
+       f"WHERE {d.natural_key[0]} IS NULL" for d in schemas.DIMENSIONS]
+)
+
+KPI_CONSISTENCY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, id, '{name}' AS check_name, {name} AS stored,
+  CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) AS computed FROM {t}
+WHERE {name} IS NOT NULL AND {num} IS NOT NULL AND {den} IS NOT NULL AND {den} <> 0
+  AND abs({name} - CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE))
+      > 0.0001 + 0.001 * abs(CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE))"""
+    for t in ("fact_campaign_performance", "fact_campaign_ad_performance")
+    for name, num, den in (("ctr", "clicks", "impressions"), ("cr", "registrations", "clicks"), ("cpc", "spend", "clicks"))
+)
+
+NULL_KEY_INFLATION_SQL = _each_fact(lambda s: f"""
+SELECT '{s.name}' AS table_name, CAST(date_trunc('month', execution_date) AS DATE) AS month,
+  COUNT(*) FILTER (WHERE {' OR '.join(f'{k} IS NULL' for k in s.natural_key)}) AS null_key_rows,
+  COUNT(*) AS all_rows,
+  SUM({s.amount}) FILTER (WHERE {' OR '.join(f'{k} IS NULL' for k in s.natural_key)}) AS amount
+FROM {s.name} GROUP BY 2
+HAVING COUNT(*) FILTER (WHERE {' OR '.join(f'{k} IS NULL' for k in s.natural_key)}) > 0""")
+
+UNUSED_DIMENSION_ROWS_SQL = f"""
+SELECT 'campaign' AS dimension, campaign_id AS id, campaign_name AS name FROM campaigns
+WHERE campaign_id NOT IN ({' UNION '.join(f'SELECT campaign_id FROM {s.name} WHERE campaign_id IS NOT NULL' for s in schemas.FACTS)})
+UNION ALL
+SELECT 'ad', ad_id, ad_name FROM ads
+WHERE ad_id NOT IN (SELECT ad_id FROM fact_campaign_ad_performance WHERE ad_id IS NOT NULL
+                    UNION SELECT ad_id FROM fact_campaign_ad_metrics WHERE ad_id IS NOT NULL)
+"""
+
+PROCESSING_FRESHNESS_SQL = _each_fact(lambda s: f"""
+SELECT '{s.name}' AS table_name, CAST(date_trunc('month', execution_date) AS DATE) AS month, COUNT(*) AS row_count,
+  MIN(processing_timestamp) AS first_processed, MAX(processing_timestamp) AS last_processed,
+  CAST(CAST(MAX(processing_timestamp) AS DATE) - last_day(CAST(date_trunc('month', execution_date) AS DATE))
+       AS INTEGER) AS lag_days
+FROM {s.name} GROUP BY 2""")

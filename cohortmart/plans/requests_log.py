@@ -115,3 +115,60 @@ def missing_slices(requests: DataFrame) -> DataFrame:
         .filter(~F.coalesce(F.col("_ok"), F.lit(False)))
         .select(*SLICE, F.coalesce("attempts", F.lit(0)).cast("int").alias("attempts"), "last_error")
     )
+
+
+# Independent DuckDB statements of these analyses (test oracles).
+REPORT_SLICE_STATUS_SQL = """
+WITH r AS (SELECT response_id, COUNT(*) AS n FROM report_records GROUP BY 1),
+s AS (SELECT source_date, lod, CAST(period_from AS DATE) AS period_from, CAST(period_to AS DATE) AS period_to,
+        lifedays, CAST(COUNT(*) AS INTEGER) AS attempts, bool_or(error IS NULL) AS succeeded,
+        arg_max(response_id, requested_at) FILTER (WHERE error IS NULL) AS response_id,
+        arg_max(error, requested_at) FILTER (WHERE error IS NOT NULL) AS last_error,
+        MIN(requested_at) AS first_requested_at, MAX(requested_at) AS last_requested_at
+      FROM report_requests GROUP BY 1, 2, 3, 4, 5)
+SELECT source_date, lod, period_from, period_to, lifedays, attempts, succeeded, s.response_id,
+       COALESCE(r.n, 0) AS record_count, last_error, first_requested_at, last_requested_at
+FROM s LEFT JOIN r ON r.response_id = s.response_id
+"""
+
+FETCH_RETRY_STATS_SQL = """
+WITH sl AS (SELECT source_date, lod, period_from, period_to, lifedays,
+              MAX(requested_at) FILTER (WHERE error IS NULL) AS last_ok,
+              MIN(requested_at) FILTER (WHERE error IS NOT NULL) AS first_fail
+            FROM report_requests GROUP BY ALL),
+ss AS (SELECT source_date, lod, COUNT(*) AS slices, COUNT(*) FILTER (WHERE first_fail < last_ok) AS recovered,
+         COUNT(*) FILTER (WHERE last_ok IS NULL) AS lost FROM sl GROUP BY ALL),
+a AS (SELECT source_date, lod, COUNT(*) AS attempts, COUNT(*) FILTER (WHERE error IS NOT NULL) AS failed_attempts,
+        COUNT(*) FILTER (WHERE error IS NOT NULL AND http_status IS NULL) AS timeouts,
+        COUNT(*) FILTER (WHERE http_status = 429) AS throttled,
+        COUNT(*) FILTER (WHERE http_status BETWEEN 500 AND 599) AS server_errors,
+        COUNT(*) FILTER (WHERE http_status = 200 AND error IS NOT NULL) AS bad_bodies,
+        (epoch_us(MAX(requested_at)) - epoch_us(MIN(requested_at))) / 1e6 AS span_seconds
+      FROM report_requests GROUP BY ALL)
+SELECT source_date, lod, attempts, failed_attempts, slices, recovered, lost, timeouts, throttled,
+       server_errors, bad_bodies, span_seconds
+FROM a JOIN ss USING (source_date, lod)
+"""
+
+DATE_PERIODS_SQL = """
+WITH runs AS (SELECT DISTINCT source_date, window_days, shift_days FROM report_requests),
+k AS (SELECT *, unnest(range(1, CAST(floor(window_days / 7) AS INTEGER) + 1)) AS period_idx
+      FROM runs WHERE window_days >= 7)
+SELECT source_date, window_days, shift_days, CAST(period_idx AS INTEGER) AS period_idx,
+  CAST(source_date + CAST(period_idx * 7 - 7 - window_days - shift_days AS INTEGER) AS DATE) AS period_from,
+  CAST(source_date + CAST(period_idx * 7 - window_days - shift_days AS INTEGER) AS DATE) AS period_to
+FROM k
+"""
+
+MISSING_SLICES_SQL = f"""
+WITH p AS ({DATE_PERIODS_SQL}),
+e AS (SELECT DISTINCT source_date, period_from, period_to, lod, CAST(lifedays AS SMALLINT) AS lifedays FROM p,
+        (SELECT unnest(['a', 'c']) AS lod), (SELECT unnest([1, 3, 7, 14]) AS lifedays)),
+r AS (SELECT source_date, lod, CAST(period_from AS DATE) AS period_from, CAST(period_to AS DATE) AS period_to,
+        lifedays, COUNT(*) AS attempts, bool_or(error IS NULL) AS ok, arg_max(error, requested_at) AS last_error
+      FROM report_requests GROUP BY 1, 2, 3, 4, 5)
+SELECT e.source_date, e.lod, e.period_from, e.period_to, e.lifedays,
+       CAST(COALESCE(r.attempts, 0) AS INTEGER) AS attempts, r.last_error
+FROM e LEFT JOIN r USING (source_date, lod, period_from, period_to, lifedays)
+WHERE NOT COALESCE(r.ok, FALSE)
+"""
