@@ -51,13 +51,30 @@ def _floor_divide(x: Column, y: Column) -> Column:
     return ((x - x % y) / y).cast("decimal(38,0)")
 
 
+def exact_ratio_sql(numerator: str, denominator: str, places: int) -> str:
+    """SQL text of ``exact_ratio`` for two SQL expressions (e.g. column names)."""
+    a = f"CAST(CAST(({numerator}) AS DECIMAL(38,6)) * {10**_OPERAND_SCALE} AS DECIMAL(38,0))"
+    b = f"CAST(CAST(({denominator}) AS DECIMAL(38,6)) * {10**_OPERAND_SCALE} AS DECIMAL(38,0))"
+    top = f"(CAST(abs({a}) * CAST({2 * 10**places} AS DECIMAL(20,0)) AS DECIMAL(38,0)) + abs({b}))"
+    bottom = f"CAST(abs({b}) * CAST(2 AS DECIMAL(1,0)) AS DECIMAL(38,0))"
+    q = f"CAST((({top} - {top} % {bottom}) / {bottom}) AS DECIMAL(38,0))"
+    signed = f"(CASE WHEN ({a} < 0) <> ({b} < 0) THEN -{q} ELSE {q} END)"
+    unit = f"CAST(1 AS DECIMAL(1,0))" if not places else f"CAST(1E-{places} AS DECIMAL({places + 1},{places}))"
+    value = f"CAST(CAST({signed} AS DECIMAL(38,0)) * {unit} AS DECIMAL(38,{places}))"
+    return f"(CASE WHEN {b} <> 0 THEN {value} END)"
+
+
 def exact_ratio(numerator, denominator, places: int) -> Column:
     """round(numerator / denominator, places), exact, half away from zero.
 
     Returns DECIMAL(38, places); NULL if an operand is NULL or the
     denominator is zero. Operands are decimals or integers with at most six
-    fractional digits.
+    fractional digits, given as Columns or as SQL expressions (strings, for
+    example column names); with two strings the whole ratio is one SQL
+    expression, which keeps wide reports cheap to build.
     """
+    if isinstance(numerator, str) and isinstance(denominator, str):
+        return F.expr(exact_ratio_sql(numerator, denominator, places))
     a = _unscaled(_col(numerator))
     b = _unscaled(_col(denominator))
     abs_a, abs_b = F.abs(a), F.abs(b)

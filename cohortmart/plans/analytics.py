@@ -46,8 +46,8 @@ def daily_campaign_kpis(perf: DataFrame, cohort: DataFrame) -> DataFrame:
         "effective_spend",
         double_ratio("clicks", "impressions").alias("ctr_calc"),
         double_ratio("registrations", "clicks").alias("cr_calc"),
-        exact_ratio(F.col("effective_spend"), F.col("registrations"), 4).alias("cpi"),
-        exact_ratio(F.col("_rev7"), F.col("effective_spend"), 4).alias("roas_d7"),
+        exact_ratio("effective_spend", "registrations", 4).alias("cpi"),
+        exact_ratio("_rev7", "effective_spend", 4).alias("roas_d7"),
     )
 
 
@@ -99,7 +99,7 @@ def cohort_payback(perf: DataFrame, cohort: DataFrame) -> DataFrame:
     return j.select(
         "campaign_id", "month", s.cast("decimal(38,6)").alias("total_spend"),
         payback.alias("payback_lifeday"),
-        exact_ratio(F.col("revenue_14"), s, 4).alias("roas_d14"),
+        exact_ratio("revenue_14", "total_spend", 4).alias("roas_d14"),
     )
 
 
@@ -131,7 +131,7 @@ def campaign_lifetime_summary(perf: DataFrame, cohort: DataFrame, campaigns: Dat
             F.col("total_spend").cast("decimal(38,6)").alias("total_spend"),
             "registrations", "payers_d14",
             F.col("revenue_d14").cast("decimal(38,6)").alias("revenue_d14"),
-            exact_ratio(F.col("revenue_d14"), F.col("total_spend"), 4).alias("roas_d14"),
+            exact_ratio("revenue_d14", "total_spend", 4).alias("roas_d14"),
         )
     )
 
@@ -177,7 +177,7 @@ def top_campaigns_by_spend(perf: DataFrame, campaigns: DataFrame, top: int = 10)
     return ranked.join(campaigns.select("campaign_id", "campaign_name"), "campaign_id", "left").select(
         "month", F.col("spend_rank").cast("int").alias("spend_rank"), "campaign_id", "campaign_name",
         F.col("spend").cast("decimal(38,6)").alias("spend"),
-        exact_ratio(F.col("spend"), F.col("_total"), 4).cast("decimal(10,4)").alias("share"),
+        exact_ratio("spend", "_total", 4).cast("decimal(10,4)").alias("share"),
     )
 
 
@@ -194,7 +194,7 @@ def top_ads_by_roas(ad_perf: DataFrame, ad_cohort: DataFrame, ads: DataFrame, to
     scored = (
         spend.join(rev, ["campaign_id", "ad_id"], "inner")
         .filter((F.col("spend") >= min_spend) & F.col("revenue_d7").isNotNull())
-        .withColumn("roas_d7", exact_ratio(F.col("revenue_d7"), F.col("spend"), 4))
+        .withColumn("roas_d7", exact_ratio("revenue_d7", "spend", 4))
     )
     ranked = scored.withColumn(
         "roas_rank", F.rank().over(Window.partitionBy("campaign_id").orderBy(F.col("roas_d7").desc_nulls_last()))
@@ -228,7 +228,7 @@ def spend_rolling_7d(perf: DataFrame) -> DataFrame:
         F.sum("registrations").over(w).alias("registrations_7d"),
         F.count(F.lit(1)).over(w).cast("int").alias("days_7d"),
     )
-    return out.withColumn("avg_spend_7d", exact_ratio(F.col("spend_7d"), F.lit(7), 6))
+    return out.withColumn("avg_spend_7d", exact_ratio("spend_7d", "7", 6))
 
 
 def spend_anomalies(perf: DataFrame, history_days: int = 28, min_history: int = 7, factor: int = 3) -> DataFrame:
@@ -254,7 +254,7 @@ def spend_anomalies(perf: DataFrame, history_days: int = 28, min_history: int =
         & (F.col("spend") > F.col("baseline") * factor)
     ).select(
         "campaign_id", "execution_date", "spend", "baseline",
-        exact_ratio(F.col("spend"), F.col("baseline"), 4).alias("ratio"), "history_days",
+        exact_ratio("spend", "baseline", 4).alias("ratio"), "history_days",
     )
 
 
@@ -366,15 +366,15 @@ def retention_curve_by_month(cohort: DataFrame) -> DataFrame:
              F.sum("revenue").cast("decimal(38,6)").alias("revenue"))
     )
     day1 = F.max(F.when(F.col("lifeday") == 1, F.col("players"))).over(Window.partitionBy("month"))
-    return long.select(
+    return long.withColumn("_day1", day1).select(
         "month", "lifeday", "players", "payers", "revenue",
-        exact_ratio(F.col("players"), day1, 4).cast("decimal(10,4)").alias("retention"),
+        exact_ratio("players", "_day1", 4).cast("decimal(10,4)").alias("retention"),
     )
 
 
 def monthly_spend_change(perf: DataFrame) -> DataFrame:
     """Month-over-month change of spend and cost per install per campaign."""
-    cur = campaign_month_spend(perf).withColumn("cpi", exact_ratio(F.col("spend"), F.col("registrations"), 4))
+    cur = campaign_month_spend(perf).withColumn("cpi", exact_ratio("spend", "registrations", 4))
     prev = cur.select(
         "campaign_id", F.add_months("month", 1).alias("month"),
         F.col("spend").alias("prev_spend"), F.col("cpi").alias("prev_cpi"),
