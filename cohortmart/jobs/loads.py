@@ -184,6 +184,7 @@ def dimension_delete_set_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_campaigns(wh: Warehouse, doomed: DataFrame) -> DataFrame:
     """Remove campaign ids in ``doomed`` and set the facts' references to NULL; returns the changed fact rows."""
+    wh.id_floor("campaigns")  # pin the high-water mark so deleted ids are never issued again
     changes = []
     for spec in schemas.FACTS:
         hit = wh.table(spec.name).join(doomed, "campaign_id", "left_semi")

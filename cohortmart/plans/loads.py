@@ -218,11 +218,14 @@ def stage_merge(wh: Warehouse, spec: schemas.TableSpec, batch: DataFrame, load_t
 
 
 def publish_all(wh: Warehouse, staged: list[tuple[str, str]]) -> None:
-    """Publish staged tables (idempotent) and raise the fact id high-water marks."""
+    """Publish staged tables (idempotent) and raise the id high-water marks."""
+    floors = {}
     for name, path in staged:
+        spec = schemas.SPECS[name]
+        if spec.row_id:
+            floors[name] = wh.read_staged(name, path).agg(F.max(spec.row_id)).first()[0]
         wh.publish(name, path)
-        if schemas.SPECS[name] in schemas.FACTS:
-            wh.raise_id_floor(name, wh.read_staged(name, path).agg(F.max("id")).first()[0])
+    wh.raise_id_floors(floors)
 
 
 def merge_into(wh: Warehouse, spec: schemas.TableSpec, batch: DataFrame, load_ts: datetime) -> DataFrame:

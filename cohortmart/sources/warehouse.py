@@ -74,15 +74,17 @@ class Warehouse:
         for e in entries:
             version += 1
             prev = state.get(e["table_name"], {})
-            rows.append((
-                e["table_name"], e.get("location"), e.get("dropped", False),
-                max(e.get("id_floor") or 0, prev.get("id_floor") or 0) or None,
-                version, now,
-            ))
+            if e.get("reset_floor") and prev.get("id_floor") is None:
+                floor = None
+            else:
+                floor = max(e.get("id_floor") or 0, prev.get("id_floor") or 0) or None
+            rows.append((e["table_name"], e.get("location"), e.get("dropped", False), floor, version, now))
         self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._catalog_path()
         )
-        self._state = None
+        # Single writer: the cached state is updated in place instead of re-read.
+        for row in rows:
+            state[row[0]] = dict(zip(_CATALOG_SCHEMA.fieldNames(), row))
 
     def exists(self, name: str) -> bool:
         e = self.catalog().get(name)
@@ -94,12 +96,30 @@ class Warehouse:
         return self.catalog()[name]["location"]
 
     def id_floor(self, name: str) -> int:
-        """Highest row id ever issued for a table (ids are never given out twice)."""
-        return (self.catalog().get(name) or {}).get("id_floor") or 0
+        """Highest row id ever issued for a table (ids are never given out twice).
+
+        Recorded in the catalog when ids are issued; for a table loaded from
+        elsewhere it is computed once from the table's own ids.
+        """
+        entry = self.catalog().get(name) or {}
+        if entry.get("id_floor") is None and self.exists(name) and schemas.SPECS[name].row_id:
+            found = self.table(name).agg(F.max(schemas.SPECS[name].row_id)).first()[0] or 0
+            entry["id_floor"] = found
+            return found
+        return entry.get("id_floor") or 0
+
+    def raise_id_floors(self, floors: dict[str, int | None]) -> None:
+        """Record new high-water marks for several tables in one catalog write."""
+        entries = [
+            {"table_name": n, "location": self.location(n), "id_floor": v}
+            for n, v in floors.items()
+            if v is not None and v > self.id_floor(n)
+        ]
+        if entries:
+            self._log(entries)
 
     def raise_id_floor(self, name: str, value: int | None) -> None:
-        if value is not None and value > self.id_floor(name):
-            self._log([{"table_name": name, "location": self.location(name), "id_floor": value}])
+        self.raise_id_floors({name: value})
 
     # -- reads -------------------------------------------------------------
     def _stored_schema(self, name: str) -> T.StructType:
@@ -153,11 +173,8 @@ class Warehouse:
         entries = []
         for name, df in tables.items():
             loc = self._write_new(name, df)
-            # Row-id high-water mark, read from the freshly written files.
-            floor = self.spark.read.schema(self._stored_schema(name)).parquet(loc).agg(
-                F.max(schemas.SPECS[name].row_id)
-            ).first()[0]
-            entries.append({"table_name": name, "location": loc, "id_floor": floor})
+            # The row-id high-water mark is recomputed lazily for the new data.
+            entries.append({"table_name": name, "location": loc, "id_floor": None, "reset_floor": True})
         self._log(entries)
 
     def replace(self, name: str, df: DataFrame) -> None:
@@ -195,11 +212,9 @@ class Warehouse:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION)
             writer.parquet(self.location(name))
         else:
-            # Unpartitioned tables (the dimensions) switch generation instead.
-            loc = self._new_location(name)
-            writer.parquet(loc)
-            floor = self.spark.read.schema(spec.schema).parquet(loc).agg(F.max(spec.row_id)).first()[0]
-            self._log([{"table_name": name, "location": loc, "id_floor": floor}])
+            # Unpartitioned tables (the dimensions) are staged whole: the
+            # staged folder itself becomes the table's next generation.
+            self._log([{"table_name": name, "location": staged, "id_floor": None}])
 
     def read_staged(self, name: str, staged: str) -> DataFrame:
         """Rows of a staged folder, with any extra columns, without the partition column."""
