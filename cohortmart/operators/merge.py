@@ -37,14 +37,23 @@ def upsert(
     load_ts: datetime,
     id_start: int,
     order: tuple[str, ...] = ("response_id", "pos"),
+    keys: list[str] | None = None,
 ) -> DataFrame:
     """Merged rows (stored rows of the touched months plus the batch) with ``was_updated`` and ``was_inserted``.
 
-    ``batch`` holds the natural key, the measures and ``order`` columns that
+    ``batch`` holds the key, the measures to write and ``order`` columns that
     identify each row (used to number inserted rows deterministically).
+    Measures the batch leaves out keep their stored values on update and are
+    NULL on insert. ``keys`` defaults to the table's natural key.
     """
-    keys = list(spec.natural_key)
-    measures = list(spec.measures)
+    keys = list(keys or spec.natural_key)
+    measures = [c for c in spec.columns if c not in ("id", "processing_timestamp", *keys)]
+    supplied = [m for m in measures if m in batch.columns]
+    batch = batch.select(
+        *keys, *supplied,
+        *[F.lit(None).cast(spec.schema[m].dataType).alias(m) for m in measures if m not in supplied],
+        *order,
+    )
     ts = F.lit(load_ts).cast("timestamp")
     complete = key_complete(keys)
 
@@ -59,7 +68,7 @@ def upsert(
     merged = joined.select(
         "id",
         *keys,
-        *[F.when(in_batch, F.col(f"_b_{m}")).otherwise(F.col(m)).alias(m) for m in measures],
+        *[F.when(in_batch & F.lit(m in supplied), F.col(f"_b_{m}")).otherwise(F.col(m)).alias(m) for m in measures],
         F.when(in_batch, ts).otherwise(F.col("processing_timestamp")).alias("processing_timestamp"),
         (in_batch & in_stored).alias("was_updated"),
         (in_batch & ~in_stored).alias("was_inserted"),

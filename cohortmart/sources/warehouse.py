@@ -147,7 +147,12 @@ class Warehouse:
 
     def _prepare(self, name: str, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         spec = schemas.SPECS[name]
-        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields], *keep)
+        # Columns a batch leaves out are stored as NULL.
+        out = df.select(
+            *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+              for f in spec.schema.fields],
+            *keep,
+        )
         if spec.partition_by_month:
             out = out.withColumn(PARTITION, month_start("execution_date"))
         return out

@@ -121,3 +121,43 @@ def test_delete_campaign_nulls_references(warehouse):
     assert all(r["processing_timestamp"] == OLD_TS for r in rows)
     assert [r["campaign_id"] for r in wh.table("campaigns").collect()] == [2]
     assert wh.id_floor("campaigns") == 2
+
+
+def test_writer_contract(warehouse):
+    from cohortmart.operators.validate import ConstraintViolation
+    from cohortmart.operators.writer import write_table
+
+    wh = warehouse
+    spark = wh.spark
+    rows = spark.createDataFrame(
+        [(1, date(2024, 10, 1), D("30")), (1, date(2024, 10, 1), D("20"))],
+        "campaign_id bigint, execution_date date, spend decimal(18,6)",
+    )
+    with pytest.raises(ValueError):
+        write_table(wh, SPEC.name, rows, "upsert")
+    with pytest.raises(NotImplementedError):
+        write_table(wh, SPEC.name, rows, "merge")
+    # append: a key already stored, or a campaign that does not exist, refuses the whole batch
+    one = spark.createDataFrame([(1, date(2024, 10, 1), D("1"))], "campaign_id bigint, execution_date date, spend decimal(18,6)")
+    with pytest.raises(ConstraintViolation):
+        write_table(wh, SPEC.name, one, "append")
+    nine = spark.createDataFrame([(9, date(2024, 10, 1), D("1"))], "campaign_id bigint, execution_date date, spend decimal(18,6)")
+    with pytest.raises(ConstraintViolation):
+        write_table(wh, SPEC.name, nine, "append")
+    assert wh.table(SPEC.name).count() == 2
+    # upsert of only some columns keeps the others
+    clicks = spark.createDataFrame([(1, date(2024, 10, 1), 99)], "campaign_id bigint, execution_date date, clicks bigint")
+    write_table(wh, SPEC.name, clicks, "upsert", upsert_on=["campaign_id", "execution_date"], load_ts=LOAD_TS)
+    octo = [r for r in wh.table(SPEC.name).collect() if r["id"] == 2][0]
+    assert (octo["spend"], octo["clicks"], octo["processing_timestamp"]) == (D("10"), 99, LOAD_TS)
+    # NULL keys are always inserted
+    loose = spark.createDataFrame([(None, date(2024, 10, 1), D("7"))], "campaign_id bigint, execution_date date, spend decimal(18,6)")
+    write_table(wh, SPEC.name, loose, "upsert", upsert_on=["campaign_id", "execution_date"])
+    write_table(wh, SPEC.name, loose, "upsert", upsert_on=["campaign_id", "execution_date"])
+    assert wh.table(SPEC.name).count() == 4
+    # replace: the batch becomes the whole table; an empty batch empties it
+    two = spark.createDataFrame([(2, date(2024, 10, 1), D("7"))], "campaign_id bigint, execution_date date, spend decimal(18,6)")
+    write_table(wh, SPEC.name, two, "replace")
+    assert [(r["campaign_id"], r["spend"]) for r in wh.table(SPEC.name).collect()] == [(2, D("7"))]
+    write_table(wh, SPEC.name, two.limit(0), "replace")
+    assert wh.table(SPEC.name).count() == 0
