@@ -95,6 +95,11 @@ def _registered_batch(wh: Warehouse, rows: DataFrame, lod: str) -> tuple[DataFra
 
 
 def _upsert_job(spark, folder, lod, cohort: bool) -> DataFrame:
+    return upsert_fact(spark, folder, lod, cohort)[1]
+
+
+def upsert_fact(spark: SparkSession, folder: str, lod: str, cohort: bool) -> tuple[Warehouse, DataFrame]:
+    """Merge the landed batch of one fact table; returns the warehouse and the table after the merge."""
     spec = schemas.GRAIN_FACTS[lod][1 if cohort else 0]
     wh = warehouse_from(spark, folder, f"upsert-{spec.name}", [spec.name, "campaigns", "ads"])
     rows = decoded(spark, folder)
@@ -104,7 +109,7 @@ def _upsert_job(spark, folder, lod, cohort: bool) -> DataFrame:
     if broken:
         raise ConstraintViolation(f"{spec.name}: batch breaks {broken}; nothing written")
     merged = loads.merge_into(wh, spec, mapped, loads.now_utc())
-    return loads.table_after_merge(wh, spec, merged)
+    return wh, loads.table_after_merge(wh, spec, merged)
 
 
 def upsert_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
