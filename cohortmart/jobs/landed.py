@@ -13,14 +13,20 @@ from .common import decoded, tables, warehouse_from
 
 
 def parse_report_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed record, typed and flagged, in arrival order."""
-    return decode.parsed_view(decoded(spark, folder)).orderBy("requested_at", "pos", "response_id")
+    """Every landed record, typed and flagged, in arrival order.
+
+    No filter follows the decoding here, so it runs straight into the sort
+    without an intermediate copy.
+    """
+    t = tables(spark, folder)
+    rows = decode.decode_records(t.table("report_records"), t.table("report_requests"))
+    return decode.parsed_view(rows).orderBy("requested_at", "pos", "response_id")
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     """Dead-letter records with their reason, written to a quarantine table and read back."""
     path = f"{new_work_dir(spark, 'quarantine')}/rejected_records"
-    decode.rejected(decoded(spark, folder)).write.mode("overwrite").parquet(path)
+    decode.rejected(decoded(spark, folder, keep_record=True)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -322,7 +322,12 @@ def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
         report_path
     )
-    return spark.read.parquet(report_path).filter(months_filter(months)).select(*fresh.columns)
+    return (
+        spark.read.parquet(report_path)
+        .filter(months_filter(months))
+        .select(*fresh.columns)
+        .orderBy(F.col("campaign_name").asc_nulls_last(), F.col("month").asc_nulls_last())
+    )
 
 
 def refresh_months(wh: Warehouse, months: list) -> DataFrame:

@@ -56,9 +56,10 @@ def retention_curve_fit(cohort: DataFrame, max_decay: float = 10.0) -> DataFrame
     """Per campaign, the b in [0, max_decay] minimising sum over n in 3, 7, 14 of (r_n - n^-b)^2.
 
     r_n = players_n / players_1 over the campaign's whole history. The
-    minimum is found by a coarse grid over the whole interval followed by two
-    finer grids around the best point, all as array expressions inside one
-    projection (no Python); among equal minima the smallest b is kept.
+    minimum is found by a grid over the whole interval (step 0.01) followed by
+    finer grids around the best point (steps 1e-4, 1e-6, 1e-8), all as array
+    expressions inside projections (no Python); among equal minima the
+    smallest b is kept.
     """
     p = _lifeday_players(cohort)
     later = [3, 7, 14]
@@ -86,11 +87,12 @@ def retention_curve_fit(cohort: DataFrame, max_decay: float = 10.0) -> DataFrame
         )
         return F.array_min(grid)
 
-    coarse_step = 0.001
-    stage1 = qualified.withColumn("_best", best_on_grid(F.lit(0.0), F.lit(coarse_step), int(max_decay / coarse_step)))
-    stage2 = stage1.withColumn("_best", best_on_grid(F.col("_best.b") - coarse_step, F.lit(1e-6), 2000))
-    stage3 = stage2.withColumn("_best", best_on_grid(F.col("_best.b") - 1e-6, F.lit(1e-9), 2000))
-    return stage3.select("campaign_id", "points", F.col("_best.b").alias("decay"), F.col("_best.sse").alias("sse"))
+    step = 0.01
+    best = qualified.withColumn("_best", best_on_grid(F.lit(0.0), F.lit(step), int(round(max_decay / step))))
+    for finer in (1e-4, 1e-6, 1e-8):
+        best = best.withColumn("_best", best_on_grid(F.col("_best.b") - step, F.lit(finer), int(round(2 * step / finer))))
+        step = finer
+    return best.select("campaign_id", "points", F.col("_best.b").alias("decay"), F.col("_best.sse").alias("sse"))
 
 
 def _month_roas(perf: DataFrame, cohort: DataFrame) -> DataFrame:

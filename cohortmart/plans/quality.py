@@ -173,7 +173,9 @@ def processing_freshness(tables: dict[str, DataFrame]) -> DataFrame:
         )
         parts.append(agg.select(
             F.lit(spec.name).alias("table_name"), "month", "row_count", "first_processed", "last_processed",
-            F.datediff(F.to_date("last_processed"), F.last_day("month")).cast("int").alias("lag_days"),
+            # UTC calendar day of the last write, whatever the session time zone
+            F.datediff(F.date_from_unix_date(F.floor(F.unix_seconds("last_processed") / 86400).cast("int")),
+                       F.last_day("month")).cast("int").alias("lag_days"),
         ))
     return _union(parts)
 
