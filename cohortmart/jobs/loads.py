@@ -33,7 +33,10 @@ AD_STEPS = [
 
 
 def _load_job(spark, folder, steps, purpose):
-    wh = warehouse_from(spark, folder, purpose)
+    lods = {lod for _, lod, _ in steps}
+    names = ["campaigns"] + (["ads"] if "a" in lods else [])
+    names += [spec.name for lod in sorted(lods) for spec in schemas.GRAIN_FACTS[lod]]
+    wh = warehouse_from(spark, folder, purpose, names)
     t = tables(spark, folder)
     result = loads.load(wh, decoded(spark, folder), t.table("report_requests"), steps)
     return wh, result
@@ -305,7 +308,8 @@ def table_query(spark: SparkSession, folder: str, sql: str = DEFAULT_TABLE_QUERY
 
 def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Load campaign facts, then recompute the stored monthly report for the touched months only."""
-    wh = warehouse_from(spark, folder, "report-refresh")
+    wh = warehouse_from(spark, folder, "report-refresh",
+                        ["campaigns", "fact_campaign_performance", "fact_campaign_metrics"])
     report_path = f"{wh.root}/monthly_campaign_metrics"
     before = kpi_report.monthly_campaign_metrics(
         wh.table("fact_campaign_performance"), wh.table("fact_campaign_metrics"), wh.table("campaigns")

@@ -165,19 +165,37 @@ def campaign_month_spend(perf: DataFrame) -> DataFrame:
     )
 
 
-def top_campaigns_by_spend(perf: DataFrame, campaigns: DataFrame, top: int = 10) -> DataFrame:
-    """Per month, the campaigns ranked within the top ``top`` by spend (ties kept), with their share."""
+def top_campaigns_by_spend(perf: DataFrame, campaigns: DataFrame, top: int = 10, buckets: int = 64) -> DataFrame:
+    """Per month, the campaigns ranked within the top ``top`` by spend (ties kept), with their share.
+
+    Exact two-phase top-k: campaigns are first ranked inside (month, hash
+    bucket) groups and only those ranked <= ``top`` there are kept - a
+    campaign with fewer than ``top`` campaigns above it overall has fewer
+    than ``top`` above it in its bucket, so no winner is lost - and only
+    these candidates are ranked per month. Month totals come from a plain
+    aggregate. No window ever holds all campaigns of a month.
+    """
     spend = campaign_month_spend(perf).filter(F.col("spend").isNotNull())
-    by_month = Window.partitionBy("month")
-    ranked = spend.select(
-        "month", "campaign_id", "spend",
-        F.rank().over(by_month.orderBy(F.col("spend").desc())).alias("spend_rank"),
-        F.sum("spend").over(by_month).alias("_total"),
+    totals = spend.groupBy("month").agg(F.sum("spend").alias("_total"))
+    bucket = F.pmod(F.xxhash64("campaign_id"), F.lit(buckets))
+    in_bucket = Window.partitionBy("month", "_bucket").orderBy(F.col("spend").desc())
+    candidates = (
+        spend.withColumn("_bucket", bucket)
+        .withColumn("_r", F.rank().over(in_bucket))
+        .filter(F.col("_r") <= top)
+        .drop("_bucket", "_r")
+    )
+    ranked = candidates.withColumn(
+        "spend_rank", F.rank().over(Window.partitionBy("month").orderBy(F.col("spend").desc()))
     ).filter(F.col("spend_rank") <= top)
-    return ranked.join(campaigns.select("campaign_id", "campaign_name"), "campaign_id", "left").select(
-        "month", F.col("spend_rank").cast("int").alias("spend_rank"), "campaign_id", "campaign_name",
-        F.col("spend").cast("decimal(38,6)").alias("spend"),
-        exact_ratio("spend", "_total", 4).cast("decimal(10,4)").alias("share"),
+    return (
+        ranked.join(totals, "month")
+        .join(campaigns.select("campaign_id", "campaign_name"), "campaign_id", "left")
+        .select(
+            "month", F.col("spend_rank").cast("int").alias("spend_rank"), "campaign_id", "campaign_name",
+            F.col("spend").cast("decimal(38,6)").alias("spend"),
+            exact_ratio("spend", "_total", 4).cast("decimal(10,4)").alias("share"),
+        )
     )
 
 

@@ -163,6 +163,9 @@ def run_load(
     dims = {}
     staged: list[tuple[str, str]] = []
     for dim_name, id_col, name_col in (("campaigns", "campaign_id", "campaign_name"), ("ads", "ad_id", "ad_name")):
+        if not wh.exists(dim_name):
+            dims[dim_name] = None
+            continue
         current = wh.table(dim_name)
         if name_sets[dim_name]:
             names = name_sets[dim_name][0]
