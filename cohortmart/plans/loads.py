@@ -28,6 +28,7 @@ from ..operators import dimensions
 from ..operators.decode import is_valid_lifeday, not_rejected
 from ..operators.latest import key_complete, latest_per_key
 from ..operators.merge import touched_months, upsert
+from ..session import run_concurrently
 from ..sources.warehouse import Warehouse
 from .batches import COHORT_VALUES, PERFORMANCE_VALUES, name_keys
 
@@ -178,8 +179,10 @@ def run_load(
         else:
             dims[dim_name] = current
 
-    # 2. Facts: rows of committed steps, deduplicated across periods, one merge per table.
+    # 2. Facts: rows of committed steps, deduplicated across periods, one merge
+    #    per table; the tables are independent, so their merges run concurrently.
     counts = status.select(*PERIOD, "period_idx", "failed_step", "_failed_idx")
+    merges = []
     for i, (name, lod, kind) in enumerate(steps):
         if kind == "dimensions":
             continue
@@ -193,9 +196,10 @@ def run_load(
         )
         spec = schemas.GRAIN_FACTS[lod][0 if kind == "performance" else 1]
         batch = _map_ids(latest, lod, dims["campaigns"], dims["ads"])
-        path = stage_merge(wh, spec, batch, load_ts)
-        if path is not None:
-            staged.append((spec.name, path))
+        merges.append((spec, batch))
+    paths = run_concurrently([lambda spec=spec, batch=batch: stage_merge(wh, spec, batch, load_ts)
+                              for spec, batch in merges])
+    staged += [(spec.name, path) for (spec, _), path in zip(merges, paths) if path is not None]
     step_cols = [f"{n}_rows" for n, _, k in steps if k != "dimensions"]
     counts = counts.select(
         *PERIOD, "period_idx", "failed_step", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in step_cols]
@@ -221,14 +225,22 @@ def stage_merge(wh: Warehouse, spec: schemas.TableSpec, batch: DataFrame, load_t
 
 
 def publish_all(wh: Warehouse, staged: list[tuple[str, str]]) -> None:
-    """Publish staged tables (idempotent) and raise the id high-water marks."""
-    floors = {}
+    """Publish staged tables (idempotent) and raise the id high-water marks.
+
+    Partition overwrites of different tables run concurrently; generation
+    switches (dimensions) and the catalog update run after them, one at a time.
+    """
+    def max_id(name, path):
+        row_id = schemas.SPECS[name].row_id
+        return wh.read_staged(name, path).agg(F.max(row_id)).first()[0] if row_id else None
+
+    floors = dict(zip([n for n, _ in staged], run_concurrently([lambda n=n, p=p: max_id(n, p) for n, p in staged])))
+    partitioned = [(n, p) for n, p in staged if schemas.SPECS[n].partition_by_month]
+    run_concurrently([lambda n=n, p=p: wh.publish(n, p) for n, p in partitioned])
     for name, path in staged:
-        spec = schemas.SPECS[name]
-        if spec.row_id:
-            floors[name] = wh.read_staged(name, path).agg(F.max(spec.row_id)).first()[0]
-        wh.publish(name, path)
-    wh.raise_id_floors(floors)
+        if not schemas.SPECS[name].partition_by_month:
+            wh.publish(name, path)
+    wh.raise_id_floors({n: v for n, v in floors.items() if v is not None})
 
 
 def merge_into(wh: Warehouse, spec: schemas.TableSpec, batch: DataFrame, load_ts: datetime) -> DataFrame:

@@ -40,3 +40,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/cohortmart/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark jobs (callables) from several driver threads; results in order.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    writes of unrelated tables overlap instead of queueing behind each
+    other's scheduling latency.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.dates import month_start
+from ..session import run_concurrently
 
 PARTITION = "month"
 
@@ -175,12 +176,13 @@ class Warehouse:
 
     def replace_many(self, tables: dict[str, DataFrame]) -> None:
         """Write new generations of several tables, then switch them in one catalog write."""
-        entries = []
-        for name, df in tables.items():
-            loc = self._write_new(name, df)
-            # The row-id high-water mark is recomputed lazily for the new data.
-            entries.append({"table_name": name, "location": loc, "id_floor": None, "reset_floor": True})
-        self._log(entries)
+        names = list(tables)
+        locations = run_concurrently([lambda n=n: self._write_new(n, tables[n]) for n in names])
+        # The row-id high-water mark is recomputed lazily for the new data.
+        self._log([
+            {"table_name": n, "location": loc, "id_floor": None, "reset_floor": True}
+            for n, loc in zip(names, locations)
+        ])
 
     def replace(self, name: str, df: DataFrame) -> None:
         self.replace_many({name: df})
