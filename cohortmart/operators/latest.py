@@ -25,9 +25,15 @@ def key_complete(keys) -> "F.Column":
     return cond
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
-    """One row per complete key (the last arrival) plus every row with a NULL key part."""
-    complete = key_complete(keys)
+def latest_per_key(
+    df: DataFrame, keys: list[str], order: tuple[str, ...] = ARRIVAL_ORDER, null_keys: str = "distinct"
+) -> DataFrame:
+    """One row per complete key (the last arrival) plus every row with a NULL key part.
+
+    With ``null_keys="match"`` a NULL key part is treated as a value like any
+    other, so every key, complete or not, keeps only its last arrival.
+    """
+    complete = key_complete(keys) if null_keys == "distinct" else F.lit(True)
     others = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c).alias(c) for c in order], *[F.col(c).alias(c) for c in others])
     winners = (

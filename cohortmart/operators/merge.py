@@ -38,14 +38,19 @@ def upsert(
     id_start: int,
     order: tuple[str, ...] = ("response_id", "pos"),
     keys: list[str] | None = None,
+    null_keys: str = "distinct",
 ) -> DataFrame:
     """Merged rows (stored rows of the touched months plus the batch) with ``was_updated`` and ``was_inserted``.
 
     ``batch`` holds the key, the measures to write and ``order`` columns that
     identify each row (used to number inserted rows deterministically).
     Measures the batch leaves out keep their stored values on update and are
-    NULL on insert. ``keys`` defaults to the table's natural key.
+    NULL on insert. ``keys`` defaults to the table's natural key. With
+    ``null_keys="match"`` NULL key parts match each other (null-safe
+    equality), which makes reloading the same batch fully idempotent.
     """
+    if null_keys not in ("distinct", "match"):
+        raise ValueError("null_keys must be 'distinct' or 'match'")
     keys = list(keys or spec.natural_key)
     measures = [c for c in spec.columns if c not in ("id", "processing_timestamp", *keys)]
     supplied = [m for m in measures if m in batch.columns]
@@ -55,14 +60,26 @@ def upsert(
         *order,
     )
     ts = F.lit(load_ts).cast("timestamp")
-    complete = key_complete(keys)
+    complete = key_complete(keys) if null_keys == "distinct" else F.lit(True)
 
     b = batch.select(*keys, *measures, *order)
     s = stored.select("id", *keys, *measures, "processing_timestamp")
 
     bc = b.filter(complete).select(*keys, *[F.col(m).alias(f"_b_{m}") for m in measures], *order,
                                    F.lit(True).alias("_in_batch"))
-    joined = s.join(bc, keys, "full_outer")
+    if null_keys == "distinct":
+        joined = s.join(bc, keys, "full_outer")
+    else:
+        bk = bc.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in bc.columns if c not in keys])
+        cond = None
+        for k in keys:
+            c = s[k].eqNullSafe(bk[f"_k_{k}"])
+            cond = c if cond is None else cond & c
+        joined = s.join(bk, cond, "full_outer").select(
+            *[F.when(s["id"].isNotNull(), s[k]).otherwise(bk[f"_k_{k}"]).alias(k) for k in keys],
+            "id", *measures, "processing_timestamp",
+            *[c for c in bk.columns if not c.startswith("_k_")],
+        )
     in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
     in_stored = F.col("id").isNotNull()
     merged = joined.select(

@@ -161,3 +161,16 @@ def test_writer_contract(warehouse):
     assert [(r["campaign_id"], r["spend"]) for r in wh.table(SPEC.name).collect()] == [(2, D("7"))]
     write_table(wh, SPEC.name, two.limit(0), "replace")
     assert wh.table(SPEC.name).count() == 0
+
+
+def test_null_keys_match_mode(spark):
+    loose = [(None, date(2024, 10, 1), D("7"), 1, 1, 1)]
+    stored = _stored(spark)
+    once = upsert(stored, _batch(spark, loose), SPEC, LOAD_TS, 100, null_keys="match").drop("was_updated", "was_inserted")
+    twice = upsert(once, _batch(spark, loose), SPEC, LOAD_TS, 200, null_keys="match")
+    rows = twice.collect()
+    assert len(rows) == 3
+    nulls = [r for r in rows if r["campaign_id"] is None]
+    assert len(nulls) == 1 and nulls[0]["was_updated"] and nulls[0]["id"] == 100
+    distinct = upsert(once, _batch(spark, loose), SPEC, LOAD_TS, 200)
+    assert distinct.count() == 4
