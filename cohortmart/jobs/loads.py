@@ -17,7 +17,7 @@ from ..operators.merge import assign_new_ids, touched_months
 from ..operators.validate import ConstraintViolation, check_batch
 from ..plans import backfill as backfill_plan
 from ..plans import batches, kpi_report, loads
-from ..sources.warehouse import PARTITION, Warehouse, months_filter
+from ..sources.warehouse import Warehouse, months_filter
 from .common import decoded, tables, warehouse_from
 
 CAMPAIGN_STEPS = [

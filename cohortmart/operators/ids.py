@@ -14,12 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_dense_ids(df: DataFrame, id_col: str, order_cols: list[str], start, buckets: int = 64) -> DataFrame:
+def with_dense_ids(df: DataFrame, id_col: str, order_cols: list[str], start, buckets: int | None = None) -> DataFrame:
     """Add ``id_col`` = start, start + 1, ... over the rows of ``df``.
 
     ``order_cols`` must identify rows uniquely for the numbering to be
-    deterministic. ``start`` is a Python int or an integral Column.
+    deterministic. ``start`` is a Python int or an integral Column. The
+    number of buckets defaults to twice the session's shuffle partitions
+    (at least 64), so the per-bucket windows spread over the cluster while
+    the offsets table stays a few thousand rows.
     """
+    if buckets is None:
+        shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(64, 2 * shuffle)
     order = [F.col(c) for c in order_cols]
     b = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
     local = b.withColumn(

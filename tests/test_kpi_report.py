@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from cohortmart.jobs import reports
 from cohortmart.plans import kpi_report

@@ -4,7 +4,6 @@ from datetime import date, datetime
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortmart import schemas
 from cohortmart.jobs.loads import delete_campaigns

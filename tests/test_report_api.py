@@ -4,7 +4,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from cohortmart.operators.decode import decode_records
 from cohortmart.plans import batches
