@@ -51,6 +51,19 @@ def load_campaign_facts(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table("fact_campaign_performance")
 
 
+def load_batch_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed batch (run and period) of the campaign-grain load: first failing step and rows written.
+
+    This is the status table the load records next to the facts, so an
+    operator can see which batches were skipped and why.
+    """
+    _, result = _load_job(spark, folder, CAMPAIGN_STEPS, "load-status")
+    return result.status.select(
+        "source_date", "period_from", "period_to", "failed_step",
+        "campaign_performance_rows", "campaign_metrics_rows",
+    )
+
+
 def load_ad_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Ad-grain load, batch by batch; returns fact_campaign_ad_performance after the job."""
     wh, _ = _load_job(spark, folder, AD_STEPS, "load-ad")
