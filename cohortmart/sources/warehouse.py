@@ -47,6 +47,21 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._state: dict[str, dict] | None = None
+        self._specs: dict[str, schemas.TableSpec] = dict(schemas.SPECS)
+
+    def spec(self, name: str) -> schemas.TableSpec:
+        if name not in self._specs:
+            # A table created from a column map in an earlier run: its schema is in its files.
+            loc = self.location(name)
+            self._specs[name] = schemas.TableSpec(name=name, schema=self.spark.read.parquet(loc).schema)
+        return self._specs[name]
+
+    def create_table(self, name: str, fields: dict[str, str]) -> bool:
+        """Create a table from a column-name -> SQL type map if absent; returns whether it was created."""
+        ddl = ", ".join(f"`{c}` {t}" for c, t in fields.items())
+        schema = self.spark.createDataFrame([], ddl).schema
+        self._specs.setdefault(name, schemas.TableSpec(name=name, schema=schema))
+        return self.create(name)
 
     # -- catalog -----------------------------------------------------------
     def _catalog_path(self) -> str:
@@ -103,8 +118,8 @@ class Warehouse:
         elsewhere it is computed once from the table's own ids.
         """
         entry = self.catalog().get(name) or {}
-        if entry.get("id_floor") is None and self.exists(name) and schemas.SPECS[name].row_id:
-            found = self.table(name).agg(F.max(schemas.SPECS[name].row_id)).first()[0] or 0
+        if entry.get("id_floor") is None and self.exists(name) and self.spec(name).row_id:
+            found = self.table(name).agg(F.max(self.spec(name).row_id)).first()[0] or 0
             entry["id_floor"] = found
             return found
         return entry.get("id_floor") or 0
@@ -124,7 +139,7 @@ class Warehouse:
 
     # -- reads -------------------------------------------------------------
     def _stored_schema(self, name: str) -> T.StructType:
-        spec = schemas.SPECS[name]
+        spec = self.spec(name)
         if spec.partition_by_month:
             return T.StructType(spec.schema.fields + [T.StructField(PARTITION, T.DateType(), True)])
         return spec.schema
@@ -135,7 +150,7 @@ class Warehouse:
         The month list becomes a filter on the partition column, so only the
         listed partitions' files are read.
         """
-        spec = schemas.SPECS[name]
+        spec = self.spec(name)
         df = self.spark.read.schema(self._stored_schema(name)).parquet(self.location(name))
         if months is not None and spec.partition_by_month:
             cond = months_filter(months)
@@ -147,7 +162,7 @@ class Warehouse:
         return f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
 
     def _prepare(self, name: str, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-        spec = schemas.SPECS[name]
+        spec = self.spec(name)
         # Columns a batch leaves out are stored as NULL.
         out = df.select(
             *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -161,7 +176,7 @@ class Warehouse:
     def _write_new(self, name: str, df: DataFrame) -> str:
         loc = self._new_location(name)
         writer = self._prepare(name, df).write.mode("overwrite")
-        if schemas.SPECS[name].partition_by_month:
+        if self.spec(name).partition_by_month:
             writer = writer.partitionBy(PARTITION)
         writer.parquet(loc)
         return loc
@@ -170,7 +185,7 @@ class Warehouse:
         """Create an empty table if absent; returns whether it was created."""
         if self.exists(name):
             return False
-        empty = self.spark.createDataFrame([], schemas.SPECS[name].schema)
+        empty = self.spark.createDataFrame([], self.spec(name).schema)
         self._log([{"table_name": name, "location": self._write_new(name, empty)}])
         return True
 
@@ -201,7 +216,7 @@ class Warehouse:
         """
         path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         writer = self._prepare(name, df, keep).write.mode("overwrite")
-        if schemas.SPECS[name].partition_by_month:
+        if self.spec(name).partition_by_month:
             writer = writer.partitionBy(PARTITION)
         writer.parquet(path)
         return path
@@ -211,7 +226,7 @@ class Warehouse:
 
         Idempotent: publishing the same staged folder twice gives the same table.
         """
-        spec = schemas.SPECS[name]
+        spec = self.spec(name)
         stored = self._stored_schema(name)
         data = self.spark.read.parquet(staged).select(*stored.fieldNames())
         writer = data.write.mode("overwrite")
@@ -226,14 +241,14 @@ class Warehouse:
     def read_staged(self, name: str, staged: str) -> DataFrame:
         """Rows of a staged folder, with any extra columns, without the partition column."""
         df = self.spark.read.parquet(staged)
-        return df.drop(PARTITION) if schemas.SPECS[name].partition_by_month else df
+        return df.drop(PARTITION) if self.spec(name).partition_by_month else df
 
     def overwrite_months(self, name: str, rows: DataFrame) -> None:
         """Replace the months present in ``rows`` by exactly ``rows``."""
         self.publish(name, self.stage(name, rows))
 
     def append(self, name: str, df: DataFrame) -> None:
-        spec = schemas.SPECS[name]
+        spec = self.spec(name)
         writer = self._prepare(name, df).write.mode("append")
         if spec.partition_by_month:
             writer = writer.partitionBy(PARTITION)

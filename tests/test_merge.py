@@ -173,3 +173,15 @@ def test_null_keys_match_mode(spark):
     assert len(nulls) == 1 and nulls[0]["was_updated"] and nulls[0]["id"] == 100
     distinct = upsert(once, _batch(spark, loose), SPEC, LOAD_TS, 200)
     assert distinct.count() == 4
+
+
+def test_create_table_from_column_map(warehouse):
+    wh = warehouse
+    assert wh.create_table("campaign_notes", {"campaign_id": "bigint", "note": "string"})
+    assert not wh.create_table("campaign_notes", {"campaign_id": "bigint", "note": "string"})
+    wh.append("campaign_notes", wh.spark.createDataFrame([(1, "pause")], "campaign_id bigint, note string"))
+    assert [tuple(r) for r in wh.table("campaign_notes").collect()] == [(1, "pause")]
+    # a later run (a new Warehouse object) finds the table and its columns from the files
+    again = Warehouse(wh.spark, wh.root)
+    assert again.table("campaign_notes").columns == ["campaign_id", "note"]
+    assert again.drop("campaign_notes") and not again.exists("campaign_notes")
