@@ -122,7 +122,7 @@ def test_delete_campaign_nulls_references(warehouse):
     assert wh.id_floor("campaigns") == 2
 
 
-def test_writer_contract(warehouse):
+def test_writer_rules(warehouse):
     from cohortmart.operators.validate import ConstraintViolation
     from cohortmart.operators.writer import write_table
 
