@@ -14,17 +14,18 @@ def tables(spark: SparkSession, folder: str) -> ParquetTables:
     return ParquetTables(spark, folder)
 
 
-def decoded(spark: SparkSession, folder: str, keep_record: bool = False) -> DataFrame:
+def decoded(spark: SparkSession, folder: str, keep_record: bool = False, lod: str | None = None) -> DataFrame:
     """The landed records decoded once and written as a typed Parquet table, read back.
 
     Writing the decoded rows is what keeps later filters from being pushed
     back into (and repeating) the JSON decoding, and lets every later step
     read only the columns it needs. The raw record text is kept only when
-    asked for (dead letters need it; nothing else does).
+    asked for (dead letters need it; nothing else does). ``lod`` keeps only
+    one grain's records.
     """
     t = tables(spark, folder)
     path = f"{new_work_dir(spark, 'decoded')}/records"
-    rows = decode_records(t.table("report_records"), t.table("report_requests"))
+    rows = decode_records(t.table("report_records"), t.table("report_requests"), lod)
     if not keep_record:
         rows = rows.drop("record")
     rows.write.mode("overwrite").parquet(path)

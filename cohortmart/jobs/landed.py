@@ -31,24 +31,25 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return batches.performance_batch(decoded(spark, folder), "c")
+    return batches.performance_batch(decoded(spark, folder, lod="c"), "c")
 
 
 def build_campaign_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return batches.cohort_batch(decoded(spark, folder), "c")
+    return batches.cohort_batch(decoded(spark, folder, lod="c"), "c")
 
 
 def build_ad_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return batches.performance_batch(decoded(spark, folder), "a")
+    return batches.performance_batch(decoded(spark, folder, lod="a"), "a")
 
 
 def build_ad_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return batches.cohort_batch(decoded(spark, folder), "a")
+    return batches.cohort_batch(decoded(spark, folder, lod="a"), "a")
 
 
 def _dimension_job(spark, folder, dim_name, id_col, name_col, seen_col) -> DataFrame:
     wh = warehouse_from(spark, folder, f"{dim_name}-dimension", [dim_name])
-    names = decoded(spark, folder).select(F.col(seen_col).alias("name"))
+    rows = decoded(spark, folder, lod="a") if seen_col == "seen_ad" else decoded(spark, folder)
+    names = rows.select(F.col(seen_col).alias("name"))
     registered = wh.materialize(
         dimensions.register(wh.table(dim_name), names, id_col, name_col, wh.id_floor(dim_name)), dim_name
     )

@@ -38,7 +38,9 @@ def _load_job(spark, folder, steps, purpose):
     names += [spec.name for lod in sorted(lods) for spec in schemas.GRAIN_FACTS[lod]]
     wh = warehouse_from(spark, folder, purpose, names)
     t = tables(spark, folder)
-    result = loads.load(wh, decoded(spark, folder), t.table("report_requests"), steps)
+    lods = {lod for _, lod, _ in steps}
+    rows = decoded(spark, folder, lod=next(iter(lods)) if len(lods) == 1 else None)
+    result = loads.load(wh, rows, t.table("report_requests"), steps)
     return wh, result
 
 
@@ -118,7 +120,7 @@ def upsert_fact(spark: SparkSession, folder: str, lod: str, cohort: bool) -> tup
     """Merge the landed batch of one fact table; returns the warehouse and the table after the merge."""
     spec = schemas.GRAIN_FACTS[lod][1 if cohort else 0]
     wh = warehouse_from(spark, folder, f"upsert-{spec.name}", [spec.name, "campaigns", "ads"])
-    rows = decoded(spark, folder)
+    rows = decoded(spark, folder, lod=lod)
     batch = batches.cohort_batch(rows, lod) if cohort else batches.performance_batch(rows, lod)
     mapped, dims = _registered_batch(wh, batch, lod)
     broken = check_batch(mapped, spec, dims)
@@ -148,7 +150,7 @@ def append_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
     """All-or-nothing append of the landed campaign performance batch; returns the violations found."""
     spec = schemas.FACT_CAMPAIGN_PERFORMANCE
     wh = warehouse_from(spark, folder, "append-performance", [spec.name, "campaigns"])
-    batch = batches.performance_batch(decoded(spark, folder), "c")
+    batch = batches.performance_batch(decoded(spark, folder, lod="c"), "c")
     camps = wh.table("campaigns")
     mapped = wh.materialize(
         batch.join(camps.select(F.col("campaign_name").alias("campaign"), "campaign_id"), "campaign", "left"),
@@ -181,7 +183,7 @@ def replace_campaign_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the landed campaign cohort batch, then replace the whole table with it."""
     spec = schemas.FACT_CAMPAIGN_METRICS
     wh = warehouse_from(spark, folder, "replace-metrics", [spec.name, "campaigns"])
-    batch = batches.cohort_batch(decoded(spark, folder), "c")
+    batch = batches.cohort_batch(decoded(spark, folder, lod="c"), "c")
     mapped, dims = _registered_batch(wh, batch, "c")
     mapped = wh.materialize(mapped, "replace-batch")
     broken = check_batch(mapped, spec, dims)
@@ -328,7 +330,9 @@ def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
         wh.table("fact_campaign_performance"), wh.table("fact_campaign_metrics"), wh.table("campaigns")
     )
     before.write.mode("overwrite").partitionBy("month").parquet(report_path)
-    result = loads.load(wh, decoded(spark, folder), tables(spark, folder).table("report_requests"), CAMPAIGN_STEPS)
+    result = loads.load(
+        wh, decoded(spark, folder, lod="c"), tables(spark, folder).table("report_requests"), CAMPAIGN_STEPS
+    )
     months = set()
     for name, path in result.staged:
         if name in ("fact_campaign_performance", "fact_campaign_metrics"):

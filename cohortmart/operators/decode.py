@@ -90,7 +90,7 @@ _TEXT_FIELDS = [(name, path) for name, path, _ in _PERFORMANCE_FIELDS + _COHORT_
 _CONVERTERS = {name: conv for name, _, conv in _PERFORMANCE_FIELDS + _COHORT_FIELDS}
 
 
-def decode_records(records: DataFrame, requests: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, requests: DataFrame, lod: str | None = None) -> DataFrame:
     """Typed rows of the landed records, with request context and flags.
 
     Besides the published columns the result keeps ``source_date``, the raw
@@ -100,9 +100,15 @@ def decode_records(records: DataFrame, requests: DataFrame) -> DataFrame:
     rejected for another reason).
 
     Each stage below is a projection over the previous one, so every JSON
-    field is extracted from the variant once and converted once.
+    field is extracted from the variant once and converted once. With
+    ``lod`` only records of responses at that grain are decoded (the grain
+    comes from the request, so the filter runs before any parsing).
     """
-    base = spread(records).join(request_context(requests), "response_id", "left")
+    context = request_context(requests)
+    if lod is None:
+        base = spread(records).join(context, "response_id", "left")
+    else:
+        base = spread(records).join(context.filter(F.col("lod") == lod), "response_id", "inner")
     ctx = [c for c in base.columns if c != "record"]
 
     # 1. Parse once.
