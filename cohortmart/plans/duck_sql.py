@@ -13,9 +13,10 @@ def ratio(a: str, b: str, places: int) -> str:
     big_a = f"CAST(({a}) * 1000000 AS HUGEINT)"
     big_b = f"CAST(({b}) * 1000000 AS HUGEINT)"
     q = f"((2 * {10 ** places} * abs({big_a}) + abs({big_b})) // (2 * abs({big_b})))"
+    unit = f"CAST(1e-{places} AS DECIMAL({places + 1},{places}))" if places else "1"
     return (
         f"(CASE WHEN {big_b} = 0 THEN NULL ELSE "
-        f"sign({big_a}) * sign({big_b}) * {q} / {10 ** places}.0 END)"
+        f"CAST(CAST(sign({big_a}) * sign({big_b}) * {q} AS DECIMAL(38,0)) * {unit} AS DECIMAL(38,{places})) END)"
     )
 
 
