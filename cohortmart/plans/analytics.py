@@ -339,16 +339,40 @@ def active_campaigns_daily(perf: DataFrame, ad_perf: DataFrame) -> DataFrame:
     )
 
 
-def spend_share_pareto(perf: DataFrame, share: float = 0.8) -> DataFrame:
-    """Per month, the smallest set of top-spending campaigns reaching ``share`` of the month's spend."""
-    spend = campaign_month_spend(perf).filter(F.col("spend") > 0)
-    order = Window.partitionBy("month").orderBy(F.col("spend").desc(), F.col("campaign_id").asc())
-    running = F.sum("spend").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("spend").over(Window.partitionBy("month"))
-    ranked = spend.select(
-        "month", "campaign_id", "spend",
-        F.row_number().over(order).alias("spend_position"),
-        running.alias("_run"), total.alias("_total"),
+def spend_share_pareto(perf: DataFrame, share: float = 0.8, buckets: int = 64) -> DataFrame:
+    """Per month, the smallest set of top-spending campaigns reaching ``share`` of the month's spend.
+
+    The running share needs every campaign of a month in spend order. It is
+    computed as a distributed prefix sum: each month's campaigns are split
+    into spend ranges (bounds from approximate quantiles; equal spends always
+    share a range), running sums are taken inside each range, and each range
+    is shifted by the total of the ranges above it (a table of months x
+    ``buckets`` rows). The result is exact; no window holds a whole month.
+    """
+    spend = campaign_month_spend(perf).filter(F.col("spend") > 0).select("month", "campaign_id", "spend")
+    qs = [i / buckets for i in range(1, buckets)]
+    bound_list = F.percentile_approx("spend", qs, 1000) if qs else F.array().cast("array<decimal(38,6)>")
+    bounds = spend.groupBy("month").agg(bound_list.alias("_bounds"), F.sum("spend").alias("_total"))
+    ranged = spend.join(bounds, "month").withColumn(
+        "_range", F.size(F.filter("_bounds", lambda x: x < F.col("spend")))
+    )
+    inside = Window.partitionBy("month", "_range").orderBy(F.col("spend").desc(), F.col("campaign_id").asc())
+    local = ranged.select(
+        "month", "campaign_id", "spend", "_range", "_total",
+        F.sum("spend").over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias("_run_in"),
+        F.row_number().over(inside).alias("_pos_in"),
+    )
+    per_range = local.groupBy("month", "_range").agg(F.sum("spend").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy("month").orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(
+        "month", "_range",
+        F.coalesce(F.sum("_s").over(above), F.lit(0)).alias("_s_above"),
+        F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_n_above"),
+    )
+    ranked = local.join(offsets, ["month", "_range"]).select(
+        "month", "campaign_id", "spend", "_total",
+        (F.col("_s_above") + F.col("_run_in")).alias("_run"),
+        (F.col("_n_above") + F.col("_pos_in")).alias("spend_position"),
     )
     before = F.col("_run") - F.col("spend")
     return ranked.filter(before < F.col("_total") * F.lit(share).cast("decimal(3,2)")).select(

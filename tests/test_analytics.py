@@ -28,3 +28,30 @@ def test_top_k_keeps_ties_at_the_cut(spark, buckets):
         if rank <= 10:
             expected.add((i + 1, rank))
     assert got == expected and len(got) == 12
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 64])
+def test_pareto_matches_brute_force(spark, buckets):
+    # made-up spends with ties, two months
+    ts = datetime(2024, 11, 1)
+    rows, spends = [], {}
+    for m in (9, 10):
+        for i in range(40):
+            s = D((i * 7919 % 50) + 1) * (2 if m == 10 else 1)
+            rows.append((len(rows), i + 1, date(2024, m, 1 + i % 28), s, None, None, None, None, None, None, ts))
+            spends.setdefault(m, {})[i + 1] = s
+    perf = spark.createDataFrame(rows, schemas.FACT_CAMPAIGN_PERFORMANCE.schema)
+    got = {(r["month"].month, r["campaign_id"]): (r["spend_position"], r["cum_share"])
+           for r in analytics.spend_share_pareto(perf, buckets=buckets).collect()}
+    expected = {}
+    for m, by_c in spends.items():
+        order = sorted(by_c.items(), key=lambda kv: (-kv[1], kv[0]))
+        total = sum(by_c.values())
+        run = D(0)
+        for pos, (c, s) in enumerate(order, start=1):
+            if run < D("0.8") * total:
+                expected[(m, c)] = (pos, float(run + s) / float(total))
+            run += s
+    assert got.keys() == expected.keys()
+    for k in expected:
+        assert got[k][0] == expected[k][0] and abs(got[k][1] - expected[k][1]) < 1e-12
