@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
 from ..functions.money import double_ratio, effective_spend, exact_ratio
+from ..operators.topk import top_k
 from ..schemas import LIFEDAYS
 from . import duck_sql
 from .kpi_report import cohort_totals_wide, performance_totals
@@ -168,26 +169,12 @@ def campaign_month_spend(perf: DataFrame) -> DataFrame:
 def top_campaigns_by_spend(perf: DataFrame, campaigns: DataFrame, top: int = 10, buckets: int = 64) -> DataFrame:
     """Per month, the campaigns ranked within the top ``top`` by spend (ties kept), with their share.
 
-    Exact two-phase top-k: campaigns are first ranked inside (month, hash
-    bucket) groups and only those ranked <= ``top`` there are kept - a
-    campaign with fewer than ``top`` campaigns above it overall has fewer
-    than ``top`` above it in its bucket, so no winner is lost - and only
-    these candidates are ranked per month. Month totals come from a plain
-    aggregate. No window ever holds all campaigns of a month.
+    Exact two-phase top-k (``operators.topk``), so no window holds all
+    campaigns of a month; month totals come from a plain aggregate.
     """
     spend = campaign_month_spend(perf).filter(F.col("spend").isNotNull())
     totals = spend.groupBy("month").agg(F.sum("spend").alias("_total"))
-    bucket = F.pmod(F.xxhash64("campaign_id"), F.lit(buckets))
-    in_bucket = Window.partitionBy("month", "_bucket").orderBy(F.col("spend").desc())
-    candidates = (
-        spend.withColumn("_bucket", bucket)
-        .withColumn("_r", F.rank().over(in_bucket))
-        .filter(F.col("_r") <= top)
-        .drop("_bucket", "_r")
-    )
-    ranked = candidates.withColumn(
-        "spend_rank", F.rank().over(Window.partitionBy("month").orderBy(F.col("spend").desc()))
-    ).filter(F.col("spend_rank") <= top)
+    ranked = top_k(spend, ["month"], "spend", top, "campaign_id", "spend_rank", buckets)
     return (
         ranked.join(totals, "month")
         .join(campaigns.select("campaign_id", "campaign_name"), "campaign_id", "left")
@@ -214,9 +201,7 @@ def top_ads_by_roas(ad_perf: DataFrame, ad_cohort: DataFrame, ads: DataFrame, to
         .filter((F.col("spend") >= min_spend) & F.col("revenue_d7").isNotNull())
         .withColumn("roas_d7", exact_ratio("revenue_d7", "spend", 4))
     )
-    ranked = scored.withColumn(
-        "roas_rank", F.rank().over(Window.partitionBy("campaign_id").orderBy(F.col("roas_d7").desc_nulls_last()))
-    ).filter(F.col("roas_rank") <= top)
+    ranked = top_k(scored, ["campaign_id"], "roas_d7", top, "ad_id", "roas_rank")
     return ranked.join(ads.select("ad_id", "ad_name"), "ad_id", "left").select(
         "campaign_id", F.col("roas_rank").cast("int").alias("roas_rank"), "ad_id", "ad_name",
         F.col("spend").cast("decimal(38,6)").alias("spend"),
