@@ -83,3 +83,98 @@ def test_campaign_load_matches_simulation(spark, sf01):
     ccols = ["campaign", "execution_date", "lifeday", *COHORT]
     assert bag(_named(wh.table("fact_campaign_performance"), after), pcols) == bag(perf, pcols)
     assert bag(_named(wh.table("fact_campaign_metrics"), after), ccols) == bag(cohort, ccols)
+
+
+def simulate_backfill(rows, requests, facts):
+    """Both grains, steps in backfill order; facts: name -> list of stored rows keyed by names.
+
+    Returns per-period status {period: (failed_step, rows written per fact step)} and the facts.
+    """
+    steps = [("ad_performance", "a", False), ("ad_metrics", "a", True),
+             ("campaign_performance", "c", False), ("campaign_metrics", "c", True)]
+    table = {"ad_performance": "fact_campaign_ad_performance", "ad_metrics": "fact_campaign_ad_metrics",
+             "campaign_performance": "fact_campaign_performance", "campaign_metrics": "fact_campaign_metrics"}
+    order = {}
+    for r in requests:
+        k = (r["source_date"], r["period_from"], r["period_to"])
+        order[k] = min(order.get(k, r["requested_at"]), r["requested_at"])
+    periods = sorted(order, key=lambda k: (order[k], k))
+    by_period = {}
+    for r in rows:
+        by_period.setdefault((r["source_date"], str(r["period_from"]), str(r["period_to"])), []).append(r)
+    index = {}
+    for name, (lod, cohort) in {s: (l, c) for s, l, c in steps}.items():
+        keys = ["campaign"] + (["ad"] if lod == "a" else []) + ["execution_date"] + (["lifeday"] if cohort else [])
+        index[name] = (keys, {tuple(r[k] for k in keys): r for r in facts[table[name]]
+                              if all(r[k] is not None for k in keys)})
+    status = {}
+    for k in periods:
+        batch = sorted(by_period.get(k, []), key=lambda r: (r["requested_at"], r["pos"], r["response_id"]))
+        written = {}
+        failed = None
+        for name, lod, cohort in steps:
+            ok = [r for r in batch if r["reject_reason"] is None and r["lod"] == lod and (r["has_cohort"] or not cohort)]
+            if any(r["bad_value"] or (cohort and r["lifeday"] is not None and r["lifeday"] not in (1, 3, 7, 14))
+                   for r in ok):
+                failed = name
+                break
+            keys, idx = index[name]
+            cols = COHORT if cohort else PERF
+            touched, loose = set(), 0
+            for r in ok:
+                row = {**{c: r[c] for c in keys}, **{m: r[m] for m in cols}}
+                key = tuple(row[c] for c in keys)
+                if None in key:
+                    facts[table[name]].append(row)
+                    loose += 1
+                elif key in idx:
+                    idx[key].update(row)
+                    touched.add(key)
+                else:
+                    facts[table[name]].append(row)
+                    idx[key] = row
+                    touched.add(key)
+            written[name] = len(touched) + loose
+        status[k] = (failed, tuple(written.get(n, 0) for n, _, _ in steps))
+    return status, facts
+
+
+def test_backfill_matches_simulation(spark, sf01):
+    t = ParquetTables(spark, sf01)
+    camps = {r["campaign_id"]: r["campaign_name"] for r in t.table("campaigns").collect()}
+    ads = {r["ad_id"]: r["ad_name"] for r in t.table("ads").collect()}
+
+    def named(df):
+        out = []
+        for r in df.collect():
+            d = r.asDict()
+            d["campaign"] = camps_now.get(d.pop("campaign_id"))
+            if "ad_id" in d:
+                d["ad"] = ads_now.get(d.pop("ad_id"))
+            d.pop("id"), d.pop("processing_timestamp")
+            out.append(d)
+        return out
+
+    camps_now, ads_now = camps, ads
+    facts = {n: named(t.table(n)) for n in ("fact_campaign_performance", "fact_campaign_ad_performance",
+                                            "fact_campaign_metrics", "fact_campaign_ad_metrics")}
+    rows = decoded(spark, sf01).collect()
+    status, facts = simulate_backfill(rows, t.table("report_requests").collect(), facts)
+
+    got = {(r["source_date"], str(r["period_from"]), str(r["period_to"])): (
+        r["failed_step"], (r["ad_performance_rows"], r["ad_metrics_rows"],
+                           r["campaign_performance_rows"], r["campaign_metrics_rows"]))
+        for r in load_jobs.backfill_run(spark, sf01).collect()}
+    assert got == status
+
+    from cohortmart.jobs.common import warehouse_from
+    from cohortmart.plans import backfill as backfill_plan
+
+    wh = warehouse_from(spark, sf01, "backfill-check")
+    backfill_plan.backfill(wh, decoded(spark, sf01), t.table("report_requests"))
+    camps_now = {r["campaign_id"]: r["campaign_name"] for r in wh.table("campaigns").collect()}
+    ads_now = {r["ad_id"]: r["ad_name"] for r in wh.table("ads").collect()}
+    for name, rows_expected in facts.items():
+        cols = sorted(rows_expected[0])
+        assert Counter(tuple(r[c] for c in cols) for r in named(wh.table(name))) == Counter(
+            tuple(r[c] for c in cols) for r in rows_expected), name
