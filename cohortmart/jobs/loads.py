@@ -152,10 +152,7 @@ def append_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_from(spark, folder, "append-performance", [spec.name, "campaigns"])
     batch = batches.performance_batch(decoded(spark, folder, lod="c"), "c")
     camps = wh.table("campaigns")
-    mapped = wh.materialize(
-        batch.join(camps.select(F.col("campaign_name").alias("campaign"), "campaign_id"), "campaign", "left"),
-        "append-batch",
-    )
+    mapped = wh.materialize(loads._map_ids(batch, "c", camps, None), "append-batch")
     keys = list(spec.natural_key)
     complete = key_complete(keys)
     months = touched_months(mapped)

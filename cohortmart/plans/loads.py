@@ -27,6 +27,7 @@ from .. import schemas
 from ..operators import dimensions
 from ..operators.decode import is_valid_lifeday, not_rejected
 from ..operators.latest import key_complete, latest_per_key
+from ..operators.lookup import lookup_ids
 from ..operators.merge import touched_months, upsert
 from ..session import run_concurrently
 from ..sources.warehouse import Warehouse
@@ -100,11 +101,11 @@ class LoadResult:
 
 
 def _map_ids(batch: DataFrame, lod: str, campaigns: DataFrame, ads: DataFrame | None) -> DataFrame:
-    out = batch.join(
-        campaigns.select(F.col("campaign_name").alias("campaign"), "campaign_id"), "campaign", "left"
-    )
+    """Names to surrogate ids; salted so that a hot campaign name does not land in one task."""
+    salt = ["response_id", "pos"] if {"response_id", "pos"} <= set(batch.columns) else list(batch.columns)
+    out = lookup_ids(batch, "campaign", campaigns, "campaign_name", "campaign_id", salt)
     if lod == "a":
-        out = out.join(ads.select(F.col("ad_name").alias("ad"), "ad_id"), "ad", "left")
+        out = lookup_ids(out, "ad", ads, "ad_name", "ad_id", salt)
     return out
 
 

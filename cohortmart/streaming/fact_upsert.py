@@ -22,6 +22,7 @@ from .. import schemas
 from ..operators import dimensions
 from ..operators.decode import decode_records
 from ..operators.latest import key_complete, latest_per_key
+from ..operators.lookup import lookup_ids
 from ..operators.merge import touched_months, upsert
 from ..plans.backfill import Journal
 from ..plans.batches import PERFORMANCE_VALUES, performance_rows
@@ -62,9 +63,9 @@ def merge_micro_batch(wh: Warehouse, batch: DataFrame, requests: DataFrame, batc
 
     # 2. Last arrival per key within the batch, mapped to ids.
     latest = latest_per_key(rows, ["campaign", "execution_date"])
-    mapped = latest.join(
-        campaigns.select(F.col("campaign_name").alias("campaign"), "campaign_id"), "campaign", "left"
-    ).select("campaign_id", "execution_date", *PERFORMANCE_VALUES, *ARRIVAL)
+    mapped = lookup_ids(latest, "campaign", campaigns, "campaign_name", "campaign_id", ["response_id", "pos"]).select(
+        "campaign_id", "execution_date", *PERFORMANCE_VALUES, *ARRIVAL
+    )
     mapped = wh.materialize(mapped, f"stream-batch-{batch_id}")
     months = touched_months(mapped)
     if months:
