@@ -23,10 +23,6 @@ def week_start(d="execution_date") -> Column:
     return F.trunc(_col(d), "week")
 
 
-def month_end(d) -> Column:
-    return F.last_day(_col(d))
-
-
 def strict_date(text) -> Column:
     """Parse a ``yyyy-MM-dd`` string; anything else, or an impossible date, is NULL."""
     t = _col(text)

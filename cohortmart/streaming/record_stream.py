@@ -12,8 +12,6 @@ Readers of these tables see the union of all batch folders.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,18 +40,6 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch_id}")
 
 
-def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
-    """All batch folders of a stream-written table, without the batch column."""
-    reader = spark.read.option("basePath", table_path)
-    if schema is not None:
-        reader = reader.schema(schema.add(BATCH, "long") if BATCH not in schema.fieldNames() else schema)
-    try:
-        df = reader.parquet(f"{table_path}/{BATCH}=*")
-    except Exception:
-        return None
-    return df
-
-
 def run_until_idle(query_builder, checkpoint: str):
     """Start a stream that processes everything available now, then stops; returns the query."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -161,5 +147,3 @@ def slice_monitor_stream(
     )
     run_until_idle(builder, checkpoint)
 
-
-MicroBatchHandler = Callable[[DataFrame, int], None]
