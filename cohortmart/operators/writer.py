@@ -79,7 +79,7 @@ def write_table(
     if method == "upsert" and not upsert_on:
         raise ValueError("an upsert needs the key columns to match on (upsert_on)")
     spec = schemas.SPECS[name]
-    load_ts = load_ts or datetime.now(timezone.utc).replace(tzinfo=None)
+    load_ts = load_ts or datetime.now(timezone.utc)
     batch = wh.materialize(df, f"{name}-write")
     is_fact = spec in schemas.FACTS
 

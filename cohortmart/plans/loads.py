@@ -47,7 +47,8 @@ BACKFILL_STEPS = [
 
 
 def now_utc() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """The current instant, time-zone aware so Spark stores it the same whatever the machine's zone."""
+    return datetime.now(timezone.utc)
 
 
 def period_order(requests: DataFrame) -> DataFrame:

@@ -163,7 +163,7 @@ class ReportApiReader(DataSourceReader):
             if pause:
                 time.sleep(pause)
             for attempt in range(1, attempts + 1):
-                at = datetime.now(timezone.utc).replace(tzinfo=None)
+                at = datetime.now(timezone.utc)
                 row = (self.source_date, self.window, self.shift, s.lod, s.period_from, s.period_to,
                        s.lifedays, attempt, at)
                 try:

@@ -85,7 +85,7 @@ class Warehouse:
         """Append catalog entries in one write: they take effect together."""
         state = self.catalog()
         version = max([e["version"] for e in state.values()], default=0)
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        now = datetime.now(timezone.utc)
         rows = []
         for e in entries:
             version += 1
