@@ -9,11 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ..session import new_work_dir
 from .decontamination import find_benchmark_text
+from .html_extraction import learn_extraction, main_text
+from .language_id import language_of, learn_languages
+from .language_model import score_texts
 from .near_duplicates import near_duplicates
 from .quality_rules import apply_rules
 from .repeated_passages import remove_repeated_passages
 from .sentencepiece_lattice import SentencePiece, read_pieces
+from .token_files import read_token_files, write_token_files
+from .toxicity import learn_toxicity, toxicity
+
+
+#: The id that ends each document in token files.
+END_ID = 2
+
+
+def _remainder(n: int):
+    """A fixed, even split of documents into n parts."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +74,38 @@ def sentencepiece_ids(spark: SparkSession, folder: str, model_file: str | None =
     docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("ids", pieces.encode("text"))
     exact = pieces.decode("ids") == F.coalesce("text", F.lit(""))
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", exact.alias("exact"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn("held_out", F.coalesce(_remainder(3) == 1, F.lit(False)))
+    known = learn_languages(docs.where("NOT held_out"))
+    found = docs.select("doc_id", "held_out", language_of(spark, known, "text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    found = pages.select("page_id", "url", main_text(spark, learn_extraction(pages), "html").alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", F.coalesce(_remainder(5) == 0, F.lit(False)))
+    model = learn_toxicity(docs.where("NOT held_out"), _table(spark, folder, "labels").where(_remainder(5) != 0))
+    return docs.select("doc_id", "held_out", toxicity(spark, model, "text").alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_file_index(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write the corpus as token files and return what they hold for every document."""
+    target = new_work_dir(spark, "token-files")
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return read_token_files(write_token_files(_table(spark, folder, "documents"), target, tokenizer_file, END_ID), target)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document, learned from four fifths of them."""
+    scored = score_texts(_table(spark, folder, "documents"), _remainder(5) != 1)
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
