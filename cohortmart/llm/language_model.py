@@ -53,7 +53,7 @@ _INDEXED = "block long, doc long, learn boolean, at array<int>, hash long, n lon
 def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as places in their block's list of distinct words, and a row for each of those words."""
     task, count = TaskContext.get().partitionId() << 32, 0
-    for batch in batches:
+    for batch in _gathered(batches):
         for first, stop in blocks(text_buffers(batch["text"])[1], BLOCK_TEXT):
             part = batch.slice(first, stop - first)
             found = list(word_blocks(part["text"], lower=True))
@@ -73,6 +73,18 @@ def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count += 1
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least BLOCK_TEXT bytes, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= BLOCK_TEXT:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _rows(block: int, size: int, **columns: pa.Array) -> pa.RecordBatch:
     kinds = {"block": pa.int64(), "doc": pa.int64(), "learn": pa.bool_(), "at": pa.list_(pa.int32()), "hash": pa.int64(), "n": pa.int64()}
     columns["block"] = pa.array(np.full(size, block))

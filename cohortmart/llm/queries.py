@@ -18,6 +18,7 @@ from .near_duplicates import near_duplicates
 from .quality_rules import apply_rules
 from .repeated_passages import remove_repeated_passages
 from .sentencepiece_lattice import SentencePiece, read_pieces
+from .staging import text_batches
 from .token_files import read_token_files, write_token_files
 from .toxicity import learn_toxicity, toxicity
 
@@ -32,7 +33,7 @@ def _remainder(n: int):
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return text_batches(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

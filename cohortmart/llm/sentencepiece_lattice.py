@@ -27,7 +27,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from .words import mix, powers
+from .words import blocks, mix, powers, text_buffers
 
 SPACE = "▁"
 #: Stands for that mark where a text itself holds it; no text can hold half a surrogate pair.
@@ -35,8 +35,10 @@ _LITERAL = "\ud800"
 #: Cost of a character that only byte pieces can spell, beyond the least likely piece.
 UNKNOWN_COST = 10.0
 #: Words whose pieces a Python worker remembers.
-CACHED_WORDS = 1_000_000
-WORDS_AT_ONCE = 10_000
+CACHED_WORDS = 400_000
+#: Words in one lattice, and bytes of text split into words at a time, about.
+WORDS_AT_ONCE = 5_000
+TEXT_AT_ONCE = 1 << 20
 
 
 class Pieces(NamedTuple):
@@ -146,7 +148,7 @@ class SentencePiece:
         return _decode_with(self._pieces)(ids)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _prepared(shared: Broadcast) -> tuple[dict, dict[str, bytes]]:
     """The join tables, and the pieces of words seen by this worker."""
     return _by_length(shared.value), {}
@@ -156,15 +158,17 @@ def _encode_with(shared: Broadcast):
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         tables, known = _prepared(shared)
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        lines = [text.split(" ") if text else [] for text in texts.to_pylist()]
-        new = list({w for words in lines for w in words if w not in known})
-        for i in range(0, len(new), WORDS_AT_ONCE):
-            part = new[i : i + WORDS_AT_ONCE]
-            found = segment([SPACE + w.replace(SPACE, _LITERAL) for w in part], shared.value, tables)
-            known.update((w, ids.tobytes()) for w, ids in zip(part, found, strict=True))
-        out = [b"".join([known[w] for w in words]) for words in lines]
+        out = []
+        for first, stop in blocks(text_buffers(texts)[1], TEXT_AT_ONCE):
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            lines = [text.split(" ") if text else [] for text in texts.slice(first, stop - first).to_pylist()]
+            new = list({w for words in lines for w in words if w not in known})
+            for i in range(0, len(new), WORDS_AT_ONCE):
+                part = new[i : i + WORDS_AT_ONCE]
+                found = segment([SPACE + w.replace(SPACE, _LITERAL) for w in part], shared.value, tables)
+                known.update((w, ids.tobytes()) for w, ids in zip(part, found, strict=True))
+            out += [b"".join([known[w] for w in words]) for words in lines]
         ends = np.append(0, np.cumsum([len(x) // 4 for x in out])).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), np.int32)))
 

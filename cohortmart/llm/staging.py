@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared work folder."""
+"""How texts reach Python workers, and intermediate tables in the shared work folder."""
 
 from __future__ import annotations
 
@@ -8,6 +8,15 @@ from ..session import new_work_dir
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Rows of text that a Python worker gets at once; the usual 10,000 take hundreds of megabytes with their copies.
+TEXT_ROWS = 1000
+
+
+def text_batches(docs: DataFrame) -> DataFrame:
+    """`docs`, after telling its session to hand texts to Python in batches of TEXT_ROWS."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+    return docs
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` as Parquet to a new shared folder and read it back.
