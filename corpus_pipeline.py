@@ -16,36 +16,36 @@ from cohortmart.llm.near_duplicates import near_duplicates
 from cohortmart.llm.quality_rules import apply_rules
 from cohortmart.llm.repeated_passages import remove_repeated_passages
 from cohortmart.llm.sentencepiece_lattice import SentencePiece, read_pieces
-from cohortmart.llm.staging import staged
+from cohortmart.llm.staging import staged, text_batches
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return apply_rules(docs).where("kept").select(docs.columns)
+    return apply_rules(text_batches(docs)).where("kept").select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one row of each id; rows without an id stay."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    dropped = near_duplicates(text_batches(docs)).where("NOT kept").select("doc_id").distinct()
     left = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return left.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds; drop documents of which no word is left."""
-    cut = remove_repeated_passages(docs).where("n_words > n_removed")
+    cut = remove_repeated_passages(text_batches(docs)).where("n_words > n_removed")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are contaminated with benchmark items."""
-    return find_benchmark_text(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("NOT contaminated").select(docs.columns)
+    return find_benchmark_text(text_batches(docs), spark.read.parquet(f"{folder}/benchmark.parquet")).where("NOT contaminated").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the piece ids of each text."""
     pieces = SentencePiece(spark, read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
-    return docs.withColumn("piece_ids", pieces.encode("text"))
+    return text_batches(docs).withColumn("piece_ids", pieces.encode("text"))
 
 
 STAGES = [
