@@ -35,7 +35,7 @@ _LITERAL = "\ud800"
 #: Cost of a character that only byte pieces can spell, beyond the least likely piece.
 UNKNOWN_COST = 10.0
 #: Words whose pieces a Python worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 #: Words in one lattice, and bytes of text split into words at a time, about.
 WORDS_AT_ONCE = 5_000
 TEXT_AT_ONCE = 1 << 20
