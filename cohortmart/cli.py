@@ -55,6 +55,13 @@ def run_backfill(spark, wh: Warehouse, records, requests, source_date=None, wind
     return backfill_plan.backfill(wh, decoded, requests)
 
 
+def _print(df) -> None:
+    """Every row as tab-separated text, a partition at a time."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*("" if v is None else v for v in row), sep="\t")
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="cohortmart")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -79,9 +86,9 @@ def main(argv=None) -> None:
     apply_recommended_conf(spark)
     if args.command == "report":
         wh = Warehouse(spark, args.warehouse)
-        kpi_report.monthly_campaign_metrics(
+        _print(kpi_report.monthly_campaign_metrics(
             wh.table("fact_campaign_performance"), wh.table("fact_campaign_metrics"), wh.table("campaigns")
-        ).show(1000, truncate=False)
+        ))
         return
     wh = _warehouse(spark, args.warehouse, args.seed)
     if args.command == "fetch":
@@ -99,7 +106,7 @@ def main(argv=None) -> None:
             spark, wh, landed.table("report_records"), landed.table("report_requests"),
             args.source_date, args.window, args.shift,
         )
-    status.orderBy("source_date", "period_from").show(1000, truncate=False)
+    _print(status.orderBy("source_date", "period_from"))
 
 
 if __name__ == "__main__":

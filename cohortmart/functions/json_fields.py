@@ -51,7 +51,8 @@ def to_money(t: Column) -> Column:
 
 
 def to_double(t: Column) -> Column:
-    return t.try_cast("double")
+    """DOUBLE; NULL if not a decimal number (a cast alone takes "1.5d", "NaN" and "Infinity" too)."""
+    return F.when(t.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), t.try_cast("double"))
 
 
 def to_whole(t: Column, dtype: str = "bigint") -> Column:

@@ -68,8 +68,10 @@ def campaign_period_summary(
         first_day, last_day,
     )
     path = f"{new_work_dir(spark, 'period-summary')}/campaign_period_summary.csv"
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema(df.schema).option("header", True).csv(path)
+    # Names keep their outer spaces, quotes and line breaks.
+    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.options(**exact).csv(path)
+    return spark.read.schema(df.schema).options(**exact, multiLine=True).csv(path)
 
 
 def cohort_payback(spark: SparkSession, folder: str) -> DataFrame:

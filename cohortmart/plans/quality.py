@@ -151,8 +151,8 @@ def null_key_inflation(tables: dict[str, DataFrame]) -> DataFrame:
 
 def unused_dimension_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Campaigns and ads that no fact row references."""
-    used_campaigns = _union([tables[s.name].select("campaign_id") for s in schemas.FACTS])
-    used_ads = _union([tables[s.name].select("ad_id") for s in schemas.FACTS if "ad_id" in s.columns])
+    used_campaigns = _union([tables[s.name].select("campaign_id") for s in schemas.FACTS]).distinct()
+    used_ads = _union([tables[s.name].select("ad_id") for s in schemas.FACTS if "ad_id" in s.columns]).distinct()
     camps = tables["campaigns"].join(used_campaigns, "campaign_id", "left_anti").select(
         F.lit("campaign").alias("dimension"), F.col("campaign_id").alias("id"), F.col("campaign_name").alias("name")
     )

@@ -195,13 +195,14 @@ def register(spark) -> None:
 def land_responses(attempts: DataFrame, first_response_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """(request log, records) from scanned attempts (already written once; see ``fetch_and_land``).
 
-    A 200 response whose body is not a JSON array counts as a failed
+    A body is cut into its elements' texts without reading these, so an odd
+    record costs no other. A 200 response whose body is not a JSON array counts as a failed
     attempt. Response ids number the attempts in request order; the
     numbering runs over the attempt log only, whose size is bounded by the
     run's slices times the retry limit, never by the report volume.
     """
     key = ["source_date", "lod", "period_from", "period_to", "lifedays", "attempt"]
-    parsed = attempts.withColumn("_arr", F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>"))
+    parsed = attempts.withColumn("_arr", F.when(F.col("body").rlike(r"^\s*\["), F.from_json("body", "array<string>")))
     ok_body = F.col("error").isNull() & F.col("_arr").isNotNull()
     parsed = parsed.withColumn(
         "error", F.when(F.col("error").isNull() & ~ok_body, F.lit("response body is not a JSON array"))
@@ -217,7 +218,7 @@ def land_responses(attempts: DataFrame, first_response_id: int = 1) -> tuple[Dat
         parsed.filter(F.col("error").isNull())
         .select(*key, F.posexplode("_arr").alias("pos", "_element"))
         .join(requests.select("response_id", *key), key)
-        .select("response_id", F.col("pos").cast("int").alias("pos"), F.to_json("_element").alias("record"))
+        .select("response_id", F.col("pos").cast("int").alias("pos"), F.coalesce("_element", F.lit("null")).alias("record"))
     )
     return requests, records
 

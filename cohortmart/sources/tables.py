@@ -8,12 +8,23 @@ Parquet scan of whatever the caller selects.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 
 
+def read_if_exists(reader, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing is stored there; any other fault is raised."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class ParquetTables:
     """Tables stored as ``<folder>/<name>.parquet``."""
 
@@ -34,11 +45,7 @@ class ParquetTables:
         return df
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except Exception:
-            return False
+        return read_if_exists(self.spark.read, self.path(name)) is not None
 
 
 def report_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions.dates import month_start
 from ..session import run_concurrently
+from .tables import read_if_exists
 
 PARTITION = "month"
 
@@ -70,11 +71,8 @@ class Warehouse:
     def catalog(self) -> dict[str, dict]:
         """Latest catalog entry per table (metadata: a handful of rows)."""
         if self._state is None:
-            try:
-                log = self.spark.read.schema(_CATALOG_SCHEMA).parquet(self._catalog_path())
-                rows = log.collect()
-            except Exception:
-                rows = []
+            log = read_if_exists(self.spark.read.schema(_CATALOG_SCHEMA), self._catalog_path())
+            rows = log.collect() if log is not None else []
             state: dict[str, dict] = {}
             for r in sorted(rows, key=lambda r: r["version"]):
                 state[r["table_name"]] = r.asDict()
@@ -90,10 +88,7 @@ class Warehouse:
         for e in entries:
             version += 1
             prev = state.get(e["table_name"], {})
-            if e.get("reset_floor") and prev.get("id_floor") is None:
-                floor = None
-            else:
-                floor = max(e.get("id_floor") or 0, prev.get("id_floor") or 0) or None
+            floor = max(e.get("id_floor") or 0, prev.get("id_floor") or 0) or None
             rows.append((e["table_name"], e.get("location"), e.get("dropped", False), floor, version, now))
         self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._catalog_path()
@@ -192,12 +187,17 @@ class Warehouse:
     def replace_many(self, tables: dict[str, DataFrame]) -> None:
         """Write new generations of several tables, then switch them in one catalog write."""
         names = list(tables)
-        locations = run_concurrently([lambda n=n: self._write_new(n, tables[n]) for n in names])
-        # The row-id high-water mark is recomputed lazily for the new data.
-        self._log([
-            {"table_name": n, "location": loc, "id_floor": None, "reset_floor": True}
-            for n, loc in zip(names, locations)
-        ])
+
+        def write(name: str) -> dict:
+            location = self._write_new(name, tables[name])
+            return {"table_name": name, "location": location, "id_floor": self._highest_id(name, location)}
+
+        self._log(run_concurrently([lambda n=n: write(n) for n in names]))
+
+    def _highest_id(self, name: str, path: str) -> int | None:
+        """The highest row id in the files of ``path``, which later writes must stay above."""
+        row_id = self.spec(name).row_id
+        return self.spark.read.parquet(path).agg(F.max(row_id)).first()[0] if row_id else None
 
     def replace(self, name: str, df: DataFrame) -> None:
         self.replace_many({name: df})
@@ -245,7 +245,9 @@ class Warehouse:
 
     def overwrite_months(self, name: str, rows: DataFrame) -> None:
         """Replace the months present in ``rows`` by exactly ``rows``."""
-        self.publish(name, self.stage(name, rows))
+        staged = self.stage(name, rows)
+        self.publish(name, staged)
+        self.raise_id_floors({name: self._highest_id(name, staged)})
 
     def append(self, name: str, df: DataFrame) -> None:
         spec = self.spec(name)
@@ -253,9 +255,8 @@ class Warehouse:
         if spec.partition_by_month:
             writer = writer.partitionBy(PARTITION)
         writer.parquet(self.location(name))
-        if spec in schemas.DIMENSIONS:
-            floor = self.table(name).agg(F.max(spec.row_id)).first()[0]
-            self._log([{"table_name": name, "location": self.location(name), "id_floor": floor}])
+        if spec.row_id:
+            self._log([{"table_name": name, "location": self.location(name), "id_floor": self._highest_id(name, self.location(name))}])
 
     # -- setup -------------------------------------------------------------
     def load_snapshot(self, source, names=None) -> None:

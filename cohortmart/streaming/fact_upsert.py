@@ -28,7 +28,7 @@ from ..plans.backfill import Journal
 from ..plans.batches import PERFORMANCE_VALUES, performance_rows
 from ..plans.loads import now_utc, publish_all
 from ..sources.warehouse import Warehouse
-from .record_stream import record_stream, run_until_idle
+from .record_stream import record_stream, run_until_idle, stream_id
 
 ARRIVAL = ["requested_at", "pos", "response_id"]
 
@@ -37,9 +37,10 @@ def _arrival_struct(prefix: str = ""):
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in ARRIVAL])
 
 
-def merge_micro_batch(wh: Warehouse, batch: DataFrame, requests: DataFrame, batch_id: int) -> None:
+def merge_micro_batch(wh: Warehouse, batch: DataFrame, requests: DataFrame, batch_id: int, stream: str) -> None:
+    """Merge one batch of ``stream`` once; other streams count their batches from 0 too."""
     journal = Journal(wh)
-    run_id = f"stream-{batch_id}"
+    run_id = f"stream-{stream}-{batch_id}"
     entries = [e for e in journal.entries() if e["run_id"] == run_id]
     if any(e["state"] == "committed" for e in entries):
         return
@@ -101,7 +102,7 @@ def stream_fact_upsert(
     wh.create(schemas.PERFORMANCE_ARRIVALS.name)
     requests = wh.materialize(requests, "requests")
     builder = record_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(
-        lambda batch, batch_id: merge_micro_batch(wh, batch, requests, batch_id)
+        lambda batch, batch_id: merge_micro_batch(wh, batch, requests, batch_id, stream_id(spark, checkpoint))
     )
     run_until_idle(builder, checkpoint)
     return wh.table(schemas.FACT_CAMPAIGN_PERFORMANCE.name)

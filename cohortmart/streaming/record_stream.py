@@ -12,6 +12,8 @@ Readers of these tables see the union of all batch folders.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from .. import schemas
 from ..operators.decode import decode_records, parsed_view, rejected, usable
 
 BATCH = "batch_id"
+STREAM = "stream_id"
 
 
 def record_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,9 +38,14 @@ def request_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Idempotent per-batch write: a replayed batch overwrites its own folder only."""
-    df.write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch_id}")
+def write_batch(df: DataFrame, table_path: str, batch_id: int, stream: str) -> None:
+    """Idempotent per-batch write: a replayed batch overwrites its own stream's folder only."""
+    df.write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch_id}/{STREAM}={stream}")
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it made this checkpoint; restarts keep it."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def run_until_idle(query_builder, checkpoint: str):
@@ -65,8 +73,8 @@ def ingest_records(
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_records(batch, requests).persist()
         try:
-            write_batch(parsed_view(decoded), parsed_path, batch_id)
-            write_batch(rejected(decoded), quarantine_path, batch_id)
+            write_batch(parsed_view(decoded), parsed_path, batch_id, stream_id(spark, checkpoint))
+            write_batch(rejected(decoded), quarantine_path, batch_id, stream_id(spark, checkpoint))
         finally:
             decoded.unpersist()
 
@@ -76,7 +84,7 @@ def ingest_records(
 
 def parsed_records(spark: SparkSession, parsed_path: str) -> DataFrame:
     df = spark.read.option("basePath", parsed_path).parquet(f"{parsed_path}/{BATCH}=*")
-    return df.drop(BATCH)
+    return df.drop(BATCH, STREAM)
 
 
 def daily_spend_stream(
@@ -106,7 +114,7 @@ def daily_spend_stream(
         F.col("_last.response_id").alias("last_response_id"), F.col("_last.pos").alias("last_pos"),
     )
     builder = out.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, changes_path, batch_id)
+        lambda df, batch_id: write_batch(df, changes_path, batch_id, stream_id(spark, checkpoint))
     )
     run_until_idle(builder, checkpoint)
 
@@ -114,7 +122,7 @@ def daily_spend_stream(
 def latest_state(spark: SparkSession, changes_path: str, keys: list[str]) -> DataFrame:
     """Current state from an update-mode change log: per key, the row emitted by the latest batch."""
     df = spark.read.option("basePath", changes_path).parquet(f"{changes_path}/{BATCH}=*")
-    values = [c for c in df.columns if c not in keys and c != BATCH]
+    values = [c for c in df.columns if c not in keys and c not in (BATCH, STREAM)]
     packed = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_s")
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col("_s")[c].alias(c) for c in values])
 
@@ -143,7 +151,7 @@ def slice_monitor_stream(
         F.col("_ok.response_id").alias("response_id"), F.col("_err.error").alias("last_error"),
     )
     builder = out.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, changes_path, batch_id)
+        lambda df, batch_id: write_batch(df, changes_path, batch_id, stream_id(spark, checkpoint))
     )
     run_until_idle(builder, checkpoint)
 
