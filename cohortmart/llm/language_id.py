@@ -28,7 +28,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 UNKNOWN = "und"
 DIMENSIONS = 512
 GRAM = 3
-SLOTS = 64
+SLOTS = 16
 
 #: Letters are numbered from 1; 0 is the space, 1 to 26 are a to z, and the others follow by hash.
 _ALPHABET = 27 + SLOTS
@@ -59,7 +59,7 @@ _TABLES: list[np.ndarray] = []
 def text_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The vector of each text, and whether it has a letter."""
     if not _TABLES:
-        _TABLES[:] = [_letter_numbers(), _gram_vectors().astype(np.float32)]
+        _TABLES[:] = [_letter_numbers(), _gram_vectors()]
     numbers, grams = _TABLES
     out, lettered = np.zeros((len(texts), DIMENSIONS), np.float32), np.zeros(len(texts), bool)
     for i, text in enumerate(texts):
@@ -73,7 +73,7 @@ def text_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
                 key = key * _ALPHABET + own[k : len(own) - GRAM + 1 + k]
             found, counts = np.unique(key, return_counts=True)
             for part in range(0, len(found), 4096):
-                out[i] += counts[part : part + 4096].astype(np.float32) @ grams[found[part : part + 4096]]
+                out[i] += counts[part : part + 4096].astype(np.float32) @ grams[found[part : part + 4096]].astype(np.float32)
     return out, lettered
 
 

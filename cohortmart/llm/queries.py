@@ -71,7 +71,7 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text again."""
-    pieces = SentencePiece(spark, read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    pieces = SentencePiece(spark, read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), cached_words=1_000_000)
     docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("ids", pieces.encode("text"))
     exact = pieces.decode("ids") == F.coalesce("text", F.lit(""))
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", exact.alias("exact"))

@@ -136,12 +136,13 @@ def segment(words: list[str], pieces: Pieces, tables: dict[int, tuple[np.ndarray
 class SentencePiece:
     """Encodes and decodes columns with the pieces of a model."""
 
-    def __init__(self, spark: SparkSession, pieces: Pieces):
+    def __init__(self, spark: SparkSession, pieces: Pieces, cached_words: int = CACHED_WORDS):
         self._pieces = spark.sparkContext.broadcast(pieces)
+        self._cached_words = cached_words
 
     def encode(self, text: Column | str) -> Column:
         """The piece ids of a text."""
-        return _encode_with(self._pieces)(text)
+        return _encode_with(self._pieces, self._cached_words)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text that piece ids spell."""
@@ -154,13 +155,13 @@ def _prepared(shared: Broadcast) -> tuple[dict, dict[str, bytes]]:
     return _by_length(shared.value), {}
 
 
-def _encode_with(shared: Broadcast):
+def _encode_with(shared: Broadcast, cached_words: int = CACHED_WORDS):
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         tables, known = _prepared(shared)
         out = []
         for first, stop in blocks(text_buffers(texts)[1], TEXT_AT_ONCE):
-            if len(known) > CACHED_WORDS:
+            if len(known) > cached_words:
                 known.clear()
             lines = [text.split(" ") if text else [] for text in texts.slice(first, stop - first).to_pylist()]
             new = list({w for words in lines for w in words if w not in known})
