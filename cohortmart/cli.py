@@ -24,7 +24,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .jobs.loads import create_star_schema
+from .jobs.loads import create_star_schema, query_warehouse
 from .operators.decode import decode_records
 from .plans import backfill as backfill_plan
 from .plans import kpi_report
@@ -80,6 +80,9 @@ def main(argv=None) -> None:
         p.add_argument("--shift", type=int, default=0)
     r = sub.add_parser("report")
     r.add_argument("--warehouse", required=True)
+    q = sub.add_parser("query")
+    q.add_argument("--warehouse", required=True)
+    q.add_argument("sql")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"cohortmart-{args.command}").getOrCreate()
@@ -90,6 +93,9 @@ def main(argv=None) -> None:
             wh.table("fact_campaign_performance"), wh.table("fact_campaign_metrics"), wh.table("campaigns")
         ))
         return
+    if args.command == "query":
+        _print(query_warehouse(spark, args.warehouse, args.sql))
+        return
     wh = _warehouse(spark, args.warehouse, args.seed)
     if args.command == "fetch":
         source_date = args.source_date or date.today()

@@ -10,6 +10,14 @@ from ..sources.tables import ParquetTables
 from ..sources.warehouse import Warehouse
 
 
+#: Setting with the number of tasks that decode records; by default, as many as read them.
+DECODE_TASKS = "spark.cohortmart.decodeTasks"
+
+
+def decode_tasks(spark: SparkSession) -> int | None:
+    return int(spark.conf.get(DECODE_TASKS, "0")) or None
+
+
 def tables(spark: SparkSession, folder: str) -> ParquetTables:
     return ParquetTables(spark, folder)
 
@@ -25,7 +33,7 @@ def decoded(spark: SparkSession, folder: str, keep_record: bool = False, lod: st
     """
     t = tables(spark, folder)
     path = f"{new_work_dir(spark, 'decoded')}/records"
-    rows = decode_records(t.table("report_records"), t.table("report_requests"), lod)
+    rows = decode_records(t.table("report_records"), t.table("report_requests"), lod, decode_tasks(spark))
     if not keep_record:
         rows = rows.drop("record")
     rows.write.mode("overwrite").parquet(path)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import decode, dimensions
-from ..plans import batches, landed
+from ..plans import batches, landed, requests_log
 from ..session import new_work_dir
+from ..sources import report_api
 from ..sources.warehouse import Warehouse
-from .common import decoded, tables, warehouse_from
+from .common import decode_tasks, decoded, tables, warehouse_from
 
 
 def parse_report_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +20,7 @@ def parse_report_records(spark: SparkSession, folder: str) -> DataFrame:
     without an intermediate copy.
     """
     t = tables(spark, folder)
-    rows = decode.decode_records(t.table("report_records"), t.table("report_requests"))
+    rows = decode.decode_records(t.table("report_records"), t.table("report_requests"), tasks=decode_tasks(spark))
     return decode.parsed_view(rows).orderBy("requested_at", "pos", "response_id")
 
 
@@ -94,3 +95,24 @@ def approx_top_campaigns_by_records(spark: SparkSession, folder: str, share: flo
     counts = wh.materialize(landed.campaign_name_counts(tables(spark, folder).table("report_records")), "counts")
     total = counts.agg(F.sum("count_estimate")).first()[0] or 0
     return landed.heavy_hitters(counts, total, share)
+
+
+def performance_history(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.performance_history(decoded(spark, folder))
+
+
+def report_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch every expected slice again from the stored responses; returns the records as landed.
+
+    The request log and the slices that never succeeded are written beside them.
+    """
+    t = tables(spark, folder)
+    wh = Warehouse(spark, new_work_dir(spark, "report-scan"))
+    requests = requests_log.typed_periods(t.table("report_requests"))
+    expected = requests_log.expected_slices(t.table("report_requests"))
+    responses = t.table("report_responses").select("response_id", "first_pos", report_api.elements("body").alias("elements"))
+    log, records = report_api.replay_responses(expected, requests, wh.materialize(responses, "responses"))
+    log = wh.materialize(log, "report_requests")
+    lost = expected.join(log.filter("error IS NULL"), expected.columns, "left_anti")
+    wh.materialize(lost, "missing_slices")
+    return wh.materialize(records, "report_records")

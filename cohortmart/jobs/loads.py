@@ -32,13 +32,13 @@ AD_STEPS = [
 ]
 
 
-def _load_job(spark, folder, steps, purpose):
+def _load_job(spark, folder, steps, purpose, names=None):
     lods = {lod for _, lod, _ in steps}
-    names = ["campaigns"] + (["ads"] if "a" in lods else [])
-    names += [spec.name for lod in sorted(lods) for spec in schemas.GRAIN_FACTS[lod]]
+    if names is None:
+        names = ["campaigns"] + (["ads"] if "a" in lods else [])
+        names += [spec.name for lod in sorted(lods) for spec in schemas.GRAIN_FACTS[lod]]
     wh = warehouse_from(spark, folder, purpose, names)
     t = tables(spark, folder)
-    lods = {lod for _, lod, _ in steps}
     rows = decoded(spark, folder, lod=next(iter(lods)) if len(lods) == 1 else None)
     result = loads.load(wh, rows, t.table("report_requests"), steps)
     return wh, result
@@ -79,6 +79,19 @@ def backfill_run(spark: SparkSession, folder: str) -> DataFrame:
     return backfill_plan.backfill(wh, decoded(spark, folder), t.table("report_requests"))
 
 
+def backfill_lost_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a backfill and list the landed records that did not reach a fact table, from a table beside the facts."""
+    wh = warehouse_from(spark, folder, "backfill-lost")
+    requests = tables(spark, folder).table("report_requests")
+    rows = decoded(spark, folder, keep_record=True)
+    status = backfill_plan.backfill(wh, rows.drop("record"), requests)
+    delivered = rows.join(requests.filter("error IS NULL").select("response_id"), "response_id", "left_semi")
+    lost = loads.lost_records(delivered, status)
+    wh.create_table("lost_records", dict(lost.dtypes))
+    wh.replace("lost_records", lost)
+    return wh.table("lost_records")
+
+
 def backfill_resume(spark: SparkSession, folder: str, stopped_after: int | None = None) -> DataFrame:
     """A backfill stopped after ``stopped_after`` committed periods (default: half), then restarted."""
     wh = warehouse_from(spark, folder, "backfill-resume")
@@ -123,6 +136,7 @@ def upsert_fact(spark: SparkSession, folder: str, lod: str, cohort: bool) -> tup
     rows = decoded(spark, folder, lod=lod)
     batch = batches.cohort_batch(rows, lod) if cohort else batches.performance_batch(rows, lod)
     mapped, dims = _registered_batch(wh, batch, lod)
+    mapped = wh.materialize(mapped, f"{spec.name}-batch")
     broken = check_batch(mapped, spec, dims)
     if broken:
         raise ConstraintViolation(f"{spec.name}: batch breaks {broken}; nothing written")
@@ -318,6 +332,29 @@ def table_query(spark: SparkSession, folder: str, sql: str = DEFAULT_TABLE_QUERY
     return spark.sql(sql)
 
 
+def query_warehouse(spark: SparkSession, location: str, sql: str) -> DataFrame:
+    """Run SQL over the star schema stored at ``location``, with the monthly report as a view."""
+    wh = Warehouse(spark, location)
+    for spec in schemas.STAR_SCHEMA:
+        wh.table(spec.name).createOrReplaceTempView(spec.name)
+    kpi_report.monthly_campaign_metrics(
+        wh.table("fact_campaign_performance"), wh.table("fact_campaign_metrics"), wh.table("campaigns")
+    ).createOrReplaceTempView("monthly_campaign_metrics")
+    return spark.sql(sql)
+
+
+MONTHS_REPORTED = """
+SELECT month, count(*) AS report_rows, count(campaign_name) AS named_rows, sum(total_spend) AS total_spend
+FROM monthly_campaign_metrics GROUP BY month
+"""
+
+
+def warehouse_query(spark: SparkSession, folder: str, sql: str = MONTHS_REPORTED) -> DataFrame:
+    """Load campaign facts into a warehouse, then query that warehouse by its location alone."""
+    wh, _ = _load_job(spark, folder, CAMPAIGN_STEPS, "warehouse-query", [s.name for s in schemas.STAR_SCHEMA])
+    return query_warehouse(spark, wh.root, sql)
+
+
 def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Load campaign facts, then recompute the stored monthly report for the touched months only."""
     wh = warehouse_from(spark, folder, "report-refresh",

@@ -218,3 +218,8 @@ def processing_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
     return quality.name_variant_groups(_star(spark, folder))
+
+
+def cohort_revenue_curve(spark: SparkSession, folder: str) -> DataFrame:
+    t = ParquetTables(spark, folder)
+    return analytics.cohort_revenue_curve(t.table("fact_campaign_metrics"), t.table("campaigns"))

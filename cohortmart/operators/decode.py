@@ -70,27 +70,11 @@ def request_context(requests: DataFrame) -> DataFrame:
     )
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Give the CPU-heavy decode at least one task per core.
-
-    A landed file that is a single Parquet row group scans as one task; when
-    the scan has fewer partitions than the cluster has cores, the records are
-    hash-spread by their id first. Large inputs already scan as many tasks
-    and are left as they are (no shuffle).
-    """
-    if records.isStreaming:
-        return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartition(cores, "response_id", "pos")
-
-
 _TEXT_FIELDS = [(name, path) for name, path, _ in _PERFORMANCE_FIELDS + _COHORT_FIELDS]
 _CONVERTERS = {name: conv for name, _, conv in _PERFORMANCE_FIELDS + _COHORT_FIELDS}
 
 
-def decode_records(records: DataFrame, requests: DataFrame, lod: str | None = None) -> DataFrame:
+def decode_records(records: DataFrame, requests: DataFrame, lod: str | None = None, tasks: int | None = None) -> DataFrame:
     """Typed rows of the landed records, with request context and flags.
 
     Besides the published columns the result keeps ``source_date``, the raw
@@ -102,13 +86,16 @@ def decode_records(records: DataFrame, requests: DataFrame, lod: str | None = No
     Each stage below is a projection over the previous one, so every JSON
     field is extracted from the variant once and converted once. With
     ``lod`` only records of responses at that grain are decoded (the grain
-    comes from the request, so the filter runs before any parsing).
+    comes from the request, so the filter runs before any parsing). ``tasks``
+    spreads the records over so many tasks first, for input in few large row groups.
     """
     context = request_context(requests)
+    if tasks:
+        records = records.repartition(tasks, "response_id", "pos")
     if lod is None:
-        base = spread(records).join(context, "response_id", "left")
+        base = records.join(context, "response_id", "left")
     else:
-        base = spread(records).join(context.filter(F.col("lod") == lod), "response_id", "inner")
+        base = records.join(context.filter(F.col("lod") == lod), "response_id", "inner")
     ctx = [c for c in base.columns if c != "record"]
 
     # 1. Parse once.

@@ -1,12 +1,8 @@
-"""Name-to-id lookup that stays balanced when one name holds a large share of rows.
+"""Names to surrogate ids.
 
-A plain equi-join sends every row of a name to one task; a campaign holding
-a third of the records would make that task hold a third of the batch. Here
-each batch row gets a deterministic salt in [0, salts) from its own identity,
-and the dimension's rows are replicated once per salt, so the rows of any
-one name are spread over ``salts`` tasks. The dimension side grows only by
-the factor ``salts``. When the planner broadcasts the dimension (it is
-small), the salt costs one extra join column.
+A left join: the planner broadcasts the dimension if its measured size allows.
+Otherwise adaptive execution splits the batch side of a name that holds a large
+share of the rows, so no task gets all of them.
 """
 
 from __future__ import annotations
@@ -15,19 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup_ids(
-    batch: DataFrame,
-    name_col: str,
-    dim: DataFrame,
-    dim_name_col: str,
-    id_col: str,
-    salt_cols: list[str],
-    salts: int = 16,
-) -> DataFrame:
+def lookup_ids(batch: DataFrame, name_col: str, dim: DataFrame, dim_name_col: str, id_col: str) -> DataFrame:
     """``batch`` with ``id_col`` from ``dim`` (NULL when the name is NULL or unknown)."""
-    salted = batch.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salts)).cast("int"))
-    replicated = dim.select(
-        F.col(dim_name_col).alias(name_col), F.col(id_col),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
-    )
-    return salted.join(replicated, [name_col, "_salt"], "left").drop("_salt")
+    return batch.join(dim.select(F.col(dim_name_col).alias(name_col), id_col), name_col, "left")

@@ -9,12 +9,15 @@ timestamp; other stored rows are untouched.
 Only the months the batch touches are read and rewritten: every fact key
 contains the date, so a row never changes month, and the stored table is
 partitioned by month. The merge itself is one full outer join on the
-natural key between the batch and those months.
+natural key between the batch and those months. Every batch row gets a new
+id before the join and uses it only if it is inserted, so ids can have gaps.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,46 +63,34 @@ def upsert(
         *order,
     )
     ts = F.lit(load_ts).cast("timestamp")
-    complete = key_complete(keys) if null_keys == "distinct" else F.lit(True)
 
-    b = batch.select(*keys, *measures, *order)
-    s = stored.select("id", *keys, *measures, "processing_timestamp")
+    def spread(*row: str):
+        # NULL keys match nothing; a hash of the row scatters them over the join's tasks.
+        return F.when(key_complete(keys), F.lit(0)).otherwise(F.xxhash64(*row)).cast("bigint")
 
-    bc = b.filter(complete).select(*keys, *[F.col(m).alias(f"_b_{m}") for m in measures], *order,
-                                   F.lit(True).alias("_in_batch"))
+    s = stored.select("id", *keys, *measures, "processing_timestamp")
+    b = with_dense_ids(batch, "_new_id", list(order), id_start).select(
+        *keys, *[F.col(m).alias(f"_b_{m}") for m in measures], "_new_id", *order
+    )
     if null_keys == "distinct":
-        joined = s.join(bc, keys, "full_outer")
+        joined = s.withColumn("_spread", spread("id")).join(
+            b.withColumn("_spread", spread(*order)), [*keys, "_spread"], "full_outer"
+        )
     else:
-        bk = bc.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in bc.columns if c not in keys])
-        cond = None
-        for k in keys:
-            c = s[k].eqNullSafe(bk[f"_k_{k}"])
-            cond = c if cond is None else cond & c
-        joined = s.join(bk, cond, "full_outer").select(
-            *[F.when(s["id"].isNotNull(), s[k]).otherwise(bk[f"_k_{k}"]).alias(k) for k in keys],
-            "id", *measures, "processing_timestamp",
-            *[c for c in bk.columns if not c.startswith("_k_")],
+        bk = b.withColumnsRenamed({k: f"_k_{k}" for k in keys})
+        same = reduce(and_, [s[k].eqNullSafe(bk[f"_k_{k}"]) for k in keys])
+        joined = s.join(bk, same, "full_outer").withColumns(
+            {k: F.when(F.col("id").isNotNull(), F.col(k)).otherwise(F.col(f"_k_{k}")) for k in keys}
         )
-    in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
-    in_stored = F.col("id").isNotNull()
-    merged = joined.select(
-        "id",
+    in_batch, in_stored = F.col("_new_id").isNotNull(), F.col("id").isNotNull()
+    return joined.select(
+        F.coalesce("id", "_new_id").alias("id"),
         *keys,
         *[F.when(in_batch & F.lit(m in supplied), F.col(f"_b_{m}")).otherwise(F.col(m)).alias(m) for m in measures],
         F.when(in_batch, ts).otherwise(F.col("processing_timestamp")).alias("processing_timestamp"),
         (in_batch & in_stored).alias("was_updated"),
         (in_batch & ~in_stored).alias("was_inserted"),
-        *order,
-    )
-    loose = b.filter(~complete).select(
-        F.lit(None).cast("bigint").alias("id"), *keys, *measures, ts.alias("processing_timestamp"),
-        F.lit(False).alias("was_updated"), F.lit(True).alias("was_inserted"), *order,
     )
-    allrows = merged.unionByName(loose)
-    inserted = allrows.filter(F.col("was_inserted"))
-    kept = allrows.filter(~F.col("was_inserted"))
-    numbered = with_dense_ids(inserted.drop("id"), "id", list(order), id_start)
-    return kept.unionByName(numbered.select(*kept.columns)).drop(*order)
 
 
 def assign_new_ids(batch: DataFrame, id_start: int, order: tuple[str, ...] = ("response_id", "pos")) -> DataFrame:

@@ -84,6 +84,20 @@ def campaign_period_summary(
     )
 
 
+def cohort_revenue_curve(cohorts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign and acquisition month: revenue per acquired player up to each cohort age.
+
+    Stored revenue accumulates with age, so ages are compared and never added up."""
+    sums = cohorts.filter(F.col("lifeday").isin(*LIFEDAYS)).groupBy(
+        "campaign_id", month_start("execution_date").alias("month"), "lifeday"
+    ).agg(F.sum("players").alias("players"), F.sum("revenue").cast("decimal(38,6)").alias("revenue"))
+    first = F.max(F.when(F.col("lifeday") == 1, F.col("players"))).over(Window.partitionBy("campaign_id", "month"))
+    return sums.withColumn("players_d1", first).join(campaigns, "campaign_id", "left").select(
+        "campaign_id", "campaign_name", "month", "lifeday", "players_d1", "revenue",
+        exact_ratio("revenue", "players_d1", 4).alias("revenue_per_player"),
+    )
+
+
 def cohort_payback(perf: DataFrame, cohort: DataFrame) -> DataFrame:
     """Per campaign-month: the first cohort day whose cumulative revenue covers spend."""
     totals = performance_totals(perf, ["campaign_id"], "month").filter(

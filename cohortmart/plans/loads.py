@@ -102,11 +102,10 @@ class LoadResult:
 
 
 def _map_ids(batch: DataFrame, lod: str, campaigns: DataFrame, ads: DataFrame | None) -> DataFrame:
-    """Names to surrogate ids; salted so that a hot campaign name does not land in one task."""
-    salt = ["response_id", "pos"] if {"response_id", "pos"} <= set(batch.columns) else list(batch.columns)
-    out = lookup_ids(batch, "campaign", campaigns, "campaign_name", "campaign_id", salt)
+    """The batch with surrogate ids for its names."""
+    out = lookup_ids(batch, "campaign", campaigns, "campaign_name", "campaign_id")
     if lod == "a":
-        out = lookup_ids(out, "ad", ads, "ad_name", "ad_id", salt)
+        out = lookup_ids(out, "ad", ads, "ad_name", "ad_id")
     return out
 
 
@@ -199,7 +198,7 @@ def run_load(
         spec = schemas.GRAIN_FACTS[lod][0 if kind == "performance" else 1]
         batch = _map_ids(latest, lod, dims["campaigns"], dims["ads"])
         merges.append((spec, batch))
-    paths = run_concurrently([lambda spec=spec, batch=batch: stage_merge(wh, spec, batch, load_ts)
+    paths = run_concurrently([lambda spec=spec, batch=batch: stage_merge(wh, spec, wh.materialize(batch, f"{spec.name}-batch"), load_ts)
                               for spec, batch in merges])
     staged += [(spec.name, path) for (spec, _), path in zip(merges, paths) if path is not None]
     step_cols = [f"{n}_rows" for n, _, k in steps if k != "dimensions"]
@@ -210,14 +209,12 @@ def run_load(
 
 
 def stage_merge(wh: Warehouse, spec: schemas.TableSpec, batch: DataFrame, load_ts: datetime) -> str | None:
-    """Merge a batch (ids mapped, with response_id/pos) with the stored months it touches, into staging.
+    """Merge a stored batch (ids mapped, with response_id/pos) with the stored months it touches, into staging.
 
     The staged rows replace those months when published and carry
     ``was_updated`` and ``was_inserted`` flags. Returns None for an empty batch.
     """
-    batch = wh.materialize(
-        batch.select(*spec.natural_key, *spec.measures, "response_id", "pos"), f"{spec.name}-batch"
-    )
+    batch = batch.select(*spec.natural_key, *spec.measures, "response_id", "pos")
     months = touched_months(batch)
     if not months:
         return None
@@ -267,3 +264,32 @@ def table_after_merge(wh: Warehouse, spec: schemas.TableSpec, merged: DataFrame)
     months = [r["m"] for r in merged.select(F.trunc("execution_date", "month").alias("m")).distinct().collect()]
     rest = wh.table(spec.name, months=months, exclude_months=True).withColumn("was_updated", F.lit(False))
     return rest.unionByName(merged.select(*spec.columns, "was_updated"))
+
+
+def lost_records(decoded: DataFrame, status: DataFrame) -> DataFrame:
+    """Landed records that a backfill with this ``status`` kept out of a table they were due in, and why."""
+    steps = [name for name, _, _ in BACKFILL_STEPS]
+    failed = F.coalesce(F.array_position(F.array(*map(F.lit, steps)), F.col("failed_step")), F.lit(len(steps) + 1))
+    due = []
+    for step, (_, lod, kind) in enumerate(BACKFILL_STEPS, 1):
+        if kind != "dimensions":
+            cohort = kind == "metrics"
+            target = F.struct(
+                F.lit(schemas.GRAIN_FACTS[lod][int(cohort)].name).alias("table_name"),
+                F.lit(step).alias("step"), F.lit(cohort).alias("cohort"),
+            )
+            due.append(F.when((F.col("lod") == lod) & (F.col("has_cohort") | F.lit(not cohort)), target))
+    nowhere = F.array(F.lit(None).cast("struct<table_name:string,step:int,cohort:boolean>"))
+    rows = decoded.withColumn(
+        "_due", F.explode(F.when(F.col("reject_reason").isNotNull(), nowhere).otherwise(F.array_compact(F.array(*due))))
+    ).join(status.select(*PERIOD, failed.alias("_failed")), PERIOD, "left")
+    reason = (
+        F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
+        .when(F.col("_failed") < F.col("_due.step"), F.lit("step_skipped"))
+        .when(F.col("bad_value"), F.lit("bad_value"))
+        .when(F.col("_due.cohort") & ~is_valid_lifeday(F.col("lifeday")), F.lit("bad_lifeday"))
+        .otherwise(F.lit("step_failed"))
+    )
+    return rows.filter(F.col("reject_reason").isNotNull() | (F.col("_failed") <= F.col("_due.step"))).select(
+        "response_id", "pos", "_due.table_name", *PERIOD, reason.alias("reason"), "record"
+    )

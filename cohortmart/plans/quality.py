@@ -7,7 +7,7 @@ Each check returns the breaking rows; an empty result means the rule holds.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,77 +57,61 @@ def fact_foreign_key_check(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def _findings(df: DataFrame, name: str, columns: list, checks: list[tuple[Column, Column]]) -> DataFrame:
+    """One row per table row and check that it fails; ``checks`` holds (failed, struct to report).
+
+    All checks of a table are worked out in one pass over it."""
+    failed = F.array_compact(F.array(*[F.when(cond, found) for cond, found in checks]))
+    return df.select(F.lit(name).alias("table_name"), *columns, F.explode(failed).alias("_f"))
+
+
 def fact_constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking the column rules: lifeday domain, required values, non-negative measures."""
     parts = []
-
-    def rows(df, row_id, cond, rule, column, name):
-        return df.filter(cond).select(
-            F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"),
-            F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
-        )
-
-    for spec in schemas.FACTS:
-        df = tables[spec.name]
-        if "lifeday" in spec.columns:
-            bad = F.col("lifeday").isNotNull() & ~F.col("lifeday").isin(*schemas.LIFEDAYS)
-            parts.append(rows(df, "id", bad, "lifeday", "lifeday", spec.name))
-        for col in ("id", "processing_timestamp"):
-            parts.append(rows(df, "id", F.col(col).isNull(), "required", col, spec.name))
-        for col in spec.non_negative:
-            parts.append(rows(df, "id", F.col(col) < 0, "negative", col, spec.name))
-    for spec in schemas.DIMENSIONS:
-        name_col = spec.natural_key[0]
-        parts.append(rows(tables[spec.name], spec.row_id, F.col(name_col).isNull(), "required", name_col, spec.name))
+    for spec in schemas.STAR_SCHEMA:
+        if spec in schemas.FACTS:
+            rules = [(F.col(c).isNull(), "required", c) for c in ("id", "processing_timestamp")]
+            rules += [(F.col(c) < 0, "negative", c) for c in spec.non_negative]
+            if "lifeday" in spec.columns:
+                rules.append((~F.col("lifeday").isin(*schemas.LIFEDAYS), "lifeday", "lifeday"))
+        else:
+            rules = [(F.col(spec.natural_key[0]).isNull(), "required", spec.natural_key[0])]
+        checks = [(c, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"))) for c, rule, col in rules]
+        found = _findings(tables[spec.name], spec.name, [F.col(spec.row_id).alias("row_id")], checks)
+        parts.append(found.select("table_name", "row_id", "_f.*"))
     return _union(parts)
 
 
 def kpi_consistency_check(tables: dict[str, DataFrame], abs_tol: float = 0.0001, rel_tol: float = 0.001) -> DataFrame:
     """Performance rows whose stored ctr, cr or cpc disagree with their own counts and spend."""
-    checks = [("ctr", "clicks", "impressions"), ("cr", "registrations", "clicks"), ("cpc", "spend", "clicks")]
-    parts = []
-    for spec in (schemas.FACT_CAMPAIGN_PERFORMANCE, schemas.FACT_CAMPAIGN_AD_PERFORMANCE):
-        df = tables[spec.name]
-        for name, num, den in checks:
-            computed = F.col(num).cast("double") / F.col(den).cast("double")
-            stored = F.col(name)
-            applies = stored.isNotNull() & F.col(num).isNotNull() & F.col(den).isNotNull() & (F.col(den) != 0)
-            parts.append(
-                df.filter(applies)
-                .select("id", stored.alias("stored"), computed.alias("computed"))
-                .filter(F.abs(F.col("stored") - F.col("computed")) > F.lit(abs_tol) + F.lit(rel_tol) * F.abs("computed"))
-                .select(F.lit(spec.name).alias("table_name"), "id", F.lit(name).alias("check_name"),
-                        "stored", "computed")
-            )
-    return _union(parts)
+    checks = []
+    for name, num, den in [("ctr", "clicks", "impressions"), ("cr", "registrations", "clicks"), ("cpc", "spend", "clicks")]:
+        computed = F.when(F.col(den) != 0, F.col(num).cast("double") / F.col(den).cast("double"))
+        off = F.abs(F.col(name) - computed) > F.lit(abs_tol) + F.lit(rel_tol) * F.abs(computed)
+        checks.append((off, F.struct(F.lit(name).alias("check_name"), F.col(name).alias("stored"), computed.alias("computed"))))
+    specs = (schemas.FACT_CAMPAIGN_PERFORMANCE, schemas.FACT_CAMPAIGN_AD_PERFORMANCE)
+    return _union([_findings(tables[s.name], s.name, ["id"], checks).select("table_name", "id", "_f.*") for s in specs])
 
 
 def cohort_monotonicity_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Cohorts whose cumulative payers or revenue shrink with age, or with fewer payments than payers."""
     parts = []
     for spec in (schemas.FACT_CAMPAIGN_METRICS, schemas.FACT_CAMPAIGN_AD_METRICS):
-        df = tables[spec.name]
-        ids = ["campaign_id", "ad_id"] if "ad_id" in spec.columns else ["campaign_id"]
-        cohort = [*ids, "execution_date"]
-        rows = df.filter(key_complete(cohort) & F.col("lifeday").isNotNull())
-        if "ad_id" not in spec.columns:
-            rows = rows.withColumn("ad_id", F.lit(None).cast("bigint"))
+        cohort = [k for k in spec.natural_key if k != "lifeday"]
+        rows = tables[spec.name].filter(key_complete(spec.natural_key))
         w = Window.partitionBy(*cohort).orderBy("lifeday")
-        step = rows.select(
-            "campaign_id", "ad_id", "execution_date", "lifeday", "payers", "payments", "revenue",
-            F.lag("lifeday").over(w).alias("_prev_day"),
-            F.lag("payers").over(w).alias("_prev_payers"),
-            F.lag("revenue").over(w).alias("_prev_revenue"),
-        )
-        consecutive = F.col("_prev_day").isNotNull() & (F.col("_prev_day") < F.col("lifeday"))
-        out_cols = ["campaign_id", "ad_id", "execution_date"]
-        parts.append(step.filter(consecutive & (F.col("payers") < F.col("_prev_payers"))).select(
-            F.lit(spec.name).alias("table_name"), *out_cols, F.lit("payers").alias("check_name"), "lifeday"))
-        parts.append(step.filter(consecutive & (F.col("revenue") < F.col("_prev_revenue"))).select(
-            F.lit(spec.name).alias("table_name"), *out_cols, F.lit("revenue").alias("check_name"), "lifeday"))
-        parts.append(step.filter(F.col("payments") < F.col("payers")).select(
-            F.lit(spec.name).alias("table_name"), *out_cols, F.lit("payments").alias("check_name"), "lifeday"))
-    return _union(parts).distinct()
+        before = F.lag(F.struct("lifeday", "payers", "revenue")).over(w)
+        rows = rows.select(*cohort, "lifeday", "payers", "payments", "revenue", before.alias("_before"))
+        older = F.col("_before.lifeday") < F.col("lifeday")
+        checks = [
+            (older & (F.col("payers") < F.col("_before.payers")), F.struct(F.lit("payers").alias("check_name"))),
+            (older & (F.col("revenue") < F.col("_before.revenue")), F.struct(F.lit("revenue").alias("check_name"))),
+            (F.col("payments") < F.col("payers"), F.struct(F.lit("payments").alias("check_name"))),
+        ]
+        ad = F.col("ad_id") if "ad_id" in cohort else F.lit(None).cast("bigint")
+        found = _findings(rows, spec.name, [*cohort, "lifeday"], checks).distinct()
+        parts.append(found.select("table_name", "campaign_id", ad.alias("ad_id"), "execution_date", "_f.check_name", "lifeday"))
+    return _union(parts)
 
 
 def null_key_inflation(tables: dict[str, DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ SLICE = ["source_date", "lod", "period_from", "period_to", "lifedays"]
 GRAINS = ("a", "c")
 
 
-def _typed(requests: DataFrame) -> DataFrame:
+def typed_periods(requests: DataFrame) -> DataFrame:
     return requests.withColumn("period_from", strict_date("period_from")).withColumn(
         "period_to", strict_date("period_to")
     )
@@ -22,7 +22,7 @@ def slice_attempts(requests: DataFrame) -> DataFrame:
     """Per slice: attempts, success, the delivering response, the latest failure and time range."""
     ok = F.col("error").isNull()
     return (
-        _typed(requests)
+        typed_periods(requests)
         .groupBy(*SLICE)
         .agg(
             F.count(F.lit(1)).cast("int").alias("attempts"),
@@ -52,7 +52,7 @@ def fetch_retry_stats(requests: DataFrame) -> DataFrame:
     """Per run and grain: attempts, failures by kind, recovered and lost slices, time span."""
     failed = F.col("error").isNotNull()
     status = F.col("http_status")
-    per_slice = _typed(requests).groupBy(*SLICE).agg(
+    per_slice = typed_periods(requests).groupBy(*SLICE).agg(
         F.max(F.when(~failed, F.col("requested_at"))).alias("_last_ok"),
         F.min(F.when(failed, F.col("requested_at"))).alias("_first_fail"),
     ).groupBy("source_date", "lod").agg(
@@ -96,16 +96,18 @@ def date_periods(runs: DataFrame) -> DataFrame:
     )
 
 
+def expected_slices(requests: DataFrame) -> DataFrame:
+    """Every slice that the logged runs should fetch: period x grain x lifeday."""
+    periods = date_periods(requests).select("source_date", "period_from", "period_to").distinct()
+    return periods.select(
+        "*", F.explode(F.array(*[F.lit(g) for g in GRAINS])).alias("lod")
+    ).select("*", F.explode(F.array(*[F.lit(n).cast("smallint") for n in LIFEDAYS])).alias("lifedays"))
+
+
 def missing_slices(requests: DataFrame) -> DataFrame:
     """Expected slices (every period x grain x lifeday) without a successful attempt."""
-    expected = (
-        date_periods(requests)
-        .select("source_date", "period_from", "period_to")
-        .distinct()
-        .select("*", F.explode(F.array(*[F.lit(g) for g in GRAINS])).alias("lod"))
-        .select("*", F.explode(F.array(*[F.lit(n).cast("smallint") for n in LIFEDAYS])).alias("lifedays"))
-    )
-    attempts = _typed(requests).groupBy(*SLICE).agg(
+    expected = expected_slices(requests)
+    attempts = typed_periods(requests).groupBy(*SLICE).agg(
         F.count(F.lit(1)).cast("int").alias("attempts"),
         F.max(F.col("error").isNull()).alias("_ok"),
         F.max(F.struct("requested_at", "error"))["error"].alias("last_error"),

@@ -26,14 +26,17 @@ Transports (option ``transport``):
 
 from __future__ import annotations
 
+import json
 import os
 import time
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import ArrayType, StringType
 
 from ..functions.dates import PERIOD_DAYS
 from ..schemas import LIFEDAYS
@@ -44,6 +47,50 @@ SCAN_SCHEMA = (
 )
 
 
+BAD_BODY = "response body is not a JSON array"
+_SPACE = " \t\r\n"
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+# Numbers are only measured, so their size doesn't matter.
+_DECODER = json.JSONDecoder(parse_constant=_no_constant, parse_int=len, parse_float=len)
+
+
+def array_elements(body: str | None) -> list[str] | None:
+    """The exact text of each element of a JSON array; None if ``body`` isn't one."""
+
+    def skip(at: int) -> int:
+        while body[at] in _SPACE:
+            at += 1
+        return at
+
+    if body is None or not body.strip(_SPACE).startswith("["):
+        return None
+    elements = []
+    try:
+        at = skip(body.index("[") + 1)
+        while elements or body[at] != "]":
+            end = _DECODER.raw_decode(body, at)[1]
+            elements.append(body[at:end])
+            at = skip(end)
+            if body[at] == "]":
+                break
+            if body[at] != ",":
+                return None
+            at = skip(at + 1)
+    except (ValueError, IndexError, RecursionError):
+        return None
+    return None if body[at + 1:].strip(_SPACE) else elements
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def elements(bodies: pa.Array) -> pa.Array:
+    return pa.array([array_elements(b.as_py()) for b in bodies], pa.list_(pa.string()))
+
+
 def request_periods(source_date: date, window: int, shift: int = 0) -> list[tuple[str, str]]:
     """The run's 7-day periods as (from, to) strings; a trailing partial period is dropped."""
     start = source_date - timedelta(days=window + shift)
@@ -168,6 +215,8 @@ class ReportApiReader(DataSourceReader):
                        s.lifedays, attempt, at)
                 try:
                     status, body = transport.fetch(s, attempt)
+                    if array_elements(body) is None:
+                        raise _Failed(status, BAD_BODY)
                     yield (*row, status, None, body)
                     break
                 except _Failed as failure:
@@ -195,17 +244,16 @@ def register(spark) -> None:
 def land_responses(attempts: DataFrame, first_response_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """(request log, records) from scanned attempts (already written once; see ``fetch_and_land``).
 
-    A body is cut into its elements' texts without reading these, so an odd
-    record costs no other. A 200 response whose body is not a JSON array counts as a failed
+    A body is cut into its elements' exact texts, so an odd record costs no other. A 200 response whose body is not a JSON array counts as a failed
     attempt. Response ids number the attempts in request order; the
     numbering runs over the attempt log only, whose size is bounded by the
     run's slices times the retry limit, never by the report volume.
     """
     key = ["source_date", "lod", "period_from", "period_to", "lifedays", "attempt"]
-    parsed = attempts.withColumn("_arr", F.when(F.col("body").rlike(r"^\s*\["), F.from_json("body", "array<string>")))
+    parsed = attempts.withColumn("_arr", elements("body"))
     ok_body = F.col("error").isNull() & F.col("_arr").isNotNull()
     parsed = parsed.withColumn(
-        "error", F.when(F.col("error").isNull() & ~ok_body, F.lit("response body is not a JSON array"))
+        "error", F.when(F.col("error").isNull() & ~ok_body, F.lit(BAD_BODY))
         .otherwise(F.col("error"))
     )
     order = Window.orderBy("requested_at", "lod", "period_from", "lifedays", "attempt")
@@ -218,7 +266,7 @@ def land_responses(attempts: DataFrame, first_response_id: int = 1) -> tuple[Dat
         parsed.filter(F.col("error").isNull())
         .select(*key, F.posexplode("_arr").alias("pos", "_element"))
         .join(requests.select("response_id", *key), key)
-        .select("response_id", F.col("pos").cast("int").alias("pos"), F.coalesce("_element", F.lit("null")).alias("record"))
+        .select("response_id", F.col("pos").cast("int").alias("pos"), F.col("_element").alias("record"))
     )
     return requests, records
 
@@ -237,3 +285,36 @@ def fetch_and_land(spark, options: dict, out_dir: str, first_response_id: int =
     requests.write.mode("overwrite").parquet(f"{out_dir}/report_requests")
     records.write.mode("overwrite").parquet(f"{out_dir}/report_records")
     return spark.read.parquet(f"{out_dir}/report_requests"), spark.read.parquet(f"{out_dir}/report_records")
+
+
+def replay_responses(expected: DataFrame, requests: DataFrame, bodies: DataFrame, attempts: int = 5) -> tuple[DataFrame, DataFrame]:
+    """(request log, records) of a fetch that stored responses answer.
+
+    The n-th request for a slice of ``expected`` gets the slice's n-th stored
+    response (by ``response_id``); it is repeated until one succeeds, up to
+    ``attempts`` times. ``bodies`` holds the pieces of each response as
+    ``response_id``, ``first_pos`` and ``elements`` (NULL for a piece that is
+    no JSON array, which makes the whole response fail).
+    """
+    slice_cols = expected.columns
+    whole = bodies.groupBy("response_id").agg(F.min(F.col("elements").isNotNull()).alias("_whole"))
+    in_slice = Window.partitionBy(*slice_cols).orderBy("response_id")
+    tried = (
+        requests.join(expected, slice_cols, "left_semi")
+        .select("response_id", *slice_cols, "http_status", F.row_number().over(in_slice).alias("attempt"))
+        .filter(F.col("attempt") <= attempts)
+        .join(whole, "response_id", "left")
+    )
+    error = (
+        F.when(F.col("http_status").isNull(), F.lit("no answer"))
+        .when(F.col("http_status") >= 400, F.concat(F.lit("HTTP "), F.col("http_status")))
+        .when(~F.coalesce("_whole", F.lit(False)), F.lit(BAD_BODY))
+    )
+    tried = tried.withColumn("error", error)
+    answered = F.min(F.when(F.col("error").isNull(), F.col("attempt"))).over(Window.partitionBy(*slice_cols))
+    log = tried.withColumn("_answered", answered).filter(F.col("_answered").isNull() | (F.col("attempt") <= F.col("_answered")))
+    log = log.drop("_answered", "_whole")
+    records = bodies.join(log.filter("error IS NULL"), "response_id", "left_semi").select(
+        "response_id", "first_pos", F.posexplode("elements").alias("_at", "record")
+    )
+    return log, records.select("response_id", (F.col("first_pos") + F.col("_at")).cast("int").alias("pos"), "record")

@@ -165,7 +165,8 @@ class Warehouse:
             *keep,
         )
         if spec.partition_by_month:
-            out = out.withColumn(PARTITION, month_start("execution_date"))
+            # Few files per month: without this, every task would write one for each month it holds.
+            out = out.withColumn(PARTITION, month_start("execution_date")).hint("rebalance", F.col(PARTITION))
         return out
 
     def _write_new(self, name: str, df: DataFrame) -> str:
@@ -197,7 +198,7 @@ class Warehouse:
     def _highest_id(self, name: str, path: str) -> int | None:
         """The highest row id in the files of ``path``, which later writes must stay above."""
         row_id = self.spec(name).row_id
-        return self.spark.read.parquet(path).agg(F.max(row_id)).first()[0] if row_id else None
+        return self.spark.read.schema(self._stored_schema(name)).parquet(path).agg(F.max(row_id)).first()[0] if row_id else None
 
     def replace(self, name: str, df: DataFrame) -> None:
         self.replace_many({name: df})
@@ -227,8 +228,7 @@ class Warehouse:
         Idempotent: publishing the same staged folder twice gives the same table.
         """
         spec = self.spec(name)
-        stored = self._stored_schema(name)
-        data = self.spark.read.parquet(staged).select(*stored.fieldNames())
+        data = self.spark.read.schema(self._stored_schema(name)).parquet(staged)
         writer = data.write.mode("overwrite")
         if spec.partition_by_month:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION)

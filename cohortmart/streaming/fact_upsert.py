@@ -64,7 +64,7 @@ def merge_micro_batch(wh: Warehouse, batch: DataFrame, requests: DataFrame, batc
 
     # 2. Last arrival per key within the batch, mapped to ids.
     latest = latest_per_key(rows, ["campaign", "execution_date"])
-    mapped = lookup_ids(latest, "campaign", campaigns, "campaign_name", "campaign_id", ["response_id", "pos"]).select(
+    mapped = lookup_ids(latest, "campaign", campaigns, "campaign_name", "campaign_id").select(
         "campaign_id", "execution_date", *PERFORMANCE_VALUES, *ARRIVAL
     )
     mapped = wh.materialize(mapped, f"stream-batch-{batch_id}")

@@ -40,7 +40,7 @@ def test_scan_retries_and_reports_failures(spark):
         att[(r["period_from"], r["lifedays"])].append((r["attempt"], r["http_status"], r["error"]))
     assert att[("2025-04-17", 1)] == [(1, 200, None)]
     assert [a[2] for a in att[("2025-04-17", 3)]] == ["503 Service Unavailable"] * 2 + [None]
-    assert att[("2025-04-24", 1)] == [(1, 200, "response body is not a JSON array")]
+    assert att[("2025-04-24", 1)] == [(n, 200, "response body is not a JSON array") for n in range(1, 6)]
     assert [a[:2] for a in att[("2025-04-24", 3)]] == [(n, 404) for n in range(1, 6)]
     assert records.count() == 2
     ids = [r["response_id"] for r in requests.orderBy("requested_at", "period_from", "lifedays", "attempt").collect()]
