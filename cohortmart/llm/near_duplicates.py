@@ -11,9 +11,11 @@ similarity of 75 % two texts miss each other in all tables with a chance of 0.05
 at 85 % with less than one in 100,000.
 
 Texts with equal sets are one class, so copies don't multiply the work. Within a
-table key every class is compared with the smallest and the largest document id
-there, never each with each; as a text has BANDS**2 keys with different
-neighbours, groups still join up. Every link is confirmed on the full sets.
+table key every class is compared with the smallest document id there and with one
+that a hash of the key picks, never each with each. As a text has BANDS**2 keys, it
+meets ever other members of a large group, so groups join up. Only a text whose few
+links lie in a group of hundreds may be left out of it. Every link is confirmed on
+the full sets.
 
 A null or blank text has an empty set and is linked with nothing. A row without an
 id is left alone. Rows that repeat an id count as one document.
@@ -97,12 +99,12 @@ def similar(one: pa.Array, other: pa.Array) -> pa.Array:
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs of documents that share a table key with one of them at its edge."""
+    """Pairs of documents that share a table key, one of them its smallest or the one its hash picks."""
     first, second = F.slice("bands", 1, BANDS), F.slice("bands", BANDS + 1, BANDS)
     keys = classes.select("doc", F.explode(F.flatten(F.transform(first, lambda a: F.transform(second, lambda b: F.xxhash64(a, b))))).alias("key"))
-    edges = keys.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    pairs = keys.join(edges, "key").select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("doc").alias("b")), F.struct(F.col("doc").alias("a"), F.col("high").alias("b")))).alias("pair"))
-    return pairs.select("pair.*").where("a < b").distinct()
+    hubs = keys.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.max_by("doc", F.xxhash64("doc", "key")).alias("any")).where("low < high")
+    pairs = keys.join(hubs.drop("high"), "key").select("doc", F.explode(F.array("low", "any")).alias("hub")).where("doc != hub")
+    return pairs.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
