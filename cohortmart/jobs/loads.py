@@ -7,6 +7,7 @@ result read back from what it wrote.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -298,11 +299,26 @@ def star_schema_create(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_from(spark, folder, "schema")
     create_star_schema(wh)
     create_star_schema(wh)
+    return describe_tables(wh)
+
+
+def _stored_fields(wh: Warehouse, spec: schemas.TableSpec) -> list:
+    try:
+        return wh.spark.read.parquet(wh.location(spec.name)).schema.fields
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spec.schema.fields  # a fact table without rows has no files yet
+
+
+def describe_tables(wh: Warehouse) -> DataFrame:
+    """Columns and types of the star-schema tables as their files hold them; files don't say what may be NULL, the schema does."""
     rows = []
     for spec in schemas.STAR_SCHEMA:
-        for pos, f in enumerate(spec.schema.fields, start=1):
-            rows.append((spec.name, pos, f.name, f.dataType.simpleString(), f.nullable))
-    return spark.createDataFrame(
+        declared = {f.name: f.nullable for f in spec.schema.fields}
+        stored = [f for f in _stored_fields(wh, spec) if f.name in declared]
+        rows += [(spec.name, pos, f.name, f.dataType.simpleString(), declared[f.name]) for pos, f in enumerate(stored, start=1)]
+    return wh.spark.createDataFrame(
         rows, "table_name string, column_position int, column_name string, data_type string, nullable boolean"
     )
 
