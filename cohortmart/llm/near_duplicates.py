@@ -11,11 +11,11 @@ similarity of 75 % two texts miss each other in all tables with a chance of 0.05
 at 85 % with less than one in 100,000.
 
 Texts with equal sets are one class, so copies don't multiply the work. Within a
-table key every class is compared with the smallest document id there and with one
-that a hash of the key picks, never each with each. As a text has BANDS**2 keys, it
-meets ever other members of a large group, so groups join up. Only a text whose few
-links lie in a group of hundreds may be left out of it. Every link is confirmed on
-the full sets.
+table key every class is first compared with the smallest document id there and with
+one that a hash of the key picks. As a text has BANDS**2 keys, it meets ever other
+members of a large group, so most groups join up. Groups that still share a table key
+form an area, and all texts of an area are then compared with each other, so no pair
+of different groups under one key is left out. Every link is confirmed on the full sets.
 
 A null or blank text has an empty set and is linked with nothing. A row without an
 id is left alone. Rows that repeat an id count as one document.
@@ -39,6 +39,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS = 10
 ROWS = 2
+#: Runs of words in a block of texts that are compared with another block at once, about.
+BLOCK_SHINGLES = 100_000
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 2 * BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -107,17 +109,66 @@ def _candidates(classes: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
 
 
+def _joining_links(key: tuple, rows: pa.Table) -> pa.Table:
+    """Links between texts of two blocks that join their groups, as few as do so."""
+    low, high = key[1].as_py(), key[2].as_py()
+    docs, block = rows["doc"].to_numpy(), rows["block"].to_numpy()
+    groups = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+    sets = list(_sets(rows["text"].combine_chunks()))
+    sizes = np.array([len(s) for s in sets])
+    indexed = np.flatnonzero(block == low)
+    hashes, holders = np.concatenate([sets[i] for i in indexed] or [np.zeros(0, np.uint64)]), np.repeat(indexed, sizes[indexed])
+    order = np.argsort(hashes, kind="stable")
+    hashes, holders = hashes[order], holders[order]
+    found = []
+    for i in np.flatnonzero(block == high):
+        first, stop = np.searchsorted(hashes, sets[i]), np.searchsorted(hashes, sets[i], "right")
+        counts = stop - first
+        at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        common = np.bincount(holders[at], minlength=len(sets))
+        alike = np.flatnonzero((common > 0) & (100 * common >= MIN_PERCENT * (sizes + sizes[i] - common)) & (groups != groups[i]))
+        for j in alike:
+            if groups[j] != groups[i]:
+                found.append((docs[i], docs[j]))
+                groups[groups == groups[j]] = groups[i]
+    found = np.array(found, np.int64).reshape(-1, 2)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def _links_between_groups(texts: DataFrame, classes: DataFrame, pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Links that `pairs` missed between groups that share a table key.
+
+    Under each key all documents are paired with its smallest one, so groups that share
+    a key are connected by pairs. An area's texts are dealt into blocks, and each block
+    meets each other one in a task of its own.
+    """
+    group = lambda doc: members.select(F.col("node").alias(doc), F.col("component").alias(f"of_{doc}"))
+    apart = pairs.join(group("a"), "a", "left").join(group("b"), "b", "left").select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).where("a != b")
+    areas = connected_components(apart).toDF("component", "area")
+    areas = areas.union(areas.select("area", "area").distinct())
+    own = classes.groupBy("doc").agg(F.sum("n_shingles").alias("n")).join(group("doc"), "doc", "left").select("doc", "n", F.coalesce("of_doc", "doc").alias("component"))
+    inside = staged(own.join(areas, "component"), "areas")
+    blocks = inside.groupBy("area").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    dealt = inside.join(blocks, "area").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks"))
+    met = dealt.join(texts, "doc").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = met.select("area", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc", "component", "text")
+    return met.groupBy("area", "low", "high").applyInArrow(_joining_links, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row of `docs`: its id, `n_shingles`, `component_id` (the smallest id
     of its group) and `kept` (whether that is its own)."""
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     sets = staged(texts.select("doc", signature("text").alias("s")).select("doc", "s.*"), "shingle-sets")
-    classes = sets.where("n_shingles > 0 AND doc IS NOT NULL").groupBy("set_a", "set_b").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"))
+    classes = sets.where("n_shingles > 0 AND doc IS NOT NULL").groupBy("set_a", "set_b").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles"))
     pairs = staged(_candidates(classes), "candidates")
     links = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").where(similar("text_a", "text_b")).select("a", "b")
     # Rows that repeat an id belong together, whatever their texts.
     same = sets.where("n_shingles > 0 AND doc IS NOT NULL").join(classes.select("set_a", "set_b", F.col("doc").alias("low")), ["set_a", "set_b"])
     members = connected_components(links.union(same.where("low < doc").select("low", "doc")))
+    missed = staged(_links_between_groups(texts, classes, pairs, members), "missed-links")
+    if not missed.isEmpty():
+        members = connected_components(members.union(missed))
     found = sets.join(members, F.col("doc") == F.col("node"), "left")
     component = F.coalesce("component", "doc")
     return found.select(F.col("doc").alias(doc_id), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc"), F.lit(True)).alias("kept"))

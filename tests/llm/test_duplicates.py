@@ -51,6 +51,15 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert len(set(group)) < len(group) - 10
 
 
+def test_texts_with_one_link_join_their_large_group(spark):
+    """Made-up texts with one of two words at nine places, and each again with a word of its own at a tenth.
+    Only texts that differ at a single place are linked."""
+    word = lambda i, n: f"w{i}" if i % 5 or i == 0 else f"{'ab'[n >> (i // 5 - 1) & 1]}{i}"
+    family = [[word(i, n) if i < 50 else f"w{i}" for i in range(60)] for n in range(512)]
+    others = [[*words[:50], f"own{n}", *words[51:]] for n, words in enumerate(family)]
+    assert {r.component_id for r in near_duplicates(frame(spark, map(" ".join, family + others))).collect()} == {0}
+
+
 def test_repeated_passages_match_all_windows(spark, texts):
     words = [WORD.findall(t) for t in texts]
     seen, expected = set(), {}
