@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..session import new_work_dir
+from .conversation_repair import repair_report
 from .decontamination import find_benchmark_text
+from .hard_negatives import mine_hard_negatives
 from .html_extraction import learn_extraction, main_text
 from .language_id import language_of, learn_languages
 from .language_model import score_texts
@@ -21,8 +24,11 @@ from .sentencepiece_lattice import SentencePiece, read_pieces
 from .staging import text_batches
 from .token_files import read_token_files, write_token_files
 from .toxicity import learn_toxicity, toxicity
+from .url_filter import judge_urls
 
 
+#: Hosts and paths of pages: host, path, verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 #: The id that ends each document in token files.
 END_ID = 2
 
@@ -46,8 +52,6 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 @F.arrow_udf(StringType())
 def words_sha256(texts: pa.Array) -> pa.Array:
     """SHA-256 of a text's words joined by single spaces."""
-    from hashlib import sha256
-
     return pa.array([sha256(b" ".join((t or "").encode().split())).hexdigest() for t in texts.to_pylist()], pa.string())
 
 
@@ -110,3 +114,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log-probability of every document, learned from four fifths of them."""
     scored = score_texts(_table(spark, folder, "documents"), _remainder(5) != 1)
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of every web page's URL."""
+    return judge_urls(_table(spark, folder, "pages").select("page_id", "url"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string")).drop("url")
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth row of `embeddings`."""
+    return mine_hard_negatives(embeddings, "vec_id % 100 = 0")
+
+
+def conversation_faults(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults and repair of each of `conversations` (conv_id); one of which no turn is left has none."""
+    found = conversations.select("conv_id").distinct().join(repair_report(turns), "conv_id", "left")
+    return found.fillna(0).fillna({"audit": "", "repaired_sha256": sha256().hexdigest()})
