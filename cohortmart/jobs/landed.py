@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import decode, dimensions
-from ..plans import batches, landed, requests_log
+from ..plans import batches, landed, report_totals, requests_log
 from ..session import new_work_dir
 from ..sources import report_api
 from ..sources.warehouse import Warehouse
@@ -101,6 +101,14 @@ def performance_history(spark: SparkSession, folder: str) -> DataFrame:
     return landed.performance_history(decoded(spark, folder))
 
 
+def report_as_of(spark: SparkSession, folder: str, times: list | None = None) -> DataFrame:
+    """The monthly campaign report as it stood at each of ``times``; by default, at the end of each run."""
+    if times is None:
+        requests = tables(spark, folder).table("report_requests")
+        times = [r[0] for r in requests.groupBy("source_date").agg(F.max("requested_at")).select("max(requested_at)").collect()]
+    return report_totals.report_as_of(decoded(spark, folder, lod="c"), times)
+
+
 def report_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch every expected slice again from the stored responses; returns the records as landed.
 

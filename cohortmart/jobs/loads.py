@@ -7,6 +7,8 @@ result read back from what it wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,8 @@ from ..operators.latest import key_complete
 from ..operators.merge import assign_new_ids, touched_months
 from ..operators.validate import ConstraintViolation, check_batch
 from ..plans import backfill as backfill_plan
-from ..plans import batches, kpi_report, loads
-from ..sources.warehouse import Warehouse, months_filter
+from ..plans import batches, kpi_report, loads, report_totals
+from ..sources.warehouse import Warehouse
 from .common import decoded, tables, warehouse_from
 
 CAMPAIGN_STEPS = [
@@ -123,7 +125,7 @@ def _registered_batch(wh: Warehouse, rows: DataFrame, lod: str) -> tuple[DataFra
         if not fresh.isEmpty():
             wh.append(dim_name, fresh)
         dims[dim_name] = reg.select(id_col, name_col)
-    return loads._map_ids(rows, lod, dims["campaigns"], dims["ads"]), dims
+    return loads.map_ids(rows, lod, dims["campaigns"], dims["ads"]), dims
 
 
 def _upsert_job(spark, folder, lod, cohort: bool) -> DataFrame:
@@ -167,7 +169,7 @@ def append_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_from(spark, folder, "append-performance", [spec.name, "campaigns"])
     batch = batches.performance_batch(decoded(spark, folder, lod="c"), "c")
     camps = wh.table("campaigns")
-    mapped = wh.materialize(loads._map_ids(batch, "c", camps, None), "append-batch")
+    mapped = wh.materialize(loads.map_ids(batch, "c", camps, None), "append-batch")
     keys = list(spec.natural_key)
     complete = key_complete(keys)
     months = touched_months(mapped)
@@ -219,27 +221,24 @@ def dimension_delete_set_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_campaigns(wh: Warehouse, doomed: DataFrame) -> DataFrame:
     """Remove campaign ids in ``doomed`` and set the facts' references to NULL; returns the changed fact rows."""
-    wh.id_floor("campaigns")  # pin the high-water mark so deleted ids are never issued again
+    staged = [wh.stage("campaigns", wh.table("campaigns").join(doomed, "campaign_id", "left_anti"))]
     changes = []
     for spec in schemas.FACTS:
         hit = wh.table(spec.name).join(doomed, "campaign_id", "left_semi")
         changed = wh.materialize(hit.select("id", "campaign_id", "execution_date"), f"{spec.name}-nulled")
         months = touched_months(changed)
         if months:
-            rows = wh.table(spec.name, months=months).join(
+            rows = wh.table(spec.name, months=months, arrivals=True).join(
                 changed.select("id", F.lit(True).alias("_hit")), "id", "left"
             )
             rows = rows.withColumn(
                 "campaign_id", F.when(F.col("_hit"), F.lit(None).cast("bigint")).otherwise(F.col("campaign_id"))
             ).drop("_hit")
-            wh.overwrite_months(spec.name, rows)
+            staged.append(wh.stage(spec.name, rows, "months"))
         changes.append(changed.select(F.lit(spec.name).alias("table_name"), "id",
                                       F.col("campaign_id").alias("former_campaign_id")))
-    wh.replace("campaigns", wh.table("campaigns").join(doomed, "campaign_id", "left_anti"))
-    out = changes[0]
-    for c in changes[1:]:
-        out = out.unionByName(c)
-    return out
+    wh.commit(staged)
+    return reduce(DataFrame.unionByName, changes)
 
 
 def batch_change_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +251,7 @@ def batch_change_summary(spark: SparkSession, folder: str) -> DataFrame:
         for cohort in (False, True):
             spec = schemas.GRAIN_FACTS[lod][1 if cohort else 0]
             batch = batches.cohort_batch(rows, lod) if cohort else batches.performance_batch(rows, lod)
-            mapped = loads._map_ids(batch, lod, camps, ads)
+            mapped = loads.map_ids(batch, lod, camps, ads)
             parts.append(change_outcomes(mapped, t.table(spec.name), spec))
     out = parts[0]
     for p in parts[1:]:
@@ -325,8 +324,7 @@ def describe_tables(wh: Warehouse) -> DataFrame:
 
 def create_star_schema(wh: Warehouse) -> None:
     """Create missing tables (existing ones and their rows are kept) and (re)create the report view."""
-    for spec in schemas.STAR_SCHEMA:
-        wh.create(spec.name)
+    wh.create_missing(schemas.STAR_SCHEMA)
     kpi_report.monthly_campaign_metrics(
         wh.table("fact_campaign_performance"), wh.table("fact_campaign_metrics"), wh.table("campaigns")
     ).createOrReplaceTempView("monthly_campaign_metrics")
@@ -372,37 +370,15 @@ def warehouse_query(spark: SparkSession, folder: str, sql: str = MONTHS_REPORTED
 
 
 def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Load campaign facts, then recompute the stored monthly report for the touched months only."""
+    """Load campaign facts and bring the stored monthly report up to date from the changed rows alone.
+
+    Facts and report change in one step. Returns the report of the months that the load touched.
+    """
     wh = warehouse_from(spark, folder, "report-refresh",
                         ["campaigns", "fact_campaign_performance", "fact_campaign_metrics"])
-    report_path = f"{wh.root}/monthly_campaign_metrics"
-    before = kpi_report.monthly_campaign_metrics(
-        wh.table("fact_campaign_performance"), wh.table("fact_campaign_metrics"), wh.table("campaigns")
-    )
-    before.write.mode("overwrite").partitionBy("month").parquet(report_path)
-    result = loads.load(
-        wh, decoded(spark, folder, lod="c"), tables(spark, folder).table("report_requests"), CAMPAIGN_STEPS
-    )
-    months = set()
-    for name, path in result.staged:
-        if name in ("fact_campaign_performance", "fact_campaign_metrics"):
-            changed = wh.read_staged(name, path).filter(F.col("was_updated") | F.col("was_inserted"))
-            months |= set(touched_months(changed))
-    months = sorted(months, key=lambda m: (m is None, m))
-    fresh = refresh_months(wh, months)
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
-        report_path
-    )
-    return (
-        spark.read.parquet(report_path)
-        .filter(months_filter(months))
-        .select(*fresh.columns)
-        .orderBy(F.col("campaign_name").asc_nulls_last(), F.col("month").asc_nulls_last())
-    )
-
-
-def refresh_months(wh: Warehouse, months: list) -> DataFrame:
-    """The monthly report rows of ``months`` only; fact scans are pruned to those partitions."""
-    perf = wh.table("fact_campaign_performance", months=months)
-    cohort = wh.table("fact_campaign_metrics", months=months)
-    return kpi_report.monthly_campaign_metrics(perf, cohort, wh.table("campaigns"))
+    report_totals.create_totals(wh)
+    result = loads.run_load(wh, decoded(spark, folder, lod="c"), tables(spark, folder).table("report_requests"), CAMPAIGN_STEPS)
+    wh.commit([*result.staged, *report_totals.stage_totals(wh, result.staged)])
+    facts = [s for s in result.staged if s.name in ("fact_campaign_performance", "fact_campaign_metrics")]
+    months = {m for s in facts for m in touched_months(wh.read_staged(s).filter("was_updated OR was_inserted"))}
+    return report_totals.stored_report(wh, sorted(months, key=str))

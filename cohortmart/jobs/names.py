@@ -17,7 +17,7 @@ from .common import warehouse_from
 
 def _moved_facts(wh: Warehouse, spec: schemas.TableSpec, moves: dict[str, DataFrame], months: list | None) -> DataFrame:
     """The table's rows under their surviving ids, with ``_moved``."""
-    rows = wh.table(spec.name, months=months).withColumn("_moved", F.lit(False))
+    rows = wh.table(spec.name, months=months, arrivals=True).withColumn("_moved", F.lit(False))
     for id_col, pairs in moves.items():
         if id_col in spec.columns:
             rows = rows.join(pairs.toDF(id_col, "_new"), id_col, "left").withColumns(
@@ -30,13 +30,12 @@ def merge_names(wh: Warehouse) -> DataFrame:
     """Keep the lowest id of each group of spellings and move the facts of the others to it.
 
     Where a moved row meets others of the same complete key, the last written
-    one stays. Returns each fact row moved or removed. The facts change before the
-    dimensions, so a run that stopped half-way is finished by the next one.
+    one stays. Returns each fact row moved or removed. All tables change in one step.
     """
     groups = wh.materialize(name_variant_groups({n: wh.table(n) for n in ("campaigns", "ads")}), "name-variants")
     pairs = groups.select("dimension", F.explode(F.slice("ids", F.lit(2), F.size("ids"))).alias("old"), F.col("ids")[0].alias("new"))
     moves = {f"{d}_id": pairs.filter(F.col("dimension") == d).select("old", "new") for d in ("campaign", "ad")}
-    changes = []
+    changes, staged = [], []
     for spec in schemas.FACTS:
         keys = list(spec.natural_key)
         months = touched_months(_moved_facts(wh, spec, moves, None).filter("_moved"))
@@ -47,17 +46,17 @@ def merge_names(wh: Warehouse) -> DataFrame:
             .groupBy(*keys).agg(F.max(F.struct("processing_timestamp", "id")).alias("_last"))
         )
         outcome = F.when(F.col("id") != F.col("_last.id"), F.lit("removed")).when(F.col("_moved"), F.lit("moved"))
-        merged = wh.materialize(rows.join(last, keys, "left").select(*spec.columns, outcome.alias("outcome")), f"{spec.name}-renamed")
+        merged = wh.materialize(rows.join(last, keys, "left").select(*spec.columns, *schemas.ARRIVAL.fieldNames(), outcome.alias("outcome")), f"{spec.name}-renamed")
         if months:
-            wh.overwrite_months(spec.name, merged.filter("outcome IS NULL OR outcome = 'moved'"))
+            staged.append(wh.stage(spec.name, merged.filter("outcome IS NULL OR outcome = 'moved'"), "months", months))
         ad = F.col("ad_id") if "ad_id" in spec.columns else F.lit(None).cast("bigint")
         changes.append(merged.filter("outcome IS NOT NULL").select(
             F.lit(spec.name).alias("table_name"), "id", "campaign_id", ad.alias("ad_id"), "outcome"
         ))
     for spec in schemas.DIMENSIONS:
-        wh.id_floor(spec.name)  # removed ids are never issued again
         gone = moves[spec.row_id].select(F.col("old").alias(spec.row_id))
-        wh.replace(spec.name, wh.table(spec.name).join(gone, spec.row_id, "left_anti"))
+        staged.append(wh.stage(spec.name, wh.table(spec.name).join(gone, spec.row_id, "left_anti")))
+    wh.commit(staged)
     return reduce(DataFrame.unionByName, changes)
 
 

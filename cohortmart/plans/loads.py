@@ -10,8 +10,7 @@ period is skipped and later periods still run.
 Re-expressed set-based: whether a step fails depends only on its own
 period's rows, so all periods are evaluated at once (one aggregate per grain
 gives every period's first failing step). The rows of steps that commit are
-then deduplicated across all periods by last arrival (period order, then
-arrival time and position) and merged with one month-scoped upsert per fact
+then deduplicated across all periods by last arrival and merged with one month-scoped upsert per fact
 table. The result equals running the periods one by one.
 """
 
@@ -19,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,11 +30,14 @@ from ..operators.latest import key_complete, latest_per_key
 from ..operators.lookup import lookup_ids
 from ..operators.merge import touched_months, upsert
 from ..session import run_concurrently
-from ..sources.warehouse import Warehouse
+from ..sources.warehouse import Staged, Warehouse
 from .batches import COHORT_VALUES, PERFORMANCE_VALUES, name_keys
 
 PERIOD = ["source_date", "period_from", "period_to"]
 
+#: What a merge tells of each row it writes.
+CHANGES = ("was_updated", "was_inserted", "old")
+
 # Steps of one period, in the order a backfill runs them.
 BACKFILL_STEPS = [
     ("ad_dimensions", "a", "dimensions"),
@@ -96,12 +99,14 @@ def period_status(decoded: DataFrame, periods: DataFrame, steps: list[tuple[str,
 
 @dataclass
 class LoadResult:
+    """What a load has written but not committed, and its status per period."""
+
     status: DataFrame
-    staged: list[tuple[str, str]]
+    staged: list[Staged]
     load_ts: datetime
 
 
-def _map_ids(batch: DataFrame, lod: str, campaigns: DataFrame, ads: DataFrame | None) -> DataFrame:
+def map_ids(batch: DataFrame, lod: str, campaigns: DataFrame, ads: DataFrame | None) -> DataFrame:
     """The batch with surrogate ids for its names."""
     out = lookup_ids(batch, "campaign", campaigns, "campaign_name", "campaign_id")
     if lod == "a":
@@ -118,7 +123,7 @@ def _step_rows(decoded: DataFrame, lod: str, kind: str) -> tuple[DataFrame, list
         rows = rows.filter(F.col("has_cohort"))
         keys = [*name_keys(lod), "execution_date", "lifeday"]
         values = COHORT_VALUES
-    return rows.select(*keys, *values, "response_id", "pos", "requested_at", "period_idx", *PERIOD), keys, values
+    return rows.select(*keys, *values, "response_id", "pos", "requested_at", *PERIOD), keys, values
 
 
 def _rows_written(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -151,7 +156,7 @@ def run_load(
     decoded = decoded.join(F.broadcast(periods), PERIOD, "inner")
     status = wh.materialize(period_status(decoded, periods, steps), "period_status")
 
-    # 1. Dimensions: names of every period whose dimension step runs.
+    # 1. Dimensions: new names of every period whose dimension step runs.
     name_sets: dict[str, list[DataFrame]] = {"campaigns": [], "ads": []}
     for i, (name, lod, kind) in enumerate(steps):
         if kind != "dimensions":
@@ -162,23 +167,11 @@ def run_load(
         name_sets["campaigns"].append(rows.select(F.col("seen_campaign").alias("name")))
         if lod == "a":
             name_sets["ads"].append(rows.select(F.col("seen_ad").alias("name")))
-    dims = {}
-    staged: list[tuple[str, str]] = []
-    for dim_name, id_col, name_col in (("campaigns", "campaign_id", "campaign_name"), ("ads", "ad_id", "ad_name")):
-        if not wh.exists(dim_name):
-            dims[dim_name] = None
-            continue
-        current = wh.table(dim_name)
-        if name_sets[dim_name]:
-            names = name_sets[dim_name][0]
-            for extra in name_sets[dim_name][1:]:
-                names = names.unionByName(extra)
-            registered = dimensions.register(current, names, id_col, name_col, wh.id_floor(dim_name))
-            path = wh.stage(dim_name, registered)
-            staged.append((dim_name, path))
-            dims[dim_name] = wh.read_staged(dim_name, path)
-        else:
-            dims[dim_name] = current
+    known = [d for d in schemas.DIMENSIONS if wh.exists(d.name)]
+    staged = run_concurrently([
+        lambda d=d: register_names(wh, d, reduce(DataFrame.unionByName, name_sets[d.name])) for d in known if name_sets[d.name]
+    ])
+    dims = {d.name: wh.table(d.name) for d in known} | {s.name: wh.after(s) for s in staged}
 
     # 2. Facts: rows of committed steps, deduplicated across periods, one merge
     #    per table; the tables are independent, so their merges run concurrently.
@@ -192,70 +185,51 @@ def run_load(
             F.broadcast(status.filter(F.col("_failed_idx") > i).select(*PERIOD)), PERIOD, "left_semi"
         )
         counts = counts.join(_rows_written(rows, keys).withColumnRenamed("rows", f"{name}_rows"), PERIOD, "left")
-        latest = latest_per_key(
-            rows.drop(*PERIOD), keys, order=("period_idx", "requested_at", "pos", "response_id")
-        )
         spec = schemas.GRAIN_FACTS[lod][0 if kind == "performance" else 1]
-        batch = _map_ids(latest, lod, dims["campaigns"], dims["ads"])
-        merges.append((spec, batch))
-    paths = run_concurrently([lambda spec=spec, batch=batch: stage_merge(wh, spec, wh.materialize(batch, f"{spec.name}-batch"), load_ts)
-                              for spec, batch in merges])
-    staged += [(spec.name, path) for (spec, _), path in zip(merges, paths) if path is not None]
+        merges.append((spec, map_ids(latest_per_key(rows.drop(*PERIOD), keys), lod, dims["campaigns"], dims.get("ads"))))
+    merged = run_concurrently([lambda spec=spec, batch=batch: stage_merge(wh, spec, wh.materialize(batch, f"{spec.name}-batch"), load_ts)
+                               for spec, batch in merges])
     step_cols = [f"{n}_rows" for n, _, k in steps if k != "dimensions"]
     counts = counts.select(
         *PERIOD, "period_idx", "failed_step", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in step_cols]
     )
-    return LoadResult(status=wh.materialize(counts, "load_status"), staged=staged, load_ts=load_ts)
+    return LoadResult(wh.materialize(counts, "load_status"), staged + [m for m in merged if m is not None], load_ts)
+
+
+def register_names(wh: Warehouse, dim: schemas.TableSpec, names: DataFrame) -> Staged:
+    """The names that a dimension does not hold yet, with new ids, written to be appended."""
+    id_col, name_col = dim.columns
+    return wh.stage(dim.name, dimensions.register(wh.table(dim.name), names, id_col, name_col, wh.id_floor(dim.name)).filter("is_new"), "append")
 
 
-def stage_merge(wh: Warehouse, spec: schemas.TableSpec, batch: DataFrame, load_ts: datetime) -> str | None:
-    """Merge a stored batch (ids mapped, with response_id/pos) with the stored months it touches, into staging.
+def stage_merge(wh: Warehouse, spec: schemas.TableSpec, batch: DataFrame, load_ts: datetime) -> Staged | None:
+    """Merge a stored batch (ids mapped, with its arrival) with the stored months it touches, without changing the table.
 
-    The staged rows replace those months when published and carry
-    ``was_updated`` and ``was_inserted`` flags. Returns None for an empty batch.
+    The written rows carry what ``upsert`` tells of each. Returns None for an empty batch.
     """
-    batch = batch.select(*spec.natural_key, *spec.measures, "response_id", "pos")
+    batch = batch.select(*spec.natural_key, *spec.measures, *[c for c in schemas.ARRIVAL.fieldNames() if c in batch.columns])
     months = touched_months(batch)
     if not months:
         return None
-    stored = wh.table(spec.name, months=months)
-    merged = upsert(stored, batch, spec, load_ts, wh.id_floor(spec.name) + 1)
-    return wh.stage(spec.name, merged, keep=("was_updated", "was_inserted"))
-
-
-def publish_all(wh: Warehouse, staged: list[tuple[str, str]]) -> None:
-    """Publish staged tables (idempotent) and raise the id high-water marks.
-
-    Partition overwrites of different tables run concurrently; generation
-    switches (dimensions) and the catalog update run after them, one at a time.
-    """
-    def max_id(name, path):
-        row_id = schemas.SPECS[name].row_id
-        return wh.read_staged(name, path).agg(F.max(row_id)).first()[0] if row_id else None
-
-    floors = dict(zip([n for n, _ in staged], run_concurrently([lambda n=n, p=p: max_id(n, p) for n, p in staged])))
-    partitioned = [(n, p) for n, p in staged if schemas.SPECS[n].partition_by_month]
-    run_concurrently([lambda n=n, p=p: wh.publish(n, p) for n, p in partitioned])
-    for name, path in staged:
-        if not schemas.SPECS[name].partition_by_month:
-            wh.publish(name, path)
-    wh.raise_id_floors({n: v for n, v in floors.items() if v is not None})
+    stored = wh.table(spec.name, months=months, arrivals=True)
+    merged = upsert(stored, batch, spec, load_ts, wh.id_floor(spec.name) + 1, keep_old=True)
+    return wh.stage(spec.name, merged, "months", keep=CHANGES)
 
 
 def merge_into(wh: Warehouse, spec: schemas.TableSpec, batch: DataFrame, load_ts: datetime) -> DataFrame:
     """Upsert a batch into a fact table now; returns the merged months' rows with change flags."""
-    path = stage_merge(wh, spec, batch, load_ts)
-    if path is None:
+    staged = stage_merge(wh, spec, batch, load_ts)
+    if staged is None:
         empty = wh.table(spec.name).limit(0)
         return empty.withColumn("was_updated", F.lit(False)).withColumn("was_inserted", F.lit(False))
-    publish_all(wh, [(spec.name, path)])
-    return wh.read_staged(spec.name, path)
+    wh.commit([staged])
+    return wh.read_staged(staged)
 
 
 def load(wh: Warehouse, decoded: DataFrame, requests: DataFrame, steps, load_ts=None) -> LoadResult:
-    """Run a load and publish everything it staged."""
+    """Run a load and commit everything it wrote, all tables at once."""
     result = run_load(wh, decoded, requests, steps, load_ts)
-    publish_all(wh, result.staged)
+    wh.commit(result.staged)
     return result
 
 

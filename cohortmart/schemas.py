@@ -166,19 +166,44 @@ REPORT_RECORDS = T.StructType([
     _f("record", T.StringType()),
 ])
 
-# Arrival position of the row currently stored for each performance key,
-# kept by the streaming upsert so that a record applied later but delivered
-# earlier never overwrites a later delivery.
-PERFORMANCE_ARRIVALS = TableSpec(
-    name="fact_campaign_performance_arrivals",
+# When and where the record behind a stored fact row arrived, in order of weight: the row
+# gives way only to a later arrival. NULL for rows that come from no record.
+ARRIVAL = T.StructType([
+    _f("requested_at", T.TimestampType()),
+    _f("pos", T.IntegerType()),
+    _f("response_id", T.LongType()),
+])
+
+_PERIOD = [_f("source_date", T.DateType()), _f("period_from", T.DateType()), _f("period_to", T.DateType())]
+
+# One row per load of a request period; the latest is the period's status.
+LOAD_STATUS = TableSpec(
+    name="load_status",
+    schema=T.StructType([
+        *_PERIOD,
+        _f("failed_step", T.StringType()),
+        *[_f(f"{step}_rows", T.LongType()) for step in ("ad_performance", "ad_metrics", "campaign_performance", "campaign_metrics")],
+        _f("loaded_at", T.TimestampType()),
+    ]),
+)
+# The successful responses that each period was loaded from.
+LOADED_RESPONSES = TableSpec(name="loaded_responses", schema=T.StructType([*_PERIOD, _f("response_id", T.LongType())]))
+
+# The sums behind the monthly campaign report, by name and type.
+REPORT_MEASURES = {"total_spend": "decimal(38,6)", "total_registrations": "bigint"} | {
+    f"{m}_{n}": kind for n in LIFEDAYS for m, kind in (("payers", "bigint"), ("players", "bigint"), ("revenue", "decimal(38,6)"))
+}
+# Per campaign and month (``execution_date`` is its first day): performance rows, sums, and the values in each.
+REPORT_TOTALS = TableSpec(
+    name="monthly_campaign_totals",
     schema=T.StructType([
         _f("campaign_id", T.LongType()),
         _f("execution_date", T.DateType()),
-        _f("requested_at", T.TimestampType()),
-        _f("pos", T.IntegerType()),
-        _f("response_id", T.LongType()),
+        _f("row_count", T.LongType()),
+        *[_f(m, T.LongType() if kind == "bigint" else T.DecimalType(38, 6)) for m, kind in REPORT_MEASURES.items()],
+        *[_f(f"n_{m}", T.LongType()) for m in REPORT_MEASURES],
     ]),
     natural_key=("campaign_id", "execution_date"),
     partition_by_month=True,
 )
-SPECS[PERFORMANCE_ARRIVALS.name] = PERFORMANCE_ARRIVALS
+SPECS |= {s.name: s for s in (LOAD_STATUS, LOADED_RESPONSES, REPORT_TOTALS)}

@@ -2,25 +2,27 @@
 
 Layout under ``root`` (a shared folder every executor can reach):
 
-* ``<table>/<generation>/`` holds a table's Parquet files. Fact tables are
-  partitioned by ``month`` (first day of ``execution_date``'s month; NULL
-  dates go to the default partition), so an upsert rewrites only the months
-  it touches, through ``partitionOverwriteMode=dynamic``.
-* ``_catalog/`` is an append-only log of (table, location, dropped,
-  id_floor, version). The latest entry per table is its state. Creating,
-  replacing and dropping a table only append to this log, so a replace
-  switches readers to the new generation in one small write and no job
-  ever deletes data it did not create itself.
-* ``_staging/`` holds data written before it is published (a table is never
-  overwritten while it is being read).
-
-There is one writer per warehouse at a time.
+* ``<table>/gen=<id>/`` holds the files of one write; those of fact tables lie in
+  ``month=<first day>/`` below it (NULL dates in the default partition).
+* ``_catalog/`` is an append-only log. An entry holds the whole state of a
+  table: which write each of its months is read from. All entries of one change
+  go into one file, so readers see either none or all of it, whatever number of
+  tables it touches. After every ``EPOCH`` changes a new log starts with the state
+  of all tables, so opening a warehouse never reads more than one log.
+* ``_staging/`` holds intermediate results.
+
+Files are never changed or deleted: a job writes new ones and then commits them, so a
+stop at any point leaves the tables as they were, and running jobs keep what they read.
+
+Fact tables also store when and where each row's record arrived (``ARRIVAL``), which
+``table(..., arrivals=True)`` returns. There is one writer per warehouse at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from dataclasses import dataclass
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,22 +34,49 @@ from ..session import run_concurrently
 from .tables import read_if_exists
 
 PARTITION = "month"
+EPOCH = 100
+#: Writes that a month, or a table without months, is read from before an append joins them.
+MAX_WRITES = 32
+
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 _CATALOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("location", T.StringType(), True),
     T.StructField("dropped", T.BooleanType(), False),
     T.StructField("id_floor", T.LongType(), True),
+    T.StructField("parts", T.MapType(T.StringType(), T.ArrayType(T.StringType())), False),
     T.StructField("version", T.LongType(), False),
     T.StructField("written_at", T.TimestampType(), False),
 ])
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows written for a table that are not part of it yet.
+
+    ``how`` says what they become on commit: the whole table (``all``), the whole of
+    ``months`` (``months``) or further rows (``append``).
+    """
+
+    name: str
+    location: str
+    how: str
+    months: tuple
+    found: tuple
+    highest_id: int | None
+
+
+def _folder(month: date | None) -> str:
+    return f"{PARTITION}={_NO_MONTH if month is None else month.isoformat()}"
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._state: dict[str, dict] | None = None
+        self._epoch = 0
         self._specs: dict[str, schemas.TableSpec] = dict(schemas.SPECS)
 
     def spec(self, name: str) -> schemas.TableSpec:
@@ -65,140 +94,170 @@ class Warehouse:
         return self.create(name)
 
     # -- catalog -----------------------------------------------------------
-    def _catalog_path(self) -> str:
-        return f"{self.root}/_catalog"
+    def _log_path(self, epoch: int) -> str:
+        return f"{self.root}/_catalog" + (f"-{epoch}" if epoch else "")
+
+    def _read_log(self, epoch: int) -> DataFrame | None:
+        return read_if_exists(self.spark.read.schema(_CATALOG_SCHEMA), self._log_path(epoch))
+
+    def _last_epoch(self) -> int:
+        """Logs are numbered without gaps: double the number until none is there, then halve the distance."""
+        low, step = 0, 1
+        while self._read_log(low + step) is not None:
+            low, step = low + step, 2 * step
+        while step > 1:
+            step //= 2
+            if self._read_log(low + step) is not None:
+                low += step
+        return low
 
     def catalog(self) -> dict[str, dict]:
         """Latest catalog entry per table (metadata: a handful of rows)."""
         if self._state is None:
-            log = read_if_exists(self.spark.read.schema(_CATALOG_SCHEMA), self._catalog_path())
+            self._epoch = self._last_epoch()
+            log = self._read_log(self._epoch)
             rows = log.collect() if log is not None else []
-            state: dict[str, dict] = {}
-            for r in sorted(rows, key=lambda r: r["version"]):
-                state[r["table_name"]] = r.asDict()
-            self._state = state
+            self._state = {r["table_name"]: r.asDict() for r in sorted(rows, key=lambda r: r["version"])}
         return self._state
 
     def _log(self, entries: list[dict]) -> None:
-        """Append catalog entries in one write: they take effect together."""
+        """Write the new state of some tables in one file: they take effect together."""
         state = self.catalog()
-        version = max([e["version"] for e in state.values()], default=0)
-        now = datetime.now(timezone.utc)
-        rows = []
+        last = max([e["version"] for e in state.values()], default=0)
+        changed = {}
         for e in entries:
-            version += 1
-            prev = state.get(e["table_name"], {})
-            floor = max(e.get("id_floor") or 0, prev.get("id_floor") or 0) or None
-            rows.append((e["table_name"], e.get("location"), e.get("dropped", False), floor, version, now))
-        self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._catalog_path()
-        )
+            old = changed.get(e["table_name"]) or state.get(e["table_name"]) or {}
+            floor = max(e.get("id_floor") or 0, old.get("id_floor") or 0) or None
+            changed[e["table_name"]] = {"location": old.get("location"), "dropped": False, "parts": old.get("parts") or {}, **e, "id_floor": floor}
+        epoch = (last + 1) // EPOCH
+        new = {**(state if epoch > self._epoch else {}), **changed}
+        now = datetime.now(timezone.utc)
+        new = {name: {**e, "version": last + 1, "written_at": now} for name, e in new.items()}
+        rows = [tuple(e[f] for f in _CATALOG_SCHEMA.fieldNames()) for e in new.values()]
+        self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(epoch))
         # Single writer: the cached state is updated in place instead of re-read.
-        for row in rows:
-            state[row[0]] = dict(zip(_CATALOG_SCHEMA.fieldNames(), row))
+        self._epoch = epoch
+        state.update(new)
 
     def exists(self, name: str) -> bool:
         e = self.catalog().get(name)
         return e is not None and not e["dropped"]
 
     def location(self, name: str) -> str:
+        """The folder of the table's latest write."""
         if not self.exists(name):
             raise LookupError(f"table {name!r} does not exist")
         return self.catalog()[name]["location"]
 
     def id_floor(self, name: str) -> int:
-        """Highest row id ever issued for a table (ids are never given out twice).
-
-        Recorded in the catalog when ids are issued; for a table loaded from
-        elsewhere it is computed once from the table's own ids.
-        """
-        entry = self.catalog().get(name) or {}
-        if entry.get("id_floor") is None and self.exists(name) and self.spec(name).row_id:
-            found = self.table(name).agg(F.max(self.spec(name).row_id)).first()[0] or 0
-            entry["id_floor"] = found
-            return found
-        return entry.get("id_floor") or 0
-
-    def raise_id_floors(self, floors: dict[str, int | None]) -> None:
-        """Record new high-water marks for several tables in one catalog write."""
-        entries = [
-            {"table_name": n, "location": self.location(n), "id_floor": v}
-            for n, v in floors.items()
-            if v is not None and v > self.id_floor(n)
-        ]
-        if entries:
-            self._log(entries)
-
-    def raise_id_floor(self, name: str, value: int | None) -> None:
-        self.raise_id_floors({name: value})
+        """Highest row id ever issued for a table (ids are never given out twice)."""
+        return (self.catalog().get(name) or {}).get("id_floor") or 0
 
     # -- reads -------------------------------------------------------------
     def _stored_schema(self, name: str) -> T.StructType:
         spec = self.spec(name)
         if spec.partition_by_month:
-            return T.StructType(spec.schema.fields + [T.StructField(PARTITION, T.DateType(), True)])
+            return T.StructType(spec.schema.fields + schemas.ARRIVAL.fields)
         return spec.schema
 
-    def table(self, name: str, months: list | None = None, exclude_months: bool = False) -> DataFrame:
-        """The table's rows; for facts, optionally only (or all but) the listed months.
+    def months(self, name: str) -> list[date | None]:
+        """The months that a fact table holds rows of."""
+        return [None if m == _NO_MONTH else date.fromisoformat(m) for m in self.catalog()[name]["parts"]]
 
-        The month list becomes a filter on the partition column, so only the
-        listed partitions' files are read.
-        """
-        spec = self.spec(name)
-        df = self.spark.read.schema(self._stored_schema(name)).parquet(self.location(name))
-        if months is not None and spec.partition_by_month:
-            cond = months_filter(months)
-            df = df.filter(~cond if exclude_months else cond)
-        return df.select(*spec.columns)
+    def table(self, name: str, months: list | None = None, exclude_months: bool = False, arrivals: bool = False) -> DataFrame:
+        """The table's rows; for facts, optionally only (or all but) the listed months, whose files alone are read."""
+        self.location(name)  # it must exist
+        spec, parts = self.spec(name), self.catalog()[name]["parts"]
+        schema = self._stored_schema(name) if arrivals else spec.schema
+        if spec.partition_by_month:
+            asked = None if months is None else {_folder(m) for m in months}
+            paths = [f"gen={gen}/{PARTITION}={m}" for m, gens in parts.items() for gen in gens
+                     if asked is None or (f"{PARTITION}={m}" in asked) != exclude_months]
+        else:
+            paths = [f"gen={gen}" for gens in parts.values() for gen in gens]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        base = f"{self.root}/{name}"
+        files = self.spark.read.option("basePath", base).schema(T.StructType(schema.fields + [T.StructField("gen", T.StringType())]))
+        return files.parquet(*[f"{base}/{p}" for p in paths]).select(*schema.fieldNames())
 
     # -- writes ------------------------------------------------------------
-    def _new_location(self, name: str) -> str:
-        return f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
-
     def _prepare(self, name: str, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-        spec = self.spec(name)
         # Columns a batch leaves out are stored as NULL.
         out = df.select(
             *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-              for f in spec.schema.fields],
+              for f in self._stored_schema(name).fields],
             *keep,
         )
-        if spec.partition_by_month:
+        if self.spec(name).partition_by_month:
             # Few files per month: without this, every task would write one for each month it holds.
             out = out.withColumn(PARTITION, month_start("execution_date")).hint("rebalance", F.col(PARTITION))
         return out
 
-    def _write_new(self, name: str, df: DataFrame) -> str:
-        loc = self._new_location(name)
-        writer = self._prepare(name, df).write.mode("overwrite")
-        if self.spec(name).partition_by_month:
-            writer = writer.partitionBy(PARTITION)
-        writer.parquet(loc)
-        return loc
+    def _write(self, name: str, df: DataFrame, keep: tuple[str, ...] = ()) -> str:
+        location = f"{self.root}/{name}/gen=g{uuid.uuid4().hex[:12]}"
+        writer = self._prepare(name, df, keep).write.mode("overwrite")
+        (writer.partitionBy(PARTITION) if self.spec(name).partition_by_month else writer).parquet(location)
+        return location
 
-    def create(self, name: str) -> bool:
-        """Create an empty table if absent; returns whether it was created."""
-        if self.exists(name):
-            return False
-        empty = self.spark.createDataFrame([], self.spec(name).schema)
-        self._log([{"table_name": name, "location": self._write_new(name, empty)}])
-        return True
+    def stage(self, name: str, df: DataFrame, how: str = "all", months: list | None = None, keep: tuple[str, ...] = ()) -> Staged:
+        """Write rows for a table without changing it; ``commit`` makes them part of it.
 
-    def replace_many(self, tables: dict[str, DataFrame]) -> None:
-        """Write new generations of several tables, then switch them in one catalog write."""
-        names = list(tables)
+        ``months`` are replaced even where no row of them is left (``how="months"``). ``keep``
+        names extra columns (e.g. change flags) stored alongside.
+        """
+        spec = self.spec(name)
+        if how == "append" and self.exists(name) and max(map(len, self.catalog()[name]["parts"].values()), default=0) >= MAX_WRITES:
+            how, df = "all", self.table(name, arrivals=True).unionByName(df, allowMissingColumns=True)
+        location = self._write(name, df, keep)
+        written = self.spark.read.schema(T.StructType([*self._stored_schema(name).fields, T.StructField(PARTITION, T.DateType())])
+                                         if spec.partition_by_month else spec.schema).parquet(location)
+        highest = F.max(spec.row_id or F.lit(None).cast("long")).alias("highest")
+        if spec.partition_by_month:
+            found = {r[PARTITION]: r["highest"] for r in written.groupBy(PARTITION).agg(highest).collect()}
+        else:
+            top = written.agg(highest).first()[0] if spec.row_id else None
+            found = {} if spec.row_id and top is None else {None: top}
+        return Staged(name, location, how, tuple(months or ()), tuple(found), max((i for i in found.values() if i is not None), default=None))
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """Rows of a write, with any extra columns, without the partition column."""
+        df = self.spark.read.parquet(staged.location) if staged.found else self.spark.createDataFrame([], self._stored_schema(staged.name))
+        return df.drop(PARTITION) if self.spec(staged.name).partition_by_month else df
+
+    def after(self, staged: Staged) -> DataFrame:
+        """The table as it will be once a write that appends to it or replaces it is committed."""
+        rows = self.read_staged(staged).select(*self.spec(staged.name).columns)
+        return rows if staged.how == "all" else self.table(staged.name).unionByName(rows)
+
+    def commit(self, changes: list[Staged]) -> None:
+        """Make staged rows part of their tables, all at once."""
+        entries: dict[str, dict] = {}
+        for c in changes:
+            old = entries.get(c.name) or (self.catalog()[c.name] if self.exists(c.name) else {"parts": {}})
+            key = lambda m: (_NO_MONTH if m is None else m.isoformat()) if self.spec(c.name).partition_by_month else "all"
+            gone = {key(m) for m in (*c.months, *c.found)}
+            kept = {m: gens for m, gens in old["parts"].items() if c.how == "append" or c.how == "months" and m not in gone}
+            gen = c.location.rsplit("gen=", 1)[1]
+            entries[c.name] = {"table_name": c.name, "location": c.location, "id_floor": max(c.highest_id or 0, old.get("id_floor") or 0),
+                               "parts": {**kept, **{key(m): [*kept.get(key(m), []), gen] for m in c.found}}}
+        if entries:
+            self._log(list(entries.values()))
 
-        def write(name: str) -> dict:
-            location = self._write_new(name, tables[name])
-            return {"table_name": name, "location": location, "id_floor": self._highest_id(name, location)}
+    def create(self, name: str) -> bool:
+        """Create an empty table if absent; returns whether it was created."""
+        return bool(self.create_missing([self.spec(name)]))
 
-        self._log(run_concurrently([lambda n=n: write(n) for n in names]))
+    def create_missing(self, specs) -> list[str]:
+        """Create those of the tables that are absent, all at once; returns their names."""
+        missing = [s.name for s in specs if not self.exists(s.name)]
+        none = lambda name: Staged(name, self._write(name, self.spark.createDataFrame([], self.spec(name).schema)), "all", (), (), None)
+        self.commit(run_concurrently([lambda n=n: none(n) for n in missing]))
+        return missing
 
-    def _highest_id(self, name: str, path: str) -> int | None:
-        """The highest row id in the files of ``path``, which later writes must stay above."""
-        row_id = self.spec(name).row_id
-        return self.spark.read.schema(self._stored_schema(name)).parquet(path).agg(F.max(row_id)).first()[0] if row_id else None
+    def replace_many(self, tables: dict[str, DataFrame]) -> None:
+        """Give several tables new rows, all at once."""
+        self.commit(run_concurrently([lambda n=n, df=df: self.stage(n, df) for n, df in tables.items()]))
 
     def replace(self, name: str, df: DataFrame) -> None:
         self.replace_many({name: df})
@@ -207,56 +266,15 @@ class Warehouse:
         """Drop a table if it exists (its files stay in place); returns whether it existed."""
         if not self.exists(name):
             return False
-        self._log([{"table_name": name, "location": None, "dropped": True}])
+        self._log([{"table_name": name, "location": None, "dropped": True, "parts": {}}])
         return True
 
-    def stage(self, name: str, df: DataFrame, keep: tuple[str, ...] = ()) -> str:
-        """Write rows to a fresh staging folder in the table's stored layout; returns the folder.
-
-        ``keep`` names extra columns (e.g. change flags) stored alongside.
-        """
-        path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        writer = self._prepare(name, df, keep).write.mode("overwrite")
-        if self.spec(name).partition_by_month:
-            writer = writer.partitionBy(PARTITION)
-        writer.parquet(path)
-        return path
-
-    def publish(self, name: str, staged: str) -> None:
-        """Overwrite the table's partitions present in ``staged`` (other partitions are kept).
-
-        Idempotent: publishing the same staged folder twice gives the same table.
-        """
-        spec = self.spec(name)
-        data = self.spark.read.schema(self._stored_schema(name)).parquet(staged)
-        writer = data.write.mode("overwrite")
-        if spec.partition_by_month:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION)
-            writer.parquet(self.location(name))
-        else:
-            # Unpartitioned tables (the dimensions) are staged whole: the
-            # staged folder itself becomes the table's next generation.
-            self._log([{"table_name": name, "location": staged, "id_floor": None}])
-
-    def read_staged(self, name: str, staged: str) -> DataFrame:
-        """Rows of a staged folder, with any extra columns, without the partition column."""
-        df = self.spark.read.parquet(staged)
-        return df.drop(PARTITION) if self.spec(name).partition_by_month else df
-
-    def overwrite_months(self, name: str, rows: DataFrame) -> None:
-        """Replace the months present in ``rows`` by exactly ``rows``."""
-        staged = self.stage(name, rows)
-        self.publish(name, staged)
-        self.raise_id_floors({name: self._highest_id(name, staged)})
+    def overwrite_months(self, name: str, rows: DataFrame, months: list | None = None) -> None:
+        """Replace the months present in ``rows``, and those listed, by exactly ``rows``."""
+        self.commit([self.stage(name, rows, "months", months)])
 
     def append(self, name: str, df: DataFrame) -> None:
-        spec = self.spec(name)
-        writer = self._prepare(name, df).write.mode("append")
-        if spec.partition_by_month:
-            writer = writer.partitionBy(PARTITION)
-        writer.parquet(self.location(name))
-        if spec.row_id:
-            self._log([{"table_name": name, "location": self.location(name), "id_floor": self._highest_id(name, self.location(name))}])
+        self.commit([self.stage(name, df, "append")])
 
     # -- setup -------------------------------------------------------------
     def load_snapshot(self, source, names=None) -> None:
@@ -273,12 +291,3 @@ class Warehouse:
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
-
-
-def months_filter(months: list) -> "F.Column":
-    """Partition filter for a list of months (None stands for the NULL-date partition)."""
-    real = [m for m in months if m is not None]
-    cond = F.col(PARTITION).isin(real) if real else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | F.col(PARTITION).isNull()
-    return cond

@@ -1,93 +1,38 @@
-"""Keep ``fact_campaign_performance`` current from the landed-record stream.
+"""Keep a performance fact table current from the landed-record stream, at campaign or ad grain.
 
-Each micro-batch is merged with the upsert rules: the batch is reduced to
-the last arrival per key, new campaign names are registered first, and a
-key's stored values are replaced only by a record that arrived later than
-the one already applied (arrival = ``requested_at``, then ``pos``), so the
-final table equals one merge of the whole input whatever the batching.
+Each micro-batch is merged with the upsert rules: it is reduced to the last
+arrival per key, new names are registered, and a stored row gives way only to a
+record that arrived later (``requested_at``, then ``pos``). So the final table
+equals one merge of the whole input whatever the batching.
 
-Exactly once: every micro-batch stages all its changes, records them as
-'prepared' in the warehouse journal under its batch id, publishes them and
-records 'committed'. A replayed batch id that is already committed is
-skipped; one that was only prepared is re-published. NULL-key rows are
-therefore inserted once per record even across restarts.
+Exactly once: names and facts of a micro-batch change in one step, and merging the same
+records again changes nothing, not even for rows with a NULL key part. A batch that is
+replayed after a stop therefore needs no record of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import dimensions
 from ..operators.decode import decode_records
-from ..operators.latest import key_complete, latest_per_key
-from ..operators.lookup import lookup_ids
-from ..operators.merge import touched_months, upsert
-from ..plans.backfill import Journal
-from ..plans.batches import PERFORMANCE_VALUES, performance_rows
-from ..plans.loads import now_utc, publish_all
+from ..operators.latest import latest_per_key
+from ..plans.batches import name_keys, performance_rows
+from ..plans.loads import map_ids, now_utc, register_names, stage_merge
 from ..sources.warehouse import Warehouse
-from .record_stream import record_stream, run_until_idle, stream_id
+from .record_stream import record_stream, run_until_idle
 
-ARRIVAL = ["requested_at", "pos", "response_id"]
 
-
-def _arrival_struct(prefix: str = ""):
-    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in ARRIVAL])
-
-
-def merge_micro_batch(wh: Warehouse, batch: DataFrame, requests: DataFrame, batch_id: int, stream: str) -> None:
-    """Merge one batch of ``stream`` once; other streams count their batches from 0 too."""
-    journal = Journal(wh)
-    run_id = f"stream-{stream}-{batch_id}"
-    entries = [e for e in journal.entries() if e["run_id"] == run_id]
-    if any(e["state"] == "committed" for e in entries):
-        return
-    if entries:
-        journal.recover()
-        return
-
-    spec = schemas.FACT_CAMPAIGN_PERFORMANCE
-    arrivals_spec = schemas.PERFORMANCE_ARRIVALS
-    decoded = wh.materialize(decode_records(batch, requests), f"stream-decoded-{batch_id}")
-    rows = performance_rows(decoded, "c")
-    staged = []
-
-    # 1. Names before facts.
-    registered = dimensions.register(
-        wh.table("campaigns"), rows.select("campaign"), "campaign_id", "campaign_name", wh.id_floor("campaigns")
-    )
-    path = wh.stage("campaigns", registered)
-    staged.append(("campaigns", path))
-    campaigns = wh.read_staged("campaigns", path)
-
-    # 2. Last arrival per key within the batch, mapped to ids.
-    latest = latest_per_key(rows, ["campaign", "execution_date"])
-    mapped = lookup_ids(latest, "campaign", campaigns, "campaign_name", "campaign_id").select(
-        "campaign_id", "execution_date", *PERFORMANCE_VALUES, *ARRIVAL
-    )
-    mapped = wh.materialize(mapped, f"stream-batch-{batch_id}")
-    months = touched_months(mapped)
-    if months:
-        keys = ["campaign_id", "execution_date"]
-        # 3. Keep only rows newer than what each key already holds.
-        seen = wh.table(arrivals_spec.name, months=months).select(*keys, _arrival_struct().alias("_seen"))
-        fresh = mapped.join(seen, keys, "left").filter(
-            ~key_complete(keys) | F.col("_seen").isNull() | (_arrival_struct() > F.col("_seen"))
-        ).drop("_seen")
-        fresh = wh.materialize(fresh, f"stream-fresh-{batch_id}")
-        merged = upsert(wh.table(spec.name, months=months), fresh, spec, now_utc(), wh.id_floor(spec.name) + 1)
-        staged.append((spec.name, wh.stage(spec.name, merged, keep=("was_updated", "was_inserted"))))
-        # 4. New arrival positions for the touched months.
-        old = wh.table(arrivals_spec.name, months=months)
-        new = fresh.filter(key_complete(keys)).select(*keys, *ARRIVAL)
-        arrivals = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-        staged.append((arrivals_spec.name, wh.stage(arrivals_spec.name, arrivals)))
-
-    journal.record(run_id, "prepared", staged=staged)
-    publish_all(wh, staged)
-    journal.record(run_id, "committed")
+def merge_micro_batch(wh: Warehouse, batch: DataFrame, requests: DataFrame, lod: str, tasks: int | None = None) -> None:
+    """Merge the records of one grain into its performance facts."""
+    spec = schemas.GRAIN_FACTS[lod][0]
+    decoded = wh.materialize(decode_records(batch, requests, lod, tasks), "stream-decoded")
+    latest = wh.materialize(latest_per_key(performance_rows(decoded, lod), [*name_keys(lod), "execution_date"]), "stream-latest")
+    names = {"campaigns": "campaign", "ads": "ad"}
+    staged = {d.name: register_names(wh, d, latest.select(names[d.name])) for d in schemas.DIMENSIONS if names[d.name] in latest.columns}
+    dims = {name: wh.after(s) for name, s in staged.items()}
+    merged = stage_merge(wh, spec, wh.materialize(map_ids(latest, lod, dims["campaigns"], dims.get("ads")), "stream-batch"), now_utc())
+    wh.commit([*staged.values(), *([merged] if merged else [])])
 
 
 def stream_fact_upsert(
@@ -97,12 +42,16 @@ def stream_fact_upsert(
     requests: DataFrame,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    lod: str = "c",
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Run the stream until the landed records are all merged; returns the fact table."""
-    wh.create(schemas.PERFORMANCE_ARRIVALS.name)
+    """Run the stream until the landed records are all merged; returns the fact table.
+
+    ``tasks`` spreads each micro-batch over so many tasks before it is decoded.
+    """
     requests = wh.materialize(requests, "requests")
     builder = record_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(
-        lambda batch, batch_id: merge_micro_batch(wh, batch, requests, batch_id, stream_id(spark, checkpoint))
+        lambda batch, batch_id: merge_micro_batch(wh, batch, requests, lod, tasks)
     )
     run_until_idle(builder, checkpoint)
-    return wh.table(schemas.FACT_CAMPAIGN_PERFORMANCE.name)
+    return wh.table(schemas.GRAIN_FACTS[lod][0].name)
