@@ -10,7 +10,8 @@
 report data (``report_records`` and ``report_requests`` Parquet under
 ``--landed``), or only the periods of the run given by source date, window
 and shift, continuing past failed periods, and prints one status row per
-period. Rerunning it resumes: periods already committed are skipped.
+period. Rerunning it resumes: only periods that are new or have new responses are loaded.
+Records that reached no table are kept, with the reason, in the table ``lost_records``.
 ``fetch`` scans the report API for a run and lands its responses first.
 The warehouse folder must be reachable by every executor.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .jobs.loads import create_star_schema, query_warehouse
+from .jobs.loads import create_star_schema, query_warehouse, store_lost_records
 from .operators.decode import decode_records
 from .plans import backfill as backfill_plan
 from .plans import kpi_report
@@ -52,7 +53,10 @@ def run_backfill(spark, wh: Warehouse, records, requests, source_date=None, wind
         )
         requests = requests.join(wanted, ["source_date", "period_from", "period_to"], "left_semi")
     decoded = wh.materialize(decode_records(records, requests), "decoded")
-    return backfill_plan.backfill(wh, decoded, requests)
+    status = backfill_plan.backfill(wh, decoded.drop("record"), requests)
+    delivered = requests.filter("error IS NULL").select("response_id")
+    store_lost_records(wh, decoded.join(delivered, "response_id", "left_semi"), status)
+    return status
 
 
 def _print(df) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import decode, dimensions
 from ..plans import batches, landed, report_totals, requests_log
+from ..plans import schema_drift as drift
 from ..session import new_work_dir
 from ..sources import report_api
 from ..sources.warehouse import Warehouse
@@ -109,6 +110,12 @@ def report_as_of(spark: SparkSession, folder: str, times: list | None = None) ->
     return report_totals.report_as_of(decoded(spark, folder, lod="c"), times)
 
 
+def record_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of the landed records that are new, gone or of another type since the run before."""
+    t = tables(spark, folder)
+    return drift.schema_drift(t.table("report_records"), t.table("report_requests"))
+
+
 def report_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch every expected slice again from the stored responses; returns the records as landed.
 

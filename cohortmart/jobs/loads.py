@@ -17,9 +17,9 @@ from .. import schemas
 from ..operators import dimensions
 from ..operators.latest import key_complete
 from ..operators.merge import assign_new_ids, touched_months
-from ..operators.validate import ConstraintViolation, check_batch
+from ..operators.validate import store_checked
 from ..plans import backfill as backfill_plan
-from ..plans import batches, kpi_report, loads, report_totals
+from ..plans import batches, kpi_report, loads, replay, report_totals
 from ..sources.warehouse import Warehouse
 from .common import decoded, tables, warehouse_from
 
@@ -82,19 +82,38 @@ def backfill_run(spark: SparkSession, folder: str) -> DataFrame:
     return backfill_plan.backfill(wh, decoded(spark, folder), t.table("report_requests"))
 
 
-def backfill_lost_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Run a backfill and list the landed records that did not reach a fact table, from a table beside the facts."""
-    wh = warehouse_from(spark, folder, "backfill-lost")
+def _backfill_with_losses(spark, folder, purpose):
+    """A backfill; returns its warehouse, the decoded records, and those lost, from a table beside the facts."""
+    wh = warehouse_from(spark, folder, purpose)
     requests = tables(spark, folder).table("report_requests")
     rows = decoded(spark, folder, keep_record=True)
     status = backfill_plan.backfill(wh, rows.drop("record"), requests)
     delivered = rows.join(requests.filter("error IS NULL").select("response_id"), "response_id", "left_semi")
+    return wh, rows, store_lost_records(wh, delivered, status)
+
+
+def store_lost_records(wh: Warehouse, delivered: DataFrame, status: DataFrame) -> DataFrame:
+    """Keep the records that a load with this status lost, with their text, as table ``lost_records``."""
     lost = loads.lost_records(delivered, status)
     wh.create_table("lost_records", dict(lost.dtypes))
     wh.replace("lost_records", lost)
     return wh.table("lost_records")
 
 
+def backfill_lost_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a backfill and list the landed records that did not reach a fact table, from a table beside the facts."""
+    return _backfill_with_losses(spark, folder, "backfill-lost")[2]
+
+
+def replay_lost_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a backfill, then load the sound records that it lost; returns what became of each lost record."""
+    wh, rows, lost = _backfill_with_losses(spark, folder, "replay-lost")
+    outcomes = wh.materialize(replay.replay_lost(wh, rows.drop("record"), lost), "replayed-records")
+    wh.create_table("replayed_records", dict(outcomes.dtypes))
+    wh.append("replayed_records", outcomes)
+    return outcomes
+
+
 def backfill_resume(spark: SparkSession, folder: str, stopped_after: int | None = None) -> DataFrame:
     """A backfill stopped after ``stopped_after`` committed periods (default: half), then restarted."""
     wh = warehouse_from(spark, folder, "backfill-resume")
@@ -139,10 +158,7 @@ def upsert_fact(spark: SparkSession, folder: str, lod: str, cohort: bool) -> tup
     rows = decoded(spark, folder, lod=lod)
     batch = batches.cohort_batch(rows, lod) if cohort else batches.performance_batch(rows, lod)
     mapped, dims = _registered_batch(wh, batch, lod)
-    mapped = wh.materialize(mapped, f"{spec.name}-batch")
-    broken = check_batch(mapped, spec, dims)
-    if broken:
-        raise ConstraintViolation(f"{spec.name}: batch breaks {broken}; nothing written")
+    mapped = store_checked(lambda df: wh.materialize(df, f"{spec.name}-batch"), mapped, spec, dims)
     merged = loads.merge_into(wh, spec, mapped, loads.now_utc())
     return wh, loads.table_after_merge(wh, spec, merged)
 
@@ -199,10 +215,7 @@ def replace_campaign_metrics(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_from(spark, folder, "replace-metrics", [spec.name, "campaigns"])
     batch = batches.cohort_batch(decoded(spark, folder, lod="c"), "c")
     mapped, dims = _registered_batch(wh, batch, "c")
-    mapped = wh.materialize(mapped, "replace-batch")
-    broken = check_batch(mapped, spec, dims)
-    if broken:
-        raise ConstraintViolation(f"{spec.name}: batch breaks {broken}; table left unchanged")
+    mapped = store_checked(lambda df: wh.materialize(df, "replace-batch"), mapped, spec, dims)
     rows = assign_new_ids(mapped, wh.id_floor(spec.name) + 1).withColumn(
         "processing_timestamp", F.lit(loads.now_utc()).cast("timestamp")
     )

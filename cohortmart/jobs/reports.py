@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
-from ..plans import analytics, kpi_report, models, quality
+from ..plans import ad_sketches, analytics, kpi_report, models, quality
 from ..session import new_work_dir
 from ..sources.tables import ParquetTables
 
@@ -152,6 +152,13 @@ def approx_distinct_ads_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return models.approx_distinct_ads_monthly(_t(spark, folder).table("fact_campaign_ad_performance"))
 
 
+def approx_distinct_ads_by_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ads of every span of months, from sketches stored once per month."""
+    path = f"{new_work_dir(spark, 'ad-sketches')}/monthly_ads"
+    ad_sketches.monthly_sketches(_t(spark, folder).table("fact_campaign_ad_performance")).write.parquet(path)
+    return ad_sketches.distinct_ads_by_span(spark.read.parquet(path))
+
+
 def approx_cpc_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return models.approx_cpc_quantiles(_t(spark, folder).table("fact_campaign_performance"))
 

@@ -25,11 +25,10 @@ def register(dim: DataFrame, names: DataFrame, id_col: str, name_col: str, floor
     """The dimension after get-or-create, with ``is_new``.
 
     ``floor_id`` is the highest id ever issued (for example, including ids of
-    deleted rows); new ids start above it and above the current maximum.
+    deleted rows), by default the current maximum; new ids start above it.
     """
     fresh = new_names(names, dim, name_col)
-    current_max = dim.agg(F.max(id_col)).first()[0] or 0
-    start = max(current_max, floor_id or 0) + 1
+    start = (dim.agg(F.max(id_col)).first()[0] or 0 if floor_id is None else floor_id) + 1
     numbered = with_dense_ids(fresh, id_col, [name_col], start)
     return dim.select(id_col, name_col, F.lit(False).alias("is_new")).unionByName(
         numbered.select(id_col, name_col, F.lit(True).alias("is_new"))

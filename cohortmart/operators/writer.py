@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..sources.warehouse import Warehouse
 from .ids import with_dense_ids
-from .latest import key_complete
 from .merge import touched_months, upsert
-from .validate import ConstraintViolation, bad_lifedays, dangling_references, duplicate_keys
+from .validate import store_checked
 
 METHODS = ("append", "replace", "upsert")
 
@@ -43,29 +42,6 @@ def _order_cols(df: DataFrame) -> tuple[DataFrame, list[str]]:
     return df.withColumn("_row_hash", F.xxhash64(*cols)), ["_row_hash"]
 
 
-def violations(wh: Warehouse, name: str, batch: DataFrame, against_table: bool) -> list[str]:
-    spec = schemas.SPECS[name]
-    keys = list(spec.natural_key)
-    broken = []
-    if all(k in batch.columns for k in keys):
-        if not duplicate_keys(batch, keys).isEmpty():
-            broken.append("duplicate_key")
-        elif against_table and wh.exists(name):
-            stored = wh.table(name, months=touched_months(batch) if "execution_date" in keys else None)
-            clash = batch.filter(key_complete(keys)).select(*keys).join(
-                stored.filter(key_complete(keys)).select(*keys), keys, "left_semi"
-            )
-            if not clash.isEmpty():
-                broken.append("duplicate_key")
-    for col, dim, dim_id in spec.foreign_keys:
-        if col in batch.columns and wh.exists(dim):
-            if not dangling_references(batch, col, wh.table(dim), dim_id).isEmpty():
-                broken.append(f"foreign_key:{col}")
-    if "lifeday" in batch.columns and not bad_lifedays(batch).isEmpty():
-        broken.append("lifeday")
-    return broken
-
-
 def write_table(
     wh: Warehouse,
     name: str,
@@ -80,34 +56,25 @@ def write_table(
         raise ValueError("an upsert needs the key columns to match on (upsert_on)")
     spec = schemas.SPECS[name]
     load_ts = load_ts or datetime.now(timezone.utc)
-    batch = wh.materialize(df, f"{name}-write")
-    is_fact = spec in schemas.FACTS
+    dims = {dim: wh.table(dim) for _, dim, _ in spec.foreign_keys if wh.exists(dim)}
+    store = lambda rows: wh.materialize(rows, f"{name}-write")
 
     if method == "upsert":
-        broken = [v for v in violations(wh, name, batch, against_table=False) if v != "duplicate_key"]
-        if broken:
-            raise ConstraintViolation(f"{name}: batch breaks {broken}; nothing written")
-        batch, order = _order_cols(batch)
-        batch = wh.materialize(batch, f"{name}-ordered")
+        batch, order = _order_cols(df)
+        batch = store_checked(store, batch, spec, dims, ignore=("duplicate_key",))
         months = touched_months(batch) if "execution_date" in upsert_on else None
         if months == []:
             return
-        stored = wh.table(name, months=months)
+        stored = wh.table(name, months=months, arrivals=True)
         merged = upsert(stored, batch, spec, load_ts, wh.id_floor(name) + 1, tuple(order), keys=list(upsert_on))
-        if months is None:
-            wh.replace(name, merged)
-        else:
-            wh.overwrite_months(name, merged)
+        wh.commit([wh.stage(name, merged, "all" if months is None else "months", months)])
         return
 
-    broken = violations(wh, name, batch, against_table=(method == "append"))
-    if broken:
-        raise ConstraintViolation(f"{name}: batch breaks {broken}; nothing written")
-    rows = batch
-    if is_fact:
+    months = touched_months(df) if spec.partition_by_month else None
+    rows = store_checked(store, df, spec, dims, wh.table(name, months=months) if method == "append" else None)
+    if spec in schemas.FACTS:
         rows, order = _order_cols(rows)
-        start = wh.id_floor(name) + 1
-        rows = with_dense_ids(rows.drop("id") if "id" in rows.columns else rows, "id", order, start)
+        rows = with_dense_ids(rows.drop("id"), "id", order, wh.id_floor(name) + 1)
         rows = rows.withColumn("processing_timestamp", F.lit(load_ts).cast("timestamp"))
     if method == "append":
         wh.append(name, rows)

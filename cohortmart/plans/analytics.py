@@ -9,6 +9,7 @@ time span: one row per campaign-day) or per month over per-campaign totals
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,9 +78,9 @@ def campaign_period_summary(
         .join(campaigns.select("campaign_id", "campaign_name"), "campaign_id", "left")
         .select(
             "campaign_name",
-            F.round("_spend", 2).cast("decimal(18,2)").alias("spend"),
+            F.round("_spend", 2).cast("decimal(38,2)").alias("spend"),
             "impressions", "clicks", "registrations", "payers_d14",
-            F.round("_rev14", 2).cast("decimal(18,2)").alias("revenue_d14"),
+            F.round("_rev14", 2).cast("decimal(38,2)").alias("revenue_d14"),
         )
     )
 
@@ -374,7 +375,7 @@ def spend_share_pareto(perf: DataFrame, share: float = 0.8, buckets: int = 64) -
         (F.col("_n_above") + F.col("_pos_in")).alias("spend_position"),
     )
     before = F.col("_run") - F.col("spend")
-    return ranked.filter(before < F.col("_total") * F.lit(share).cast("decimal(3,2)")).select(
+    return ranked.filter(before < F.col("_total") * F.lit(Decimal(str(share)))).select(
         "month", F.col("spend_position").cast("int").alias("spend_position"), "campaign_id",
         F.col("spend").cast("decimal(38,6)").alias("spend"),
         (F.col("_run").cast("double") / F.col("_total").cast("double")).alias("cum_share"),

@@ -141,18 +141,15 @@ def run_load(
     requests: DataFrame,
     steps: list[tuple[str, str, str]],
     load_ts: datetime | None = None,
-    periods_filter: DataFrame | None = None,
+    periods: DataFrame | None = None,
 ) -> LoadResult:
-    """Apply ``steps`` for every period of ``requests`` (or only those in ``periods_filter``).
+    """Apply ``steps`` for every period of ``requests`` (or only of ``periods``, as ``period_order`` gives them).
 
     Returns per-period status (first failing step and rows written per
     step) and the written fact tables. All periods share one load timestamp.
     """
     load_ts = load_ts or now_utc()
-    periods = period_order(requests)
-    if periods_filter is not None:
-        periods = periods.join(periods_filter.select(*PERIOD), PERIOD, "left_semi")
-    periods = wh.materialize(periods, "periods")
+    periods = wh.materialize(period_order(requests), "periods") if periods is None else periods
     decoded = decoded.join(F.broadcast(periods), PERIOD, "inner")
     status = wh.materialize(period_status(decoded, periods, steps), "period_status")
 
@@ -213,7 +210,7 @@ def stage_merge(wh: Warehouse, spec: schemas.TableSpec, batch: DataFrame, load_t
         return None
     stored = wh.table(spec.name, months=months, arrivals=True)
     merged = upsert(stored, batch, spec, load_ts, wh.id_floor(spec.name) + 1, keep_old=True)
-    return wh.stage(spec.name, merged, "months", keep=CHANGES)
+    return wh.stage(spec.name, merged, "months", keep=CHANGES, found=months)
 
 
 def merge_into(wh: Warehouse, spec: schemas.TableSpec, batch: DataFrame, load_ts: datetime) -> DataFrame:

@@ -24,7 +24,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -194,31 +194,34 @@ class Warehouse:
             out = out.withColumn(PARTITION, month_start("execution_date")).hint("rebalance", F.col(PARTITION))
         return out
 
-    def _write(self, name: str, df: DataFrame, keep: tuple[str, ...] = ()) -> str:
+    def _write(self, name: str, df: DataFrame, keep: tuple[str, ...] = ()) -> tuple[str, int | None]:
+        """Write rows to a folder of their own; returns it and the highest row id in it."""
+        spec = self.spec(name)
         location = f"{self.root}/{name}/gen=g{uuid.uuid4().hex[:12]}"
-        writer = self._prepare(name, df, keep).write.mode("overwrite")
-        (writer.partitionBy(PARTITION) if self.spec(name).partition_by_month else writer).parquet(location)
-        return location
-
-    def stage(self, name: str, df: DataFrame, how: str = "all", months: list | None = None, keep: tuple[str, ...] = ()) -> Staged:
+        seen = Observation()
+        rows = self._prepare(name, df, keep).observe(seen, F.max(spec.row_id or F.lit(None).cast("long")).alias("highest"))
+        writer = rows.write.mode("overwrite")
+        (writer.partitionBy(PARTITION) if spec.partition_by_month else writer).parquet(location)
+        return location, seen.get["highest"]
+
+    def stage(self, name: str, df: DataFrame, how: str = "all", months: list | None = None, keep: tuple[str, ...] = (),
+              found: list | None = None) -> Staged:
         """Write rows for a table without changing it; ``commit`` makes them part of it.
 
-        ``months`` are replaced even where no row of them is left (``how="months"``). ``keep``
+        ``months`` are replaced even where no row of them is left (``how="months"``). ``found``
+        lists the months that the rows lie in, where the caller knows them. ``keep``
         names extra columns (e.g. change flags) stored alongside.
         """
         spec = self.spec(name)
         if how == "append" and self.exists(name) and max(map(len, self.catalog()[name]["parts"].values()), default=0) >= MAX_WRITES:
-            how, df = "all", self.table(name, arrivals=True).unionByName(df, allowMissingColumns=True)
-        location = self._write(name, df, keep)
-        written = self.spark.read.schema(T.StructType([*self._stored_schema(name).fields, T.StructField(PARTITION, T.DateType())])
-                                         if spec.partition_by_month else spec.schema).parquet(location)
-        highest = F.max(spec.row_id or F.lit(None).cast("long")).alias("highest")
-        if spec.partition_by_month:
-            found = {r[PARTITION]: r["highest"] for r in written.groupBy(PARTITION).agg(highest).collect()}
-        else:
-            top = written.agg(highest).first()[0] if spec.row_id else None
-            found = {} if spec.row_id and top is None else {None: top}
-        return Staged(name, location, how, tuple(months or ()), tuple(found), max((i for i in found.values() if i is not None), default=None))
+            how, df, found = "all", self.table(name, arrivals=True).unionByName(df, allowMissingColumns=True), None
+        location, highest = self._write(name, df, keep)
+        if not spec.partition_by_month:
+            found = [] if spec.row_id and highest is None else [None]
+        elif found is None:
+            written = self.spark.read.schema(T.StructType([T.StructField(PARTITION, T.DateType())])).parquet(location)
+            found = [r[0] for r in written.distinct().collect()]
+        return Staged(name, location, how, tuple(months or ()), tuple(found), highest)
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """Rows of a write, with any extra columns, without the partition column."""
@@ -251,7 +254,7 @@ class Warehouse:
     def create_missing(self, specs) -> list[str]:
         """Create those of the tables that are absent, all at once; returns their names."""
         missing = [s.name for s in specs if not self.exists(s.name)]
-        none = lambda name: Staged(name, self._write(name, self.spark.createDataFrame([], self.spec(name).schema)), "all", (), (), None)
+        none = lambda name: Staged(name, self._write(name, self.spark.createDataFrame([], self.spec(name).schema))[0], "all", (), (), None)
         self.commit(run_concurrently([lambda n=n: none(n) for n in missing]))
         return missing
 
