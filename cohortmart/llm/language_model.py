@@ -41,6 +41,8 @@ NOISE = 64
 BATCH = 512
 #: Bytes of text in a block of documents, about.
 BLOCK_TEXT = 16 << 20
+#: Tokens scored at once, about; a longer text is scored by itself.
+SCORED = 1 << 17
 #: Stands for the end of a text among the words' hashes.
 END = 0x656E64
 
@@ -56,11 +58,11 @@ def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _gathered(batches):
         for first, stop in blocks(text_buffers(batch["text"])[1], BLOCK_TEXT):
             part = batch.slice(first, stop - first)
-            found = list(word_blocks(part["text"], lower=True))
-            sizes = np.concatenate([np.diff(b.starts) for b in found]) + 1
+            found = [(np.diff(b.starts), b.hashes) for b in word_blocks(part["text"], lower=True)]  # the rest of a block is large
+            sizes = np.concatenate([n for n, _ in found]) + 1
             ends = np.cumsum(sizes)
             tokens = np.full(ends[-1], END, np.uint64)
-            tokens[np.delete(np.arange(len(tokens)), ends - 1)] = np.concatenate([b.hashes for b in found])
+            tokens[np.delete(np.arange(len(tokens)), ends - 1)] = np.concatenate([h for _, h in found])
             distinct, at = np.unique(tokens, return_inverse=True)
             learn = np.repeat(part["learn"].to_numpy(zero_copy_only=False).astype(bool), sizes)
             n = np.bincount(at[learn], minlength=len(distinct))
@@ -198,15 +200,20 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
         found[at], classes[at] = c, word_classes(c, _numbers(hashes, top))
         lists = documents["at"].combine_chunks()
         tokens, starts = lists.values.to_numpy()[lists.offsets[0].as_py() :], lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        own, kinds = found[tokens], classes[tokens]
-        by_text = lambda x: np.add.reduceat(x.astype(np.float64), starts[:-1])
-        inside = np.where(own > 0, np.log10(np.maximum(own, 1)), 0) - np.where(own > 0, log_sizes[kinds], 0)
+        parts = []
+        for first, stop in blocks(starts, SCORED):
+            bounds = starts[first : stop + 1] - starts[first]
+            part = tokens[starts[first] : starts[stop]]
+            own, kinds = found[part], classes[part]
+            by_text = lambda x: np.add.reduceat(x.astype(np.float64), bounds[:-1])
+            inside = np.where(own > 0, np.log10(np.maximum(own, 1)) - log_sizes[kinds], 0)
+            parts.append((by_text(own > 0), by_text(np.log10(own + 0.5)), by_text(model.log_probabilities(kinds, bounds) / np.log(10) + inside)))
+        known, base, score = (np.concatenate(x) for x in zip(*parts))
         n = np.diff(starts)
-        columns = {
-            "doc": documents["doc"], "learn": documents["learn"], "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(by_text(own > 0).astype(np.int64)), "train_tokens": pa.array(np.full(len(n), total, np.int64)),
-            "base_score": pa.array(by_text(np.log10(own + 0.5)) - n * np.log10(total + 0.5 * (distinct + 1))), "score": pa.array(by_text(model.log_probabilities(kinds, starts) / np.log(10) + inside)),
-        }
-        return pa.table(columns)
+        return pa.table({
+            "doc": documents["doc"], "learn": documents["learn"], "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(known.astype(np.int64)), "train_tokens": pa.array(np.full(len(n), total, np.int64)),
+            "base_score": pa.array(base - n * np.log10(total + 0.5 * (distinct + 1))), "score": pa.array(score),
+        })
 
     answers = asked.join(counts, "hash", "left").select("block", "at", "hash", F.coalesce("c", F.lit(0)).alias("c"))
     documents = indexed.where("hash IS NULL").select("block", "doc", "learn", "at")

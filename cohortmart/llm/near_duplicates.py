@@ -11,11 +11,11 @@ similarity of 75 % two texts miss each other in all tables with a chance of 0.05
 at 85 % with less than one in 100,000.
 
 Texts with equal sets are one class, so copies don't multiply the work. Within a
-table key every class is first compared with the smallest document id there and with
-one that a hash of the key picks. As a text has BANDS**2 keys, it meets ever other
-members of a large group, so most groups join up. Groups that still share a table key
-form an area, and all texts of an area are then compared with each other, so no pair
-of different groups under one key is left out. Every link is confirmed on the full sets.
+table key every class is first compared with the smallest document id there, then twice with
+one that a hash picks; each time only texts of different groups meet. As a text has
+BANDS**2 keys, it meets ever other members of a large group, so most groups join up. Texts
+whose keys still hold several groups are at last joined on their rarest runs of words, which
+finds every link between them. Every link is confirmed on the full sets.
 
 A null or blank text has an empty set and is linked with nothing. A row without an
 id is left alone. Rows that repeat an id count as one document.
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
@@ -39,8 +39,6 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS = 10
 ROWS = 2
-#: Runs of words in a block of texts that are compared with another block at once, about.
-BLOCK_SHINGLES = 100_000
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 2 * BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -100,59 +98,60 @@ def similar(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs of documents that share a table key, one of them its smallest or the one its hash picks."""
+@F.arrow_udf(ArrayType(LongType()))
+def runs(texts: pa.Array) -> pa.Array:
+    """The set of each text."""
+    return pa.array([own.view(np.int64) for own in _sets(texts)], pa.list_(pa.int64()))
+
+
+def _table_keys(classes: DataFrame) -> DataFrame:
+    """The table keys of each class's document."""
     first, second = F.slice("bands", 1, BANDS), F.slice("bands", BANDS + 1, BANDS)
-    keys = classes.select("doc", F.explode(F.flatten(F.transform(first, lambda a: F.transform(second, lambda b: F.xxhash64(a, b))))).alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.max_by("doc", F.xxhash64("doc", "key")).alias("any")).where("low < high")
-    pairs = keys.join(hubs.drop("high"), "key").select("doc", F.explode(F.array("low", "any")).alias("hub")).where("doc != hub")
-    return pairs.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
-
-
-def _joining_links(key: tuple, rows: pa.Table) -> pa.Table:
-    """Links between texts of two blocks that join their groups, as few as do so."""
-    low, high = key[1].as_py(), key[2].as_py()
-    docs, block = rows["doc"].to_numpy(), rows["block"].to_numpy()
-    groups = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
-    sets = list(_sets(rows["text"].combine_chunks()))
-    sizes = np.array([len(s) for s in sets])
-    indexed = np.flatnonzero(block == low)
-    hashes, holders = np.concatenate([sets[i] for i in indexed] or [np.zeros(0, np.uint64)]), np.repeat(indexed, sizes[indexed])
-    order = np.argsort(hashes, kind="stable")
-    hashes, holders = hashes[order], holders[order]
-    found = []
-    for i in np.flatnonzero(block == high):
-        first, stop = np.searchsorted(hashes, sets[i]), np.searchsorted(hashes, sets[i], "right")
-        counts = stop - first
-        at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        common = np.bincount(holders[at], minlength=len(sets))
-        alike = np.flatnonzero((common > 0) & (100 * common >= MIN_PERCENT * (sizes + sizes[i] - common)) & (groups != groups[i]))
-        for j in alike:
-            if groups[j] != groups[i]:
-                found.append((docs[i], docs[j]))
-                groups[groups == groups[j]] = groups[i]
-    found = np.array(found, np.int64).reshape(-1, 2)
-    return pa.table({"a": found[:, 0], "b": found[:, 1]})
-
-
-def _links_between_groups(texts: DataFrame, classes: DataFrame, pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Links that `pairs` missed between groups that share a table key.
-
-    Under each key all documents are paired with its smallest one, so groups that share
-    a key are connected by pairs. An area's texts are dealt into blocks, and each block
-    meets each other one in a task of its own.
+    return classes.select("doc", F.explode(F.flatten(F.transform(first, lambda a: F.transform(second, lambda b: F.xxhash64(a, b))))).alias("key"))
+
+
+def _alike_in_size(one: str, other: str) -> Column:
+    """Whether sets of these sizes can be MIN_PERCENT alike at all."""
+    return F.least(one, other) * 100 >= F.greatest(one, other) * MIN_PERCENT
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (`a`, `b`) whose full sets are alike."""
+    found = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return staged(found.where(similar("text_a", "text_b")).select("a", "b"), "near-links")
+
+
+def _grouped(keys: DataFrame, members: DataFrame | None) -> DataFrame:
+    """The keys with the group each document is in so far."""
+    if members is None:
+        return keys.withColumn("component", F.col("doc"))
+    return keys.join(members.toDF("doc", "_of"), "doc", "left").withColumn("component", F.coalesce("_of", "doc")).drop("_of")
+
+
+def _pairs_under_keys(keys: DataFrame, sizes: DataFrame, hub: Column) -> DataFrame:
+    """Each document with the one that `hub` picks under each of its keys, where their groups differ."""
+    hubs = keys.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), hub.alias("hub")).where("_low < _high")
+    met = keys.join(hubs, "key").where("component != hub.component").select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b")).distinct()
+    return met.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b").where(_alike_in_size("n_a", "n_b")).select("a", "b")
+
+
+def _pairs_on_rare_runs(keys: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of different groups that share a table key's area and one of their rarest runs of words.
+
+    Two sets of which MIN_PERCENT are common share a run among the rarest quarter (and one more)
+    of each, in any order that holds for all texts. With the rare ones first, text that many
+    documents share brings none of them together.
     """
-    group = lambda doc: members.select(F.col("node").alias(doc), F.col("component").alias(f"of_{doc}"))
-    apart = pairs.join(group("a"), "a", "left").join(group("b"), "b", "left").select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).where("a != b")
-    areas = connected_components(apart).toDF("component", "area")
-    areas = areas.union(areas.select("area", "area").distinct())
-    own = classes.groupBy("doc").agg(F.sum("n_shingles").alias("n")).join(group("doc"), "doc", "left").select("doc", "n", F.coalesce("of_doc", "doc").alias("component"))
-    inside = staged(own.join(areas, "component"), "areas")
-    blocks = inside.groupBy("area").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    dealt = inside.join(blocks, "area").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks"))
-    met = dealt.join(texts, "doc").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    met = met.select("area", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc", "component", "text")
-    return met.groupBy("area", "low", "high").applyInArrow(_joining_links, "a long, b long")
+    mixed = keys.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high").select("key")
+    open_docs = staged(keys.join(mixed, "key", "left_semi").select("doc", "component").distinct(), "open-texts")
+    held = staged(open_docs.join(texts, "doc").select("doc", "component", runs("text").alias("runs")).dropDuplicates(["doc"]), "open-sets")
+    each = held.select("doc", "component", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    often = each.groupBy("run").agg(F.count("*").alias("often"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+    place = F.row_number().over(Window.partitionBy("doc").orderBy("often", "run"))
+    rare = each.join(often, "run").withColumn("place", place).where(F.col("place") <= F.floor(F.col("n") * (100 - MIN_PERCENT) / 100) + 1)
+    rare = staged(rare.where("_low < _high").select("run", "doc", "component", "n"), "rare-runs")
+    one, other = rare.toDF("run", "a", "of_a", "n_a"), rare.toDF("run", "b", "of_b", "n_b")
+    return one.join(other, (one["run"] == other["run"]) & (F.col("of_a") < F.col("of_b")) & _alike_in_size("n_a", "n_b")).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -161,12 +160,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     sets = staged(texts.select("doc", signature("text").alias("s")).select("doc", "s.*"), "shingle-sets")
     classes = sets.where("n_shingles > 0 AND doc IS NOT NULL").groupBy("set_a", "set_b").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles"))
-    pairs = staged(_candidates(classes), "candidates")
-    links = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").where(similar("text_a", "text_b")).select("a", "b")
+    classes = staged(classes, "classes")
+    keys, sizes = staged(_table_keys(classes), "table-keys"), classes.select("doc", "n_shingles")
     # Rows that repeat an id belong together, whatever their texts.
     same = sets.where("n_shingles > 0 AND doc IS NOT NULL").join(classes.select("set_a", "set_b", F.col("doc").alias("low")), ["set_a", "set_b"])
-    members = connected_components(links.union(same.where("low < doc").select("low", "doc")))
-    missed = staged(_links_between_groups(texts, classes, pairs, members), "missed-links")
+    members = connected_components(same.where("low < doc").select("low", "doc"))
+    own = F.struct("component", "doc")
+    for hub in (F.min_by(own, "doc"), F.max_by(own, F.xxhash64("doc", "key")), F.max_by(own, F.xxhash64("key", "doc"))):
+        links = _confirmed(_pairs_under_keys(_grouped(keys, members), sizes, hub), texts)
+        members = connected_components(members.union(links))
+    missed = _confirmed(_pairs_on_rare_runs(_grouped(keys, members), texts), texts)
     if not missed.isEmpty():
         members = connected_components(members.union(missed))
     found = sets.join(members, F.col("doc") == F.col("node"), "left")
