@@ -105,9 +105,10 @@ def runs(texts: pa.Array) -> pa.Array:
 
 
 def _table_keys(classes: DataFrame) -> DataFrame:
-    """The table keys of each class's document."""
+    """The table keys that documents of several classes share, with each of them."""
     first, second = F.slice("bands", 1, BANDS), F.slice("bands", BANDS + 1, BANDS)
-    return classes.select("doc", F.explode(F.flatten(F.transform(first, lambda a: F.transform(second, lambda b: F.xxhash64(a, b))))).alias("key"))
+    keys = classes.select("doc", F.explode(F.flatten(F.transform(first, lambda a: F.transform(second, lambda b: F.xxhash64(a, b))))).alias("key"))
+    return keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key")
 
 
 def _alike_in_size(one: str, other: str) -> Column:
@@ -142,7 +143,7 @@ def _pairs_on_rare_runs(keys: DataFrame, texts: DataFrame) -> DataFrame:
     of each, in any order that holds for all texts. With the rare ones first, text that many
     documents share brings none of them together.
     """
-    mixed = keys.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high").select("key")
+    mixed = keys.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count("*").alias("n")).where("_low < _high AND n > 3").select("key")
     open_docs = staged(keys.join(mixed, "key", "left_semi").select("doc", "component").distinct(), "open-texts")
     held = staged(open_docs.join(texts, "doc").select("doc", "component", runs("text").alias("runs")).dropDuplicates(["doc"]), "open-sets")
     each = held.select("doc", "component", F.size("runs").alias("n"), F.explode("runs").alias("run"))
@@ -166,7 +167,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     same = sets.where("n_shingles > 0 AND doc IS NOT NULL").join(classes.select("set_a", "set_b", F.col("doc").alias("low")), ["set_a", "set_b"])
     members = connected_components(same.where("low < doc").select("low", "doc"))
     own = F.struct("component", "doc")
-    for hub in (F.min_by(own, "doc"), F.max_by(own, F.xxhash64("doc", "key")), F.max_by(own, F.xxhash64("key", "doc"))):
+    for hub in (F.min_by(own, "doc"), F.max_by(own, "doc"), F.max_by(own, F.xxhash64("doc", "key"))):
         links = _confirmed(_pairs_under_keys(_grouped(keys, members), sizes, hub), texts)
         members = connected_components(members.union(links))
     missed = _confirmed(_pairs_on_rare_runs(_grouped(keys, members), texts), texts)
