@@ -16,6 +16,7 @@ least hash of their id.
 
 A null or empty page has an empty text. Broken markup is read like browsers do in simple
 cases: a new block ends an open paragraph, and an end tag without a start is ignored.
+Repeated pages have the same text; pages of any length are read whole.
 """
 
 from __future__ import annotations
@@ -37,12 +38,19 @@ SAMPLE = 400
 #: Elements that stand in a line of text; all others begin a block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements and attribute words that name something other than the main text.
-OTHER_TAGS = set("nav footer header aside form button select menu dialog head title figure iframe".split())
+#: Elements and attribute words that name something other than the main text. A class or id of several
+#: words does so only if all the others say where it is or what it is made of: "post-comments", not "related-work".
+OTHER_TAGS = set("nav footer header aside form button select menu dialog head title iframe".split())
 OTHER_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer form header login masthead menu modal nav navbar navigation "
     "newsletter notice pagination popup promo promotion related reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+BESIDE_WORDS = set(
+    "area article articles bar block bottom box button buttons container content entry group inner item items left link links list main outer page post posts primary right "
+    "row secondary section site slot stories story top unit user wrap wrapper".split()
+)
+#: Elements whose ids are often made from their own text.
+TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 MAIN_TAGS = {"article", "main"}
 MAIN_WORDS = set("article body content entry main post story text".split())
 
@@ -51,26 +59,38 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)""",
     re.DOTALL | re.IGNORECASE,
 )
-_ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
 
 class Page(NamedTuple):
-    """Block elements in page order, with their features, and the pieces of text with the element that holds each."""
+    """Block elements in page order, with the number of their names for something other than the main
+    text and their features, and the pieces of text with the element that holds each."""
 
     tags: list[str]
-    words: list[set[str]]
+    other: list[int]
     parents: np.ndarray
     features: np.ndarray
     texts: list[tuple[int, str]]
 
 
-def _attribute_words(attributes: str) -> set[str]:
-    return {w for value in _ATTRIBUTE.findall(attributes) for w in _WORD.findall(value.lower())} if attributes else set()
+def _names(tag: str, attributes: str) -> tuple[int, int]:
+    """How many classes, ids and roles of an element name something other than the main text, and how many the main text."""
+    other = main = 0
+    for kind, value in _ATTRIBUTE.findall(attributes) if attributes else ():
+        if kind.lower() == "id" and tag in TEXT_TAGS:
+            continue
+        for name in value.lower().split():
+            words = set(_WORD.findall(name))
+            if words & OTHER_WORDS and words <= OTHER_WORDS | BESIDE_WORDS:
+                other += 1
+            elif words & MAIN_WORDS:
+                main += 1
+    return other, main
 
 
 def read_page(html: str | None) -> Page:
-    tags, words, parents, depths, places, children = ["html"], [set()], [-1], [0], [0], [0]
+    tags, names, parents, depths, places, children = ["html"], [(0, 0)], [-1], [0], [0], [0]
     own_chars, link_chars = [0], [0]
     texts: list[tuple[int, str]] = []
     open_nodes, run, links = [0], [], 0
@@ -107,7 +127,7 @@ def read_page(html: str | None) -> Page:
             parent = open_nodes[-1]
             open_nodes.append(len(tags))
             tags.append(tag)
-            words.append(_attribute_words(attributes))
+            names.append(_names(tag, attributes))
             parents.append(parent)
             depths.append(len(open_nodes))
             places.append(children[parent])
@@ -123,24 +143,23 @@ def read_page(html: str | None) -> Page:
         linked[p] += linked[i]
         size[p] += size[i]
     up = np.array(parents)
-    named = [(t in OTHER_TAGS, t in MAIN_TAGS, t in ("p", "h1", "h2", "h3", "pre", "blockquote"), t in ("ul", "ol", "li"), len(w & OTHER_WORDS), len(w & MAIN_WORDS)) for t, w in zip(tags, words, strict=True)]
+    named = [(t in OTHER_TAGS, t in MAIN_TAGS, t in ("p", "h1", "h2", "h3", "pre", "blockquote"), t in ("ul", "ol", "li"), *own) for t, own in zip(tags, names, strict=True)]
     chars, linked, size = (np.array(x, np.float64) for x in (chars, linked, size))
     siblings = np.array(children)[up]
     other = [int(x[0]) + x[4] for x in named]
     for i in range(1, len(tags)):
         other[i] += other[parents[i]]
     columns = [other, depths, places, siblings, np.log1p(chars), np.log1p(own_chars), linked / (chars + 1), np.log1p(chars / size), np.log1p(size), chars / (chars[up] + 1)]
-    return Page(tags, words, up, np.column_stack([*columns, np.array(named, np.float64)]), texts)
+    return Page(tags, [n for n, _ in names], up, np.column_stack([*columns, np.array(named, np.float64)]), texts)
 
 
 def page_labels(page: Page) -> np.ndarray | None:
     """1 for nodes that hold main text or lead to it, 0 for others; None if the page doesn't mark it."""
     n = len(page.tags)
     inside, label = np.zeros(n, bool), np.zeros(n, np.int64)
-    for i, (tag, words) in enumerate(zip(page.tags, page.words, strict=True)):
+    for i, (tag, other) in enumerate(zip(page.tags, page.other, strict=True)):
         above = i > 0 and inside[page.parents[i]]
-        other = tag in OTHER_TAGS or bool(words & OTHER_WORDS)
-        inside[i] = (above or tag in MAIN_TAGS) and not other
+        inside[i] = (above or tag in MAIN_TAGS) and tag not in OTHER_TAGS and not other
     for i in np.flatnonzero(inside):
         while i >= 0 and not label[i]:
             label[i] = 1

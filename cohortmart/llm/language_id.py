@@ -5,19 +5,22 @@ its letters' vectors, each rotated by its distance from the n-gram's end, so ord
 matters; a text is the sum of its n-grams, and a language the sum of its texts. A
 text has the language whose vector has the highest cosine with its own.
 
-Letters are those of Unicode in lower case; all else counts as a space. Letters
-beyond ASCII share SLOTS vectors by hash, so every alphabet has a profile and the
-n-gram table is bounded. Profiles are centred on their mean, which takes away what
-languages have in common.
+Letters are those of Unicode in lower case; all else counts as a space. Each letter's
+vector is drawn when a worker first meets it, from a seed that is the letter itself, so
+all workers agree. Profiles are centred on their mean, which takes away what languages
+have in common.
 
 All learning texts count. Each task adds up a vector per language, so what is
 shuffled and collected grows with the languages, not with the texts. A text that is
-null or has no letter gets UNKNOWN and the score 0.
+null or has no letter gets UNKNOWN and the score 0. Between languages with the same
+cosine the first by name wins. Repeated rows count as often as they occur. Texts of
+any length are read whole, a bounded number of n-grams at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,52 +31,67 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 UNKNOWN = "und"
 DIMENSIONS = 512
 GRAM = 3
-SLOTS = 16
 
-#: Letters are numbered from 1; 0 is the space, 1 to 26 are a to z, and the others follow by hash.
-_ALPHABET = 27 + SLOTS
 
-
-def _letter_numbers() -> np.ndarray:
-    """The number of every code point of the first plane; those beyond it count as spaces."""
-    out = np.zeros(1 << 16, np.uint8)
-    for code in range(1 << 16):
-        if chr(code).isalpha():
-            low = ord(chr(code).lower()[0])
-            out[code] = low - 96 if 97 <= low <= 122 else 27 + low * 40503 % 65521 % SLOTS
-    return out
-
-
-def _gram_vectors() -> np.ndarray:
-    """The vector of every n-gram, by its letters' numbers read as digits."""
-    letters = np.random.default_rng(11).choice(np.array([-1, 1], np.int8), (_ALPHABET, DIMENSIONS))
-    grams = letters
-    for _ in range(GRAM - 1):
-        grams = (np.roll(grams, 1, axis=1)[:, None] * letters[None]).reshape(-1, DIMENSIONS)
-    return grams
-
-
-_TABLES: list[np.ndarray] = []
+class Letters:
+    """Numbers letters in the order they are met; 0 is the space. `vectors` holds each one's
+    vector behind its own last GRAM - 1 values, so that a rotated vector is a plain slice."""
+
+    def __init__(self):
+        self.numbers = np.full(0x110000, -1, np.int32)  # by code point; -1: not met yet
+        self.vectors, self.met = np.empty((64, DIMENSIONS + GRAM - 1), np.int8), 0
+        self._add(" ")
+
+    def _add(self, letter: str) -> int:
+        own = np.random.default_rng(ord(letter)).choice(np.array([-1, 1], np.int8), DIMENSIONS)
+        if self.met == len(self.vectors):
+            self.vectors = np.concatenate([self.vectors, np.empty_like(self.vectors)])
+        self.vectors[self.met] = np.append(own[1 - GRAM :], own)
+        self.numbers[ord(letter)] = self.met
+        self.met += 1
+        return self.met - 1
+
+    def of(self, text: str) -> np.ndarray:
+        """The numbers of a text's characters."""
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        out = self.numbers[codes]
+        if (new := np.unique(codes[out < 0])).size:
+            for code in new.tolist():
+                low = chr(code).lower()[0] if chr(code).isalpha() else " "
+                self.numbers[code] = self.numbers[ord(low)] if self.numbers[ord(low)] >= 0 else self._add(low)
+            out = self.numbers[codes]
+        return out
+
+    def grams(self, numbers: np.ndarray) -> np.ndarray:
+        """The vectors of n-grams, each a row of GRAM numbers."""
+        out = self.vectors[numbers[:, -1], GRAM - 1 :]
+        for k in range(1, GRAM):
+            out *= self.vectors[:, GRAM - 1 - k : GRAM - 1 - k + DIMENSIONS][numbers[:, -1 - k]]
+        return out
+
+
+@lru_cache(maxsize=1)
+def _letters() -> Letters:
+    """The letters met by this worker."""
+    return Letters()
 
 
 def text_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The vector of each text, and whether it has a letter."""
-    if not _TABLES:
-        _TABLES[:] = [_letter_numbers(), _gram_vectors()]
-    numbers, grams = _TABLES
+    letters = _letters()
     out, lettered = np.zeros((len(texts), DIMENSIONS), np.float32), np.zeros(len(texts), bool)
     for i, text in enumerate(texts):
-        codes = np.frombuffer((text.as_py() or "").encode("utf-32-le"), np.uint32)
-        own = np.where(codes < len(numbers), numbers[np.minimum(codes, len(numbers) - 1)], 0).astype(np.int32)
+        own = letters.of(text.as_py() or "").astype(np.int64)
         own = np.concatenate([[0], own[(own > 0) | (np.append(1, own[:-1]) > 0)], [0]])  # one space for many
         lettered[i] = own.any()
         if lettered[i] and len(own) >= GRAM:
             key = own[: len(own) - GRAM + 1]
             for k in range(1, GRAM):
-                key = key * _ALPHABET + own[k : len(own) - GRAM + 1 + k]
+                key = key << 20 | own[k : len(own) - GRAM + 1 + k]  # there are fewer than 2**20 letters
             found, counts = np.unique(key, return_counts=True)
             for part in range(0, len(found), 4096):
-                out[i] += counts[part : part + 4096].astype(np.float32) @ grams[found[part : part + 4096]].astype(np.float32)
+                numbers = found[part : part + 4096, None] >> 20 * np.arange(GRAM)[::-1] & (1 << 20) - 1
+                out[i] += counts[part : part + 4096].astype(np.float32) @ letters.grams(numbers).astype(np.float32)
     return out, lettered
 
 

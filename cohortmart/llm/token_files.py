@@ -129,6 +129,8 @@ class WordEncoder:
             return self._whole(text)
         letters, marks = found.groups()
         if marks:
+            if not letters.isascii() and not self.tokenizer.normalizer.normalize_str(letters).isalpha():
+                return self._whole(text)  # a combining mark that comes out of a letter stays with the marks after it
             return b"".join([self._remembered(x.encode()) for x in (letters, marks)])
         if not letters.isascii():
             if letters != letters.lower() or not is_normalized("NFC", letters):

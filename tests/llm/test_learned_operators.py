@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from html import unescape
 
 import numpy as np
 import pytest
@@ -76,6 +77,8 @@ def test_language_of_held_out_documents(spark, sf01, odd_docs, no_docs):
     assert known.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
     languages = learn_languages(docs)
     odd = odd_docs.select("text", language_of(spark, languages, "text").alias("l")).collect()
+    rare = spark.createDataFrame([(x,) for x in ("𐐀𐐨𐐲", "𠀀𠀁", "𝒜")], "text string")  # letters beyond the first plane
+    assert rare.where(language_of(spark, languages, "text").lang == "und").count() == 0
     assert all((r.l.lang == "und") == (not re.search(r"[^\W\d_]", r.text or "")) and 0 <= r.l.score <= 1 for r in odd)
     assert odd_docs.select(language_of(spark, learn_languages(no_docs), "text").lang.alias("l")).distinct().collect() == [("und",)]
 
@@ -101,13 +104,19 @@ def test_main_text_of_pages(spark, sf001):
     made_up = """<html><body><div class="cookie-notice">We use cookies.</div><nav><a href=x>Home</a></nav><article>
         <h1>A &amp; b</h1><p>First <a href=y>linked</a>
         text<p>Second &lt;one&gt;<script>var a = "</p>";</script><div class="comments"><p>A reader's view</div></article><aside>More</aside><footer>c</footer>"""
-    rows = spark.createDataFrame([(0, made_up), (1, None), (2, ""), (3, "</p></div><"), (4, "<script>never ends")], "i int, html string")
+    named = """<body><div class="site-header">Site</div><article><h2 id="social-life">Social life</h2><p id="reply-to-critics">A reply.</p>
+        <figure><img src=x><figcaption>A caption</figcaption></figure><section class="related-work"><p>Others did this before.</p></section>
+        <div class="post-comments"><p>Made-up reader</p></div></article></body>"""
+    rows = spark.createDataFrame([(0, made_up), (1, None), (2, ""), (3, "</p></div><"), (4, "<script>never ends"), (5, named)], "i int, html string")
     got = [r[0] for r in rows.orderBy("i").select(main_text(spark, model, "html")).collect()]
     assert got[0] == "A & b\nFirst linked text\nSecond <one>" and got[1] == got[2] == got[4] == ""
+    assert got[5] == "Social life\nA reply.\nA caption\nOthers did this before."
     found = pages.select("html", main_text(spark, model, "html").alias("text")).collect()
     for r in found:
         article = re.search(r"<article>(.*?)(</article>|<footer>)", r.html, re.S)[1]
-        assert len(r.text.split()) == len(re.sub("<[^>]*>", " ", article.replace("<b>", "").replace("</b>", "")).split())
+        article = re.sub("</?b>", "", article).replace("<br>", " ")
+        lines = [" ".join(unescape(x).split()) for x in re.split("<[^>]*>", article)]
+        assert r.text == "\n".join(x for x in lines if x)
 
 
 def test_boosted_trees_separate_a_ring():
