@@ -1,25 +1,30 @@
 """Log-probabilities of texts under a log-bilinear neural language model.
 
-Words are grouped in classes: each of the TOP most frequent words is its own, the
-others are classed by how often they occur, and words never seen in learning are one
-more. The network predicts the class of a word from the CONTEXT words before it: it
-adds up their vectors, each weighted by its place, and compares the sum with the
-vector of every class. Its matrix products run over thousands of words at a time, and a
-softmax over all classes makes the result a true probability. Within a class a word
-has its share of the corpus counts, less a discount that leaves room for new words.
+The vocabulary follows the corpus: every word that makes up at least one in SHARE of its
+tokens is an item of its own, so there are at most SHARE of them, whatever the size of the
+corpus. Rarer words are grouped in items by how often they occur, and words never seen in
+learning are one more; in such an item a word has its share of the corpus counts.
 
-The network is trained in numpy by noise-contrastive estimation on at most SAMPLE
-texts, those with the least hash of their id. Word counts cover all learning texts.
+The network predicts an item from the CONTEXT items before it: it adds up their vectors,
+each weighted by its place, and compares the sum first with the vector of every group of
+items, then with those of the items in the group. A softmax over each makes the result a
+true probability, and matrix products run over thousands of tokens at a time.
+
+It is trained in numpy by noise-contrastive estimation on all learning texts. Each task
+starts from the same weights and learns from its own texts; after each of EPOCHS passes the
+tasks' weights are averaged by their numbers of tokens.
 
 Counts of a large vocabulary don't fit in one task. Documents are dealt into blocks;
 each block asks for the counts of its distinct words, once each, so a frequent word
 costs one row per block. Words are known by 64-bit hashes.
 
-A null or empty text is its end token alone.
+A null or empty text is its end token alone. Repeated rows count as often as they occur.
+Texts of any length are read whole. Of equally frequent words the one with the smaller hash comes first.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,23 +37,25 @@ from pyspark.sql import functions as F
 from .staging import staged
 from .words import blocks, text_buffers, word_blocks
 
-TOP = 120
+#: A word is an item of its own from one in SHARE tokens on, and from LEAST occurrences on.
+SHARE = 1 << 17
+LEAST = 5
 CONTEXT = 3
 DIMENSIONS = 24
-SAMPLE = 3000
-#: Classes drawn against each batch of words in training.
-NOISE = 64
-BATCH = 512
+EPOCHS = 1
+RATE = 0.1
+BATCH = 2048
+#: Groups drawn against each batch of tokens in training, and items drawn against each token.
+GROUP_NOISE, ITEM_NOISE = 64, 5
 #: Bytes of text in a block of documents, about.
 BLOCK_TEXT = 16 << 20
-#: Tokens scored at once, about; a longer text is scored by itself.
+#: Tokens learned from or scored at once, about; a longer text is taken by itself.
 SCORED = 1 << 17
 #: Stands for the end of a text among the words' hashes.
 END = 0x656E64
 
-#: Classes after the most frequent words: counts from 2**k on, and unknown words.
-_COUNT_CLASSES = 40
-UNKNOWN = TOP + _COUNT_CLASSES
+#: The first items are words that occur 2**k times or more, by k, then unknown words.
+UNKNOWN = 40
 _INDEXED = "block long, doc long, learn boolean, at array<int>, hash long, n long"
 
 
@@ -94,76 +101,187 @@ def _rows(block: int, size: int, **columns: pa.Array) -> pa.RecordBatch:
 
 
 class Bilinear(NamedTuple):
-    """Vectors of context classes, weights by place, vectors and biases of predicted classes, and which classes have words."""
+    """Vectors of items as context (the last is a text's begin), weights by place, and vectors of
+    groups and of items as predictions, whose last value is a bias. Groups are equally long runs of items."""
 
     context: np.ndarray
     places: np.ndarray
-    classes: np.ndarray
-    bias: np.ndarray
-
-    def log_probabilities(self, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Natural logarithms of the probability of each class after those before it in its text."""
-        out = np.zeros(len(classes), np.float32)
-        before = contexts(classes, starts)
-        for i in range(0, len(classes), 8192):
-            own = before[i : i + 8192]
-            hidden = np.einsum("nkd,kd->nd", self.context[own], self.places)
-            scores = hidden @ self.classes.T + self.bias
-            scores -= scores.max(1, keepdims=True)
-            chosen = scores[np.arange(len(own)), classes[i : i + 8192]]
-            out[i : i + 8192] = chosen - np.log(np.exp(scores, out=scores).sum(1))
+    groups: np.ndarray
+    items: np.ndarray
+
+    @classmethod
+    def untrained(cls, counts: np.ndarray) -> Bilinear:
+        """A network that gives each item its share of `counts` whatever the context."""
+        size = math.isqrt(len(counts) - 1) + 1
+        padded = np.zeros(-(-len(counts) // size) * size)
+        padded[: len(counts)] = counts
+        by_group = padded.reshape(-1, size).sum(1)
+        biased = lambda share: np.column_stack([np.zeros((len(share), DIMENSIONS)), np.log(np.maximum(share, 1e-12))]).astype(np.float32)
+        context = np.random.default_rng(0).normal(0, 0.3, (len(padded) + 1, DIMENSIONS)).astype(np.float32)
+        return cls(context, np.full((CONTEXT, DIMENSIONS), 1 / CONTEXT, np.float32), biased(by_group / by_group.sum()), biased(padded / np.maximum(np.repeat(by_group, size), 1e-12)))
+
+    @property
+    def group_size(self) -> int:
+        return len(self.items) // len(self.groups)
+
+    def hidden(self, before: np.ndarray) -> np.ndarray:
+        """What the contexts add up to, and a 1 for the bias."""
+        out = np.ones((len(before), DIMENSIONS + 1), np.float32)
+        out[:, :-1] = sum(self.context[before[:, k]] * self.places[k] for k in range(CONTEXT))
+        return out
+
+    def log_probabilities(self, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Natural logarithms of the probability of each item after those before it in its text."""
+        hidden, size = self.hidden(contexts(items, starts, len(self.context) - 1)), self.group_size
+        group = items // size
+        out = _log_shares(hidden, self.groups, group)
+        order = np.argsort(group, kind="stable")
+        ends = np.searchsorted(group[order], np.arange(len(self.groups) + 1))
+        for g in np.flatnonzero(np.diff(ends)):
+            rows = order[ends[g] : ends[g + 1]]
+            out[rows] += _log_shares(hidden[rows], self.items[g * size : (g + 1) * size], items[rows] - g * size)
         return out
 
 
-def contexts(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The CONTEXT classes before each token; before a text's begin stands the class after all others."""
-    place = np.arange(len(classes)) - np.repeat(starts[:-1], np.diff(starts))
-    out = np.full((len(classes), CONTEXT), UNKNOWN + 1, np.int64)
+def _log_shares(hidden: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Logarithms of the softmax over `vectors` at the chosen one of each row."""
+    out = np.zeros(len(hidden), np.float32)
+    for i in range(0, len(hidden), 8192):
+        scores = hidden[i : i + 8192] @ vectors.T
+        scores -= scores.max(1, keepdims=True)
+        own = scores[np.arange(len(scores)), chosen[i : i + 8192]]
+        out[i : i + 8192] = own - np.log(np.exp(scores, out=scores).sum(1))
+    return out
+
+
+def contexts(items: np.ndarray, starts: np.ndarray, begin: int) -> np.ndarray:
+    """The CONTEXT items before each token; before a text stands `begin`."""
+    place = np.arange(len(items)) - np.repeat(starts[:-1], np.diff(starts))
+    out = np.full((len(items), CONTEXT), begin, np.int64)
     for k in range(CONTEXT):
         inside = np.flatnonzero(place > k)
-        out[inside, k] = classes[inside - k - 1]
+        out[inside, k] = items[inside - k - 1]
     return out
 
 
-def train(classes: np.ndarray, starts: np.ndarray, possible: np.ndarray, epochs: int = 3, rate: float = 0.1) -> Bilinear:
-    """Fit the network by noise-contrastive estimation: it learns to tell each class from NOISE
-    ones drawn by frequency, which also drives its scores towards normalised ones."""
-    rng = np.random.default_rng(0)
-    n = UNKNOWN + 1
-    noise = (np.bincount(classes, minlength=n) + 0.5) * possible
-    noise = noise / noise.sum()
-    log_noise = np.log(np.maximum(noise, 1e-12)) + np.log(NOISE)
-    weights = [rng.normal(0, 0.1, (n + 1, DIMENSIONS)), np.ones((CONTEXT, DIMENSIONS)) / CONTEXT, rng.normal(0, 0.1, (n, DIMENSIONS)), np.log(np.maximum(noise, 1e-12))]
-    seen = [np.full_like(w, 1e-3) for w in weights]
-    before = contexts(classes, starts)
-    for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(len(classes)), max(1, len(classes) // BATCH)) if len(classes) else []:
-            context, places, vectors, bias = weights
-            own, target, drawn = before[rows], classes[rows], rng.choice(n, NOISE, p=noise)
-            inputs = context[own]
-            hidden = np.einsum("nkd,kd->nd", inputs, places)
-            true = 1 / (1 + np.exp(np.clip(log_noise[target] - (hidden * vectors[target]).sum(1) - bias[target], -30, 30))) - 1
-            false = 1 / (1 + np.exp(np.clip(log_noise[drawn] - hidden @ vectors[drawn].T - bias[drawn], -30, 30)))
-            back = true[:, None] * vectors[target] + false @ vectors[drawn]
-            slopes = [np.zeros_like(w) for w in weights]
-            np.add.at(slopes[0], own, back[:, None] * places)
-            slopes[1] = np.einsum("nd,nkd->kd", back, inputs)
-            np.add.at(slopes[2], target, true[:, None] * hidden)
-            np.add.at(slopes[2], drawn, false.T @ hidden)
-            np.add.at(slopes[3], target, true)
-            np.add.at(slopes[3], drawn, false.sum(0))
-            for w, g, s in zip(weights, slopes, seen, strict=True):
-                g /= len(rows)
-                s += g * g
-                w -= rate * g / np.sqrt(s)
-    weights[3] = np.where(possible, weights[3], -np.inf)  # no probability for classes without words
-    return Bilinear(*(w.astype(np.float32) for w in weights))
-
-
-def word_classes(counts: np.ndarray, top: np.ndarray) -> np.ndarray:
-    """Classes by the number of a frequent word (-1 for others) and by count."""
-    by_count = np.where(counts > 0, TOP + np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64), _COUNT_CLASSES - 1), UNKNOWN)
-    return np.where(top >= 0, top, by_count)
+class Trainer:
+    """Fits a copy of a network by noise-contrastive estimation: it learns to tell each group and
+    item from others drawn by their `counts`, which also drives its scores towards normalised ones."""
+
+    def __init__(self, model: Bilinear, counts: np.ndarray):
+        self.model, self.tokens, self.rng = Bilinear(*(w.copy() for w in model)), 0, np.random.default_rng(1)
+        self.seen = Bilinear(*(np.ones_like(w) for w in model))
+        start = Bilinear.untrained(counts)
+        self.log_groups, self.log_items = start.groups[:, -1] + np.log(GROUP_NOISE), start.items[:, -1] + np.log(ITEM_NOISE)
+        self.sums = np.append(0, np.cumsum(np.append(counts, np.zeros(len(model.items) - len(counts)))))
+
+    def learn(self, items: np.ndarray, starts: np.ndarray) -> None:
+        model, size, rng = self.model, self.model.group_size, self.rng
+        before = contexts(items, starts, len(model.context) - 1)
+        low, high = self.sums[:-1:size], self.sums[size::size]
+        draws = low[:, None] + rng.random((len(low), 256)) * (high - low)[:, None]
+        pool = np.clip(np.searchsorted(self.sums, draws, "right") - 1, 0, len(model.items) - 1)  # items of each group
+        by_group = (high - low) / self.sums[-1]
+        for rows in np.array_split(rng.permutation(len(items)), -(-len(items) // BATCH)):
+            own, target = before[rows], items[rows]
+            group, hidden = target // size, model.hidden(own)
+            drawn = rng.choice(len(low), GROUP_NOISE, p=by_group)
+            true = 1 - _sigmoid((hidden * model.groups[group]).sum(1) - self.log_groups[group])
+            false = -_sigmoid(hidden @ model.groups[drawn].T - self.log_groups[drawn])
+            back = true[:, None] * model.groups[group] + false @ model.groups[drawn]
+            among = np.column_stack([target, pool[group[:, None], rng.integers(0, 256, (len(rows), ITEM_NOISE))]])
+            vectors = model.items[among]
+            error = -_sigmoid(np.matmul(vectors, hidden[:, :, None])[:, :, 0] - self.log_items[among])
+            error[:, 0] += 1
+            back = (back + np.matmul(error[:, None], vectors)[:, 0])[:, :-1]
+            inputs = model.context[own]
+            self._step("groups", np.append(group, drawn), np.concatenate([true[:, None] * hidden, false.T @ hidden]))
+            self._step("items", among.ravel(), (error[:, :, None] * hidden[:, None]).reshape(-1, DIMENSIONS + 1))
+            self._step("context", own.ravel(), (back[:, None] * model.places).reshape(-1, DIMENSIONS))
+            self._step("places", np.arange(CONTEXT), (inputs * back[:, None]).sum(0))
+        self.tokens += len(items)
+
+    def _step(self, name: str, at: np.ndarray, slopes: np.ndarray) -> None:
+        """Move the rows `at` of a weight along the sums of their slopes, less the more they have moved before."""
+        weights, seen, width = getattr(self.model, name), getattr(self.seen, name), slopes.shape[1]
+        rows, at = np.unique(at, return_inverse=True)
+        total = np.bincount((at[:, None] * width + np.arange(width)).ravel(), slopes.ravel(), len(rows) * width).reshape(-1, width)
+        seen[rows] += total**2
+        weights[rows] += RATE * total / np.sqrt(seen[rows])
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def _text_slices(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The values of about SCORED tokens of whole texts at a time, and the bounds of the texts among them."""
+    offsets = lists.offsets.to_numpy()
+    values = lists.values.to_numpy()
+    for first, stop in blocks(offsets, SCORED):
+        yield values[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first]
+
+
+#: Words that occur c times, c in item k, are numbered 2 * k, or 2 * k + 1 if c - 1 lies in the item before; others follow on.
+_RARE = 2 * UNKNOWN
+
+
+def _numbers(counts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Numbers of words by count, or by rank where that isn't -1."""
+    rare = 2 * np.minimum(np.frexp(counts)[1] - 1, UNKNOWN - 1) + (counts & (counts - 1) == 0)
+    return np.where(ranks >= 0, _RARE + 1 + ranks, np.where(counts > 0, rare, _RARE)).astype(np.int32)
+
+
+def _items(numbers: np.ndarray, learning: bool = False) -> np.ndarray:
+    """Items of numbered words. In learning a word's own occurrence isn't counted, as in new texts."""
+    rare = numbers >> 1
+    if learning:
+        rare = rare - (numbers & 1)
+        rare = np.where(rare < 0, UNKNOWN, rare)
+    return np.where(numbers < _RARE, rare, numbers - _RARE + UNKNOWN).astype(np.int64)
+
+
+def _ranks(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The place of each hash in `frequent`, or -1."""
+    if not len(frequent):
+        return np.full(len(hashes), -1)
+    order = np.argsort(frequent)
+    at = order[np.minimum(np.searchsorted(frequent, hashes, sorter=order), len(frequent) - 1)]
+    return np.where(frequent[at] == hashes, at, -1)
+
+
+def _trained(numbered: DataFrame, counts: np.ndarray) -> Bilinear:
+    """The network after EPOCHS passes over all learning texts."""
+    spark = numbered.sparkSession
+    model = Bilinear.untrained(counts)
+    texts = numbered.where("learn").select("words").coalesce(4 * spark.sparkContext.defaultParallelism)
+    piece = 1024  # weights travel in pieces, so that no task holds those of all tasks
+
+    for _ in range(EPOCHS):
+        shared = spark.sparkContext.broadcast((tuple(model), counts))
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            weights, counts = shared.value
+            trainer = Trainer(Bilinear(*weights), counts)
+            for batch in batches:
+                for numbers, starts in _text_slices(batch["words"]):
+                    trainer.learn(_items(numbers, learning=True), starts)
+            if trainer.tokens:
+                flat = np.concatenate([w.ravel() for w in trainer.model])
+                bounds = np.append(np.arange(0, len(flat), piece), len(flat)).astype(np.int32)
+                n = len(bounds) - 1
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(n, dtype=np.int32)), pa.array(np.full(n, trainer.tokens)), pa.ListArray.from_arrays(bounds, flat)], ["at", "n", "w"])
+
+        def average(parts: pa.Table) -> pa.Table:
+            n, w = parts["n"].to_numpy(), parts["w"].combine_chunks().flatten().to_numpy().reshape(len(parts), -1)
+            return pa.table({"at": parts["at"][:1], "w": pa.array([(n / n.sum()) @ w], pa.list_(pa.float32()))})
+
+        averaged = texts.mapInArrow(learn, "at int, n long, w array<float>").groupBy("at").applyInArrow(average, "at int, w array<float>").toArrow().sort_by("at")
+        if len(averaged):
+            flat = averaged["w"].combine_chunks().flatten().to_numpy()
+            ends = np.cumsum([w.size for w in model])
+            model = Bilinear(*(part.reshape(w.shape) for part, w in zip(np.split(flat, ends[:-1]), model, strict=True)))
+    return model
 
 
 def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -171,76 +289,48 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     in learning texts), `train_tokens`, `base_score` (log10 under smoothed word counts) and
     `score` (log10 under the model). Rows where `learn` is true are learned from."""
     spark = docs.sparkSession
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).alias("text"))
-    indexed = staged(texts.select("doc", "learn", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_block_rows, _INDEXED), "word-index")
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    indexed = staged(texts.mapInArrow(_block_rows, _INDEXED), "word-index")
     asked = indexed.where("hash IS NOT NULL").select("hash", "block", F.col("at")[0].alias("at"), "n")
     counts = staged(asked.groupBy("hash").agg(F.sum("n").alias("c")).where("c > 0"), "word-counts")
-    top = [r.hash for r in counts.orderBy(F.desc("c"), "hash").limit(TOP).collect()]
-    rest = counts.where(~F.col("hash").isin(top)) if top else counts
-    bits = F.least(F.floor(F.log2("c")).cast("int"), F.lit(_COUNT_CLASSES - 1))
-    by_class = rest.groupBy(bits.alias("k")).agg(F.sum("c").alias("c"), F.count("*").alias("n")).collect()
-    top_counts = {r.hash: r.c for r in counts.where(F.col("hash").isin(top)).collect()} if top else {}
-    sizes = np.ones(UNKNOWN + 1)
-    for r in by_class:
-        sizes[TOP + r.k] = r.c
-    for i, h in enumerate(top):
-        sizes[i] = top_counts[h]
-    possible = np.zeros(UNKNOWN + 1, bool)
-    possible[[*range(len(top)), *(TOP + r.k for r in by_class), UNKNOWN]] = True
-    total = sum(top_counts.values()) + sum(r.c for r in by_class)
-    distinct = len(top) + sum(r.n for r in by_class)
-
-    model = _train_on_sample(texts, counts, np.array(top, np.int64), possible)
-    shared = spark.sparkContext.broadcast((model, np.array(top, np.int64), np.log10(sizes), total, distinct))
-
-    def score(documents: pa.Table, words: pa.Table) -> pa.Table:
-        model, top, log_sizes, total, distinct = shared.value
+    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    least = max(LEAST, -(-total // SHARE))
+    frequent = counts.where(F.col("c") >= least).orderBy(F.desc("c"), "hash").toArrow()  # SHARE rows at most
+    rare = F.least(F.length(F.bin("c")) - 1, F.lit(UNKNOWN - 1)) * 2 + (F.col("c").bitwiseAND(F.col("c") - 1) == 0).cast("int")
+    by_number = np.zeros(_RARE + 1)
+    for r in counts.where(F.col("c") < least).groupBy(rare.alias("number")).agg(F.sum("c").alias("c")).collect():
+        by_number[r.number] = r.c
+    log_sizes = np.log10(np.maximum(by_number[0:_RARE:2] + by_number[1:_RARE:2], 1))  # of the items of rare words
+    expected = np.bincount(_items(np.arange(_RARE + 1), learning=True), by_number) + 0.5
+    frequencies = np.append(expected, frequent["c"].to_numpy())
+    shared = spark.sparkContext.broadcast((frequent["hash"].to_numpy(), log_sizes))
+
+    def number(documents: pa.Table, words: pa.Table) -> pa.Table:
+        frequent, log_sizes = shared.value
         at, c, hashes = (words[k].to_numpy() for k in ("at", "c", "hash"))
-        found, classes = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-        found[at], classes[at] = c, word_classes(c, _numbers(hashes, top))
+        numbers, found, base, inside = np.zeros(len(at), np.int32), np.zeros(len(at), bool), np.zeros(len(at)), np.zeros(len(at))
+        own = _numbers(c, _ranks(hashes, frequent))
+        numbers[at], found[at], base[at] = own, c > 0, np.log10(c + 0.5)
+        inside[at] = np.where(own < _RARE, np.log10(np.maximum(c, 1)) - log_sizes[np.minimum(own >> 1, UNKNOWN - 1)], 0)
         lists = documents["at"].combine_chunks()
-        tokens, starts = lists.values.to_numpy()[lists.offsets[0].as_py() :], lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        parts = []
-        for first, stop in blocks(starts, SCORED):
-            bounds = starts[first : stop + 1] - starts[first]
-            part = tokens[starts[first] : starts[stop]]
-            own, kinds = found[part], classes[part]
-            by_text = lambda x: np.add.reduceat(x.astype(np.float64), bounds[:-1])
-            inside = np.where(own > 0, np.log10(np.maximum(own, 1)) - log_sizes[kinds], 0)
-            parts.append((by_text(own > 0), by_text(np.log10(own + 0.5)), by_text(model.log_probabilities(kinds, bounds) / np.log(10) + inside)))
-        known, base, score = (np.concatenate(x) for x in zip(*parts))
-        n = np.diff(starts)
-        return pa.table({
-            "doc": documents["doc"], "learn": documents["learn"], "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(known.astype(np.int64)), "train_tokens": pa.array(np.full(len(n), total, np.int64)),
-            "base_score": pa.array(base - n * np.log10(total + 0.5 * (distinct + 1))), "score": pa.array(score),
-        })
+        parts = [[np.add.reduceat(x[tokens], starts[:-1], dtype=np.float64) for x in (found, base, inside)] for tokens, starts in _text_slices(lists)]
+        known, base, inside = (np.concatenate(x) for x in zip(*parts, strict=True))
+        first, last = lists.offsets[0].as_py(), lists.offsets[-1].as_py()
+        items = pa.ListArray.from_arrays(pa.array(lists.offsets.to_numpy() - first), pa.array(numbers[lists.values.to_numpy()[first:last]]))
+        n = np.diff(lists.offsets.to_numpy()).astype(np.int64)
+        return pa.table({"doc": documents["doc"], "learn": documents["learn"], "n_tokens": n, "n_known": known.astype(np.int64), "base_score": base - n * np.log10(total + 0.5 * (distinct + 1)), "inside": inside, "words": items})
 
     answers = asked.join(counts, "hash", "left").select("block", "at", "hash", F.coalesce("c", F.lit(0)).alias("c"))
     documents = indexed.where("hash IS NULL").select("block", "doc", "learn", "at")
-    scored = documents.groupBy("block").cogroup(staged(answers, "word-answers").groupBy("block")).applyInArrow(score, "doc long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    return scored.withColumnRenamed("doc", doc_id)
-
-
-def _numbers(hashes: np.ndarray, top: np.ndarray) -> np.ndarray:
-    """The place of each hash in `top`, or -1."""
-    if not len(top):
-        return np.full(len(hashes), -1)
-    order = np.argsort(top)
-    at = order[np.minimum(np.searchsorted(top[order], hashes), len(top) - 1)]
-    return np.where(top[at] == hashes, at, -1)
-
-
-def _train_on_sample(texts: DataFrame, counts: DataFrame, top: np.ndarray, possible: np.ndarray) -> Bilinear:
-    """The network, fitted on the classes that words have when their own occurrence isn't counted, as in new texts."""
-    ids = texts.where("learn AND doc IS NOT NULL").select("doc").distinct().orderBy(F.xxhash64("doc"), "doc").limit(SAMPLE)
-    rows = texts.where("learn").join(F.broadcast(ids), "doc").select("doc", "text").orderBy("doc").collect()
-    parts = [np.append(b.hashes[b.starts[i] : b.starts[i + 1]], np.uint64(END)).view(np.int64) for b in word_blocks(pa.array([r.text for r in rows], pa.string()), lower=True) for i in range(len(b))]
-    tokens = np.concatenate([*parts, np.zeros(0, np.int64)])
-    distinct, at = np.unique(tokens, return_inverse=True)
-    wanted = texts.sparkSession.createDataFrame(pa.table({"hash": distinct, "at": np.arange(len(distinct))}))
-    known = wanted.join(counts, "hash").select("at", "c").toArrow()
-    c = np.zeros(len(distinct), np.int64)
-    c[known["at"].to_numpy()] = known["c"].to_numpy()
-    classes = word_classes(np.maximum(c - 1, 0), _numbers(distinct, top))
-    classes = np.where(possible[classes], classes, UNKNOWN)
-    return train(classes[at], np.append(0, np.cumsum([len(p) for p in parts])).astype(np.int64), possible)
+    numbered = documents.groupBy("block").cogroup(staged(answers, "word-answers").groupBy("block")).applyInArrow(
+        number, "doc long, learn boolean, n_tokens long, n_known long, base_score double, inside double, words array<int>")
+    numbered = staged(numbered, "numbered-texts")
+    model = spark.sparkContext.broadcast(tuple(_trained(numbered, frequencies)))
+
+    @F.arrow_udf("double")
+    def log10_probability(words: pa.Array) -> pa.Array:
+        network = Bilinear(*model.value)
+        parts = [np.add.reduceat(network.log_probabilities(_items(numbers), starts), starts[:-1], dtype=np.float64) for numbers, starts in _text_slices(words)]
+        return pa.array(np.concatenate([*parts, np.zeros(0)]) / np.log(10))
+
+    return numbered.select(F.col("doc").alias(doc_id), "learn", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", (log10_probability("words") + F.col("inside")).alias("score"))

@@ -14,7 +14,7 @@ from cohortmart.llm import queries
 from cohortmart.llm.boosting import BoostedTrees
 from cohortmart.llm.html_extraction import learn_extraction, main_text
 from cohortmart.llm.language_id import language_of, learn_languages
-from cohortmart.llm.language_model import UNKNOWN, score_texts, train
+from cohortmart.llm.language_model import Bilinear, Trainer, score_texts
 from cohortmart.llm.token_files import EliasFano, read_token_files, write_token_files
 from cohortmart.llm.toxicity import learn_toxicity, restored, toxicity
 
@@ -60,15 +60,27 @@ def test_base_score_matches_counting(spark, odd_docs, sf001):
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
-def test_class_probabilities_add_up_to_one():
+def test_probabilities_add_up_to_one_and_follow_the_context():
     rng = np.random.default_rng(2)
-    classes, possible = rng.integers(0, 5, 4000), np.arange(UNKNOWN + 1) < 5
-    classes[1::2] = (classes[::2] + 1) % 5  # every second class follows from the one before
-    model = train(classes, np.array([0, 4000]), possible)
-    last = lambda c: np.append(classes[:101], c)
-    odds = [model.log_probabilities(last(c), np.array([0, 102]))[-1] for c in range(5)]
+    items = rng.integers(0, 30, 40_000)
+    items[1::2] = (items[::2] + 1) % 30  # every second item follows from the one before
+    counts = np.bincount(items)
+    trainer = Trainer(Bilinear.untrained(counts), counts)
+    for _ in range(5):
+        trainer.learn(items, np.array([0, len(items)]))
+    odds = np.array([trainer.model.log_probabilities(np.append(items[:101], i), np.array([0, 102]))[-1] for i in range(30)])
     assert np.exp(odds).sum() == pytest.approx(1, abs=1e-4)
-    assert np.argmax(odds) == (classes[100] + 1) % 5
+    assert np.argmax(odds) == (items[100] + 1) % 30
+
+
+def test_words_of_equal_counts_are_told_apart_by_context(spark):
+    """Texts are made up: each colour goes with one fruit."""
+    pairs = [("red", "cherry"), ("green", "lime"), ("blue", "plum"), ("white", "pear")]
+    rng = random.Random(3)
+    texts = [" ".join(w for _ in range(40) for w in rng.choice(pairs)) for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts), (1000, "red cherry " * 9), (1001, "red lime " * 9)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 1000).where("NOT learn").collect()}
+    assert score[1000] > score[1001] + 3
 
 
 def test_language_of_held_out_documents(spark, sf01, odd_docs, no_docs):
