@@ -44,9 +44,9 @@ CONTEXT = 3
 DIMENSIONS = 24
 EPOCHS = 1
 RATE = 0.1
-BATCH = 2048
-#: Groups drawn against each batch of tokens in training, and items drawn against each token.
-GROUP_NOISE, ITEM_NOISE = 64, 5
+BATCH = 8192
+#: Groups drawn against each batch of tokens in training, and items drawn from each of the tokens' groups.
+GROUP_NOISE, ITEM_NOISE = 64, 16
 #: Bytes of text in a block of documents, about.
 BLOCK_TEXT = 16 << 20
 #: Tokens learned from or scored at once, about; a longer text is taken by itself.
@@ -127,7 +127,7 @@ class Bilinear(NamedTuple):
     def hidden(self, before: np.ndarray) -> np.ndarray:
         """What the contexts add up to, and a 1 for the bias."""
         out = np.ones((len(before), DIMENSIONS + 1), np.float32)
-        out[:, :-1] = sum(self.context[before[:, k]] * self.places[k] for k in range(CONTEXT))
+        out[:, :-1] = sum(self.context.take(before[:, k], 0) * self.places[k] for k in range(CONTEXT))
         return out
 
     def log_probabilities(self, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -172,42 +172,50 @@ class Trainer:
         self.model, self.tokens, self.rng = Bilinear(*(w.copy() for w in model)), 0, np.random.default_rng(1)
         self.seen = Bilinear(*(np.ones_like(w) for w in model))
         start = Bilinear.untrained(counts)
-        self.log_groups, self.log_items = start.groups[:, -1] + np.log(GROUP_NOISE), start.items[:, -1] + np.log(ITEM_NOISE)
+        self.log_groups, self.log_items = start.groups[:, -1] + np.float32(math.log(GROUP_NOISE)), start.items[:, -1] + np.float32(math.log(ITEM_NOISE))
         self.sums = np.append(0, np.cumsum(np.append(counts, np.zeros(len(model.items) - len(counts)))))
 
     def learn(self, items: np.ndarray, starts: np.ndarray) -> None:
         model, size, rng = self.model, self.model.group_size, self.rng
         before = contexts(items, starts, len(model.context) - 1)
         low, high = self.sums[:-1:size], self.sums[size::size]
-        draws = low[:, None] + rng.random((len(low), 256)) * (high - low)[:, None]
-        pool = np.clip(np.searchsorted(self.sums, draws, "right") - 1, 0, len(model.items) - 1)  # items of each group
-        by_group = (high - low) / self.sums[-1]
         for rows in np.array_split(rng.permutation(len(items)), -(-len(items) // BATCH)):
-            own, target = before[rows], items[rows]
+            rows = rows[np.argsort(items[rows])]
+            own, target = before.take(rows, 0), items[rows]
             group, hidden = target // size, model.hidden(own)
-            drawn = rng.choice(len(low), GROUP_NOISE, p=by_group)
-            true = 1 - _sigmoid((hidden * model.groups[group]).sum(1) - self.log_groups[group])
+            drawn = rng.choice(len(low), GROUP_NOISE, p=(high - low) / self.sums[-1])
+            true = 1 - _sigmoid(np.einsum("nd,nd->n", hidden, model.groups.take(group, 0)) - self.log_groups[group])
             false = -_sigmoid(hidden @ model.groups[drawn].T - self.log_groups[drawn])
-            back = true[:, None] * model.groups[group] + false @ model.groups[drawn]
-            among = np.column_stack([target, pool[group[:, None], rng.integers(0, 256, (len(rows), ITEM_NOISE))]])
-            vectors = model.items[among]
-            error = -_sigmoid(np.matmul(vectors, hidden[:, :, None])[:, :, 0] - self.log_items[among])
-            error[:, 0] += 1
-            back = (back + np.matmul(error[:, None], vectors)[:, 0])[:, :-1]
-            inputs = model.context[own]
+            back = true[:, None] * model.groups.take(group, 0) + false @ model.groups[drawn]
             self._step("groups", np.append(group, drawn), np.concatenate([true[:, None] * hidden, false.T @ hidden]))
-            self._step("items", among.ravel(), (error[:, :, None] * hidden[:, None]).reshape(-1, DIMENSIONS + 1))
-            self._step("context", own.ravel(), (back[:, None] * model.places).reshape(-1, DIMENSIONS))
-            self._step("places", np.arange(CONTEXT), (inputs * back[:, None]).sum(0))
+
+            first = np.flatnonzero(np.append(True, np.diff(group)))  # tokens of a group share the items drawn from it
+            spots = low[group[first], None] + rng.random((len(first), ITEM_NOISE)) * (high - low)[group[first], None]
+            drawn = np.minimum(np.searchsorted(self.sums, spots, "right") - 1, len(model.items) - 1)
+            slopes, moves = np.empty((len(first), ITEM_NOISE, DIMENSIONS + 1), np.float32), model.items.take(target, 0)
+            true = 1 - _sigmoid(np.einsum("nd,nd->n", hidden, moves) - self.log_items[target])
+            moves *= true[:, None]
+            for i, (start, stop) in enumerate(zip(first.tolist(), [*first[1:].tolist(), len(rows)], strict=True)):
+                vectors, within = model.items[drawn[i]], hidden[start:stop]
+                false = -_sigmoid(within @ vectors.T - self.log_items[drawn[i]])
+                slopes[i] = false.T @ within
+                moves[start:stop] += false @ vectors
+            back = (back + moves)[:, :-1]
+            self._step("items", np.append(target, drawn), np.concatenate([true[:, None] * hidden, slopes.reshape(-1, DIMENSIONS + 1)]))
+            inputs = [model.context.take(own[:, k], 0) for k in range(CONTEXT)]
+            self._step("context", own.T.ravel(), np.concatenate([back * place for place in model.places]))
+            self._step("places", np.arange(CONTEXT), np.stack([np.einsum("nd,nd->d", x, back) for x in inputs]))
         self.tokens += len(items)
 
     def _step(self, name: str, at: np.ndarray, slopes: np.ndarray) -> None:
         """Move the rows `at` of a weight along the sums of their slopes, less the more they have moved before."""
-        weights, seen, width = getattr(self.model, name), getattr(self.seen, name), slopes.shape[1]
-        rows, at = np.unique(at, return_inverse=True)
-        total = np.bincount((at[:, None] * width + np.arange(width)).ravel(), slopes.ravel(), len(rows) * width).reshape(-1, width)
-        seen[rows] += total**2
-        weights[rows] += RATE * total / np.sqrt(seen[rows])
+        weights, seen = getattr(self.model, name), getattr(self.seen, name)
+        order = np.argsort(at, kind="stable")
+        first = np.flatnonzero(np.append(True, np.diff(at[order])))
+        rows, total = at[order[first]], np.add.reduceat(slopes.take(order, 0), first)
+        squares = seen.take(rows, 0) + total**2
+        seen[rows] = squares
+        weights[rows] += np.float32(RATE) * total / np.sqrt(squares)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
