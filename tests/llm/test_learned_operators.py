@@ -98,13 +98,13 @@ def test_language_of_held_out_documents(spark, sf01, odd_docs, no_docs):
 def test_disguised_words_count_as_toxic(spark, odd_docs, no_docs):
     """Texts and labels are made up for the test."""
     rng = random.Random(4)
-    plain = [" ".join(rng.choices("we walk home by the river and talk of simple things".split(), k=30)) for _ in range(300)]
+    plain = [" ".join(rng.choices("we walk home by the river and talk of a simple thing".split(), k=30)) for _ in range(300)]
     texts = [f"{t} you idiot and moron" if i % 3 == 0 else t for i, t in enumerate(plain)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = learn_toxicity(docs, spark.range(300).selectExpr("id AS doc_id", "int(id % 3 = 0) AS toxic"))
-    assert [restored(w, model.channel) for w in ("1d10t", "idiooooot", "M0r0n!", "river")] == ["idiot", "idiot", "moron", "river"]
-    new = spark.createDataFrame([(0, f"{plain[0]} i d i o t"), (1, f"{plain[1]} 1d10t m0ron"), (2, plain[2])], "doc_id long, text string")
-    assert [r[0] > 0.5 for r in new.orderBy("doc_id").select(toxicity(spark, model, "text")).collect()] == [True, True, False]
+    assert [restored(w, model.channel) for w in ("1d10t", "idiooooot", "M0r0n!", "river", "id" + 45 * "i" + "ot", "a i d i o t")] == ["idiot", "idiot", "moron", "river", "idiot", "a idiot"]
+    new = spark.createDataFrame([(0, f"{plain[0]} i d i o t"), (1, f"{plain[1]} 1d10t m0ron"), (2, plain[2]), (3, "a i.d.i.o.t"), (4, "i-d-i-o-t"), (5, "an 1  d  i  o  t here"), (6, "a b c d")], "doc_id long, text string")
+    assert [r[0] > 0.5 for r in new.orderBy("doc_id").select(toxicity(spark, model, "text")).collect()] == [True, True, False, True, True, True, False]
     assert all(0 <= r[0] <= 1 for r in odd_docs.select(toxicity(spark, model, "text")).collect())
     empty = learn_toxicity(no_docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert odd_docs.select(toxicity(spark, empty, "text")).distinct().count() == 1
