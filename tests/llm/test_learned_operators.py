@@ -110,6 +110,16 @@ def test_disguised_words_count_as_toxic(spark, odd_docs, no_docs):
     assert odd_docs.select(toxicity(spark, empty, "text")).distinct().count() == 1
 
 
+def test_toxic_words_of_few_among_many_texts_are_learned(spark):
+    """Texts and labels are made up for the test: ten of 20,000 toxic texts hold the one word that marks them."""
+    marked = spark.range(60_000, numPartitions=4).selectExpr("id AS doc_id", "int(id < 20000) AS toxic")
+    word = F.when(F.col("doc_id") >= 20_000, "friend").when(F.col("doc_id") % 2_000 == 0, "numpty").otherwise("moron")
+    model = learn_toxicity(marked.select("doc_id", F.concat(F.lit("hello my "), word).alias("text")), marked)
+    new = spark.createDataFrame([(0, "hello moron"), (1, "hello numpty"), (2, "hello friend")], "i int, text string")
+    moron, numpty, friend = [r[0] for r in new.orderBy("i").select(toxicity(spark, model, "text")).collect()]
+    assert moron > numpty > friend
+
+
 def test_main_text_of_pages(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     model = learn_extraction(pages)
