@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators.decode import decode_records, parsed_view, rejected, usable
+from ..session import new_work_dir
 
 BATCH = "batch_id"
 STREAM = "stream_id"
 
+_SPEND_COLUMNS = ["campaign", "execution_date", "requested_at", "pos", "response_id", "spend", "clicks", "cpc", "bad_value", "reject_reason"]
+
 
 def record_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.REPORT_RECORDS)
@@ -100,9 +103,14 @@ def daily_spend_stream(
     A streaming aggregation in update mode: Spark's state store holds one
     row per key (no watermark, so no record is ever dropped as late); each
     trigger emits the keys it changed, which are appended per batch.
+
+    The records are decoded by a stream of their own, beside the changes: filters and
+    aggregates over the decoding itself would repeat it for every column they read.
     """
-    decoded = decode_records(record_stream(spark, landing, max_files_per_trigger), requests)
-    rows = usable(decoded, "c").filter(F.col("campaign").isNotNull() & F.col("execution_date").isNotNull())
+    records = f"{changes_path}-records"
+    decoded = decode_records(record_stream(spark, landing, max_files_per_trigger), requests, "c").select(*_SPEND_COLUMNS)
+    run_until_idle(decoded.writeStream.format("parquet").option("path", records), f"{checkpoint}-records")
+    rows = usable(spark.readStream.schema(decoded.schema).parquet(records)).filter(F.col("campaign").isNotNull() & F.col("execution_date").isNotNull())
     latest = rows.groupBy("campaign", "execution_date").agg(
         F.max(F.struct("requested_at", "pos", "response_id", "spend", "clicks", "cpc")).alias("_last"),
         F.count(F.lit(1)).alias("arrivals"),
