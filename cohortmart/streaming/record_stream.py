@@ -70,16 +70,16 @@ def ingest_records(
     """Decode landed records as they arrive into a parsed table and a quarantine table.
 
     The request log is a static table joined to each micro-batch. Each
-    decoded micro-batch is cached while its two outputs are written.
+    micro-batch is decoded once into a table of its own, which both outputs are read
+    from in splits of bounded size.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch, requests).persist()
-        try:
-            write_batch(parsed_view(decoded), parsed_path, batch_id, stream_id(spark, checkpoint))
-            write_batch(rejected(decoded), quarantine_path, batch_id, stream_id(spark, checkpoint))
-        finally:
-            decoded.unpersist()
+        rows, path = decode_records(batch, requests), new_work_dir(spark, "stream-decoded")
+        rows.write.parquet(path)
+        decoded = spark.read.schema(rows.schema).parquet(path)
+        write_batch(parsed_view(decoded), parsed_path, batch_id, stream_id(spark, checkpoint))
+        write_batch(rejected(decoded), quarantine_path, batch_id, stream_id(spark, checkpoint))
 
     builder = record_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(handle)
     run_until_idle(builder, checkpoint)

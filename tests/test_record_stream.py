@@ -28,3 +28,15 @@ def test_daily_spend_reads_decoded_records(spark, landed):
     [row] = record_stream.latest_state(spark, changes, ["campaign", "execution_date"]).collect()
     assert (row.arrivals, row.spend, row.last_pos) == (4, 5.5, 4)
     assert spark.read.parquet(f"{changes}-records").count() == 6
+
+
+def test_ingest_keeps_no_micro_batch_in_memory(spark, landed, monkeypatch):
+    folder, land, requests = landed
+    sources, write = [], record_stream.write_batch
+    monkeypatch.setattr(record_stream, "write_batch", lambda df, *where: (sources.append(df.inputFiles()), write(df, *where)))
+    for first in (0, 3):
+        land(first)
+        record_stream.ingest_records(spark, folder, requests, f"{folder}-parsed", f"{folder}-bad", f"{folder}-checkpoint")
+    assert len(sources) == 4 and all("stream-decoded" in file for files in sources for file in files) and all(sources)
+    assert record_stream.parsed_records(spark, f"{folder}-parsed").count() == 6
+    assert record_stream.parsed_records(spark, f"{folder}-bad").count() == 2
