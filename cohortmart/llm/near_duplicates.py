@@ -136,12 +136,18 @@ def _pairs_under_keys(keys: DataFrame, sizes: DataFrame, hub: Column) -> DataFra
     return met.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b").where(_alike_in_size("n_a", "n_b")).select("a", "b")
 
 
+def _within_reach(n: str, place: str, other: str) -> Column:
+    """Whether a set of size `n` can be alike to one of size `other` if its first run that both hold is at `place`."""
+    return (F.col(n) - F.col(place) + 1) * (100 + MIN_PERCENT) >= (F.col(n) + F.col(other)) * MIN_PERCENT
+
+
 def _pairs_on_rare_runs(keys: DataFrame, texts: DataFrame) -> DataFrame:
     """All pairs of different groups that share a table key's area and one of their rarest runs of words.
 
-    Two sets of which MIN_PERCENT are common share a run among the rarest quarter (and one more)
-    of each, in any order that holds for all texts. With the rare ones first, text that many
-    documents share brings none of them together.
+    Sets are read from their rarest run on, in an order that holds for all texts. The later the first
+    run comes that two sets share, the fewer are left to share; how late it may come follows from both
+    sizes. So a text first looks up the sizes that others under a run have, and meets only texts of
+    those sizes that are within reach: large groups of loosely similar texts bring few pairs.
     """
     mixed = keys.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count("*").alias("n")).where("_low < _high AND n > 3").select("key")
     open_docs = staged(keys.join(mixed, "key", "left_semi").select("doc", "component").distinct(), "open-texts")
@@ -150,9 +156,13 @@ def _pairs_on_rare_runs(keys: DataFrame, texts: DataFrame) -> DataFrame:
     often = each.groupBy("run").agg(F.count("*").alias("often"), F.min("component").alias("_low"), F.max("component").alias("_high"))
     place = F.row_number().over(Window.partitionBy("doc").orderBy("often", "run"))
     rare = each.join(often, "run").withColumn("place", place).where(F.col("place") <= F.floor(F.col("n") * (100 - MIN_PERCENT) / 100) + 1)
-    rare = staged(rare.where("_low < _high").select("run", "doc", "component", "n"), "rare-runs")
-    one, other = rare.toDF("run", "a", "of_a", "n_a"), rare.toDF("run", "b", "of_b", "n_b")
-    return one.join(other, (one["run"] == other["run"]) & (F.col("of_a") < F.col("of_b")) & _alike_in_size("n_a", "n_b")).select("a", "b").distinct()
+    rare = staged(rare.where("_low < _high").select("run", "doc", "component", "n", "place"), "rare-runs")
+    sizes = rare.groupBy("run", F.col("n").alias("size")).agg(F.min("place").alias("first"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+    others = (F.col("component") != F.col("_low")) | (F.col("component") != F.col("_high"))
+    near = rare.join(sizes, "run").where(_alike_in_size("n", "size") & others & _within_reach("n", "place", "size") & _within_reach("size", "first", "n"))
+    near = staged(near.select("run", "n", "size", "doc", "component"), "near-in-size")
+    one, other = near.toDF("run", "n", "size", "a", "of_a"), near.toDF("run", "size", "n", "b", "of_b")
+    return one.join(other, ["run", "n", "size"]).where("of_a < of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from cohortmart.llm.near_duplicates import near_duplicates
+from cohortmart.llm.near_duplicates import _pairs_on_rare_runs, near_duplicates
 from cohortmart.llm.quality_rules import apply_rules
 from cohortmart.llm.repeated_passages import remove_repeated_passages
 
@@ -60,6 +60,19 @@ def test_texts_with_one_link_join_their_large_group(spark):
     assert {r.component_id for r in near_duplicates(frame(spark, map(" ".join, family + others))).collect()} == {0}
 
 
+def test_loosely_similar_texts_bring_no_candidate_pairs(spark):
+    """Made-up texts that have all but four words in common with a text that is not there; only the last is a near copy of another."""
+    rng = random.Random(3)
+    family = [[f"w{i}" for i in range(104)] for _ in range(200)]
+    for n, words in enumerate(family):
+        for i in rng.sample(range(5, 100, 5), 4):
+            words[i] = f"own{n}-{i}"
+    family.append([*family[7][:102], "new", family[7][103]])
+    keys = spark.range(len(family)).selectExpr("1L AS key", "id AS doc", "id AS component")
+    texts = frame(spark, map(" ".join, family)).withColumnRenamed("doc_id", "doc")
+    assert [tuple(r) for r in _pairs_on_rare_runs(keys, texts).collect()] == [(7, 200)]
+
+
 def test_repeated_passages_match_all_windows(spark, texts):
     words = [WORD.findall(t) for t in texts]
     seen, expected = set(), {}
