@@ -11,11 +11,10 @@ similarity of 75 % two texts miss each other in all tables with a chance of 0.05
 at 85 % with less than one in 100,000.
 
 Texts with equal sets are one class, so copies don't multiply the work. Within a
-table key every class is first compared with the smallest document id there, then twice with
-one that a hash picks; each time only texts of different groups meet. As a text has
-BANDS**2 keys, it meets ever other members of a large group, so most groups join up. Texts
-whose keys still hold several groups are at last joined on their rarest runs of words, which
-finds every link between them. Every link is confirmed on the full sets.
+table key every class is compared with the smallest document id there, which joins up most
+groups. Texts whose keys still hold several groups get finer keys, their rarest runs of words.
+Under these they first meet the smallest id and one that a hash picks, then all texts that are
+still in other groups, which finds every link between them. Every link is confirmed on the full sets.
 
 A null or blank text has an empty set and is linked with nothing. A row without an
 id is left alone. Rows that repeat an id count as one document.
@@ -141,15 +140,15 @@ def _within_reach(n: str, place: str, other: str) -> Column:
     return (F.col(n) - F.col(place) + 1) * (100 + MIN_PERCENT) >= (F.col(n) + F.col(other)) * MIN_PERCENT
 
 
-def _pairs_on_rare_runs(keys: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs of different groups that share a table key's area and one of their rarest runs of words.
+def _rare_keys(keys: DataFrame, texts: DataFrame) -> DataFrame:
+    """Finer keys for texts whose table keys still hold several groups: their rarest runs of words, by size.
 
     Sets are read from their rarest run on, in an order that holds for all texts. The later the first
     run comes that two sets share, the fewer are left to share; how late it may come follows from both
-    sizes. So a text first looks up the sizes that others under a run have, and meets only texts of
-    those sizes that are within reach: large groups of loosely similar texts bring few pairs.
+    sizes. So a text first looks up the sizes that others under a run have, and takes a key for each
+    of those within reach: large groups of loosely similar texts share few keys.
     """
-    mixed = keys.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count("*").alias("n")).where("_low < _high AND n > 3").select("key")
+    mixed = keys.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count("*").alias("n")).where("_low < _high AND n > 2").select("key")
     open_docs = staged(keys.join(mixed, "key", "left_semi").select("doc", "component").distinct(), "open-texts")
     held = staged(open_docs.join(texts, "doc").select("doc", "component", runs("text").alias("runs")).dropDuplicates(["doc"]), "open-sets")
     each = held.select("doc", "component", F.size("runs").alias("n"), F.explode("runs").alias("run"))
@@ -160,9 +159,15 @@ def _pairs_on_rare_runs(keys: DataFrame, texts: DataFrame) -> DataFrame:
     sizes = rare.groupBy("run", F.col("n").alias("size")).agg(F.min("place").alias("first"), F.min("component").alias("_low"), F.max("component").alias("_high"))
     others = (F.col("component") != F.col("_low")) | (F.col("component") != F.col("_high"))
     near = rare.join(sizes, "run").where(_alike_in_size("n", "size") & others & _within_reach("n", "place", "size") & _within_reach("size", "first", "n"))
-    near = staged(near.select("run", "n", "size", "doc", "component"), "near-in-size")
-    one, other = near.toDF("run", "n", "size", "a", "of_a"), near.toDF("run", "size", "n", "b", "of_b")
-    return one.join(other, ["run", "n", "size"]).where("of_a < of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    key = F.xxhash64("run", F.least("n", "size"), F.greatest("n", "size")).alias("key")
+    return staged(near.select(key, "doc", "n", "size"), "rare-keys")
+
+
+def _pairs_on_rare_runs(keys: DataFrame) -> DataFrame:
+    """All pairs of different groups under the same of the `_rare_keys`."""
+    one = keys.select("key", "n", "size", F.col("doc").alias("a"), F.col("component").alias("of_a"))
+    other = keys.select("key", F.col("size").alias("n"), F.col("n").alias("size"), F.col("doc").alias("b"), F.col("component").alias("of_b"))
+    return one.join(other, ["key", "n", "size"]).where("of_a < of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -177,12 +182,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     same = sets.where("n_shingles > 0 AND doc IS NOT NULL").join(classes.select("set_a", "set_b", F.col("doc").alias("low")), ["set_a", "set_b"])
     members = connected_components(same.where("low < doc").select("low", "doc"))
     own = F.struct("component", "doc")
-    for hub in (F.min_by(own, "doc"), F.max_by(own, "doc"), F.max_by(own, F.xxhash64("doc", "key"))):
-        links = _confirmed(_pairs_under_keys(_grouped(keys, members), sizes, hub), texts)
-        members = connected_components(members.union(links))
-    missed = _confirmed(_pairs_on_rare_runs(_grouped(keys, members), texts), texts)
-    if not missed.isEmpty():
-        members = connected_components(members.union(missed))
+    lowest, any_one = F.min_by(own, "doc"), F.max_by(own, F.xxhash64("doc", "key"))
+    members = connected_components(members.union(_confirmed(_pairs_under_keys(_grouped(keys, members), sizes, lowest), texts)))
+    rare = _rare_keys(_grouped(keys, members), texts)
+    for hub in (lowest, any_one, None):
+        groups = _grouped(rare, members)
+        links = _confirmed(_pairs_on_rare_runs(groups) if hub is None else _pairs_under_keys(groups, sizes, hub), texts)
+        if not links.isEmpty():
+            members = connected_components(members.union(links))
     found = sets.join(members, F.col("doc") == F.col("node"), "left")
     component = F.coalesce("component", "doc")
     return found.select(F.col("doc").alias(doc_id), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc"), F.lit(True)).alias("kept"))

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from cohortmart.llm.near_duplicates import _pairs_on_rare_runs, near_duplicates
+from cohortmart.llm.near_duplicates import _grouped, _pairs_on_rare_runs, _rare_keys, near_duplicates
 from cohortmart.llm.quality_rules import apply_rules
 from cohortmart.llm.repeated_passages import remove_repeated_passages
 
@@ -70,7 +70,7 @@ def test_loosely_similar_texts_bring_no_candidate_pairs(spark):
     family.append([*family[7][:102], "new", family[7][103]])
     keys = spark.range(len(family)).selectExpr("1L AS key", "id AS doc", "id AS component")
     texts = frame(spark, map(" ".join, family)).withColumnRenamed("doc_id", "doc")
-    assert [tuple(r) for r in _pairs_on_rare_runs(keys, texts).collect()] == [(7, 200)]
+    assert [tuple(r) for r in _pairs_on_rare_runs(_grouped(_rare_keys(keys, texts), None)).collect()] == [(7, 200)]
 
 
 def test_repeated_passages_match_all_windows(spark, texts):
