@@ -51,6 +51,26 @@ def test_replay_loads_sound_records_once_and_never_over_later_ones(spark):
     assert sorted(before, key=str) == sorted(map(tuple, Warehouse(spark, wh.root).table("fact_campaign_performance").collect()), key=str)
 
 
+def test_lost_rows_are_replayed_without_joining_all_records(spark):
+    requests = requests_df(spark, [(1, "c", 1, T0, "2024-10-01", "2024-10-08")])
+    texts = [(1, 0, record(date="2024-10-02")), (1, 1, record(date="2024-10-03", cost="much")), (1, 2, "[]")]
+    wh = Warehouse(spark, new_work_dir(spark, "test-replay"))
+    wh.create_missing(schemas.STAR_SCHEMA)
+    decoded = wh.materialize(decode_records(records_df(spark, texts), requests), "decoded")
+    rows = loads.lost_rows(decoded, backfill.backfill(wh, decoded, requests))
+    got = replay.replay_lost(wh, rows.drop("record", "reason")).collect()
+    facts = ("fact_campaign_performance", "fact_campaign_metrics")
+    assert sorted((r.pos, r.table_name, r.outcome) for r in got) == sorted((p, t, o) for p, o in ((0, "loaded"), (1, "faulty")) for t in facts)
+    assert [str(r.execution_date) for r in wh.table(facts[0]).collect()] == ["2024-10-02"]
+
+
+def test_a_snapshot_is_copied_without_a_shuffle(spark, sf001):
+    wh, name = Warehouse(spark, new_work_dir(spark, "test-snapshot")), schemas.FACT_CAMPAIGN_PERFORMANCE.name
+    given = spark.read.parquet(f"{sf001}/{name}.parquet")
+    plan = lambda gather: wh._prepare(name, given, gather=gather)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan(True) and "Exchange" not in plan(False)
+
+
 def test_distinct_ads_of_all_spans(spark, sf01):
     facts = spark.read.parquet(f"{sf01}/fact_campaign_ad_performance.parquet").filter("ad_id IS NOT NULL AND execution_date IS NOT NULL")
     ads = {}
