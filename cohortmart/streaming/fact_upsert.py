@@ -16,17 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..operators.decode import decode_records
-from ..operators.latest import latest_per_key
-from ..plans.batches import name_keys, performance_rows
+from ..operators.latest import ARRIVAL_ORDER, latest_per_key
+from ..plans.batches import PERFORMANCE_VALUES, name_keys, performance_rows
 from ..plans.loads import map_ids, now_utc, register_names, stage_merge
 from ..sources.warehouse import Warehouse
 from .record_stream import record_stream, run_until_idle
 
 
+def _needed(lod: str) -> list[str]:
+    """What a merge reads of a decoded record; its text and cohort are not stored again."""
+    return ["lod", "reject_reason", "bad_value", *name_keys(lod), "execution_date", *PERFORMANCE_VALUES, *ARRIVAL_ORDER]
+
+
 def merge_micro_batch(wh: Warehouse, batch: DataFrame, requests: DataFrame, lod: str, tasks: int | None = None) -> None:
     """Merge the records of one grain into its performance facts."""
     spec = schemas.GRAIN_FACTS[lod][0]
-    decoded = wh.materialize(decode_records(batch, requests, lod, tasks), "stream-decoded")
+    decoded = wh.materialize(decode_records(batch, requests, lod, tasks).select(*_needed(lod)), "stream-decoded")
     latest = wh.materialize(latest_per_key(performance_rows(decoded, lod), [*name_keys(lod), "execution_date"]), "stream-latest")
     names = {"campaigns": "campaign", "ads": "ad"}
     staged = {d.name: register_names(wh, d, latest.select(names[d.name])) for d in schemas.DIMENSIONS if names[d.name] in latest.columns}

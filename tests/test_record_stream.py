@@ -3,8 +3,10 @@
 import pytest
 from fixtures import T0, record, records_df, requests_df
 
+from cohortmart import schemas
 from cohortmart.session import new_work_dir
-from cohortmart.streaming import record_stream
+from cohortmart.sources.warehouse import Warehouse
+from cohortmart.streaming import fact_upsert, record_stream
 
 
 @pytest.fixture()
@@ -40,3 +42,16 @@ def test_ingest_keeps_no_micro_batch_in_memory(spark, landed, monkeypatch):
     assert len(sources) == 4 and all("stream-decoded" in file for files in sources for file in files) and all(sources)
     assert record_stream.parsed_records(spark, f"{folder}-parsed").count() == 6
     assert record_stream.parsed_records(spark, f"{folder}-bad").count() == 2
+
+
+def test_fact_stream_stores_only_what_a_merge_reads(spark, landed, monkeypatch):
+    folder, land, requests = landed
+    wh, stored = Warehouse(spark, f"{folder}-warehouse"), {}
+    wh.create_missing(schemas.STAR_SCHEMA)
+    write = wh.materialize
+    monkeypatch.setattr(wh, "materialize", lambda df, label: (stored.update({label: set(df.columns)}), write(df, label))[1])
+    for first in (0, 3):
+        land(first)
+        facts = fact_upsert.stream_fact_upsert(spark, wh, folder, requests, f"{folder}-checkpoint")
+    assert [r.spend for r in facts.collect()] == [5.5]
+    assert not stored["stream-decoded"] & {"record", "players", "payers", "payments", "revenue"}
